@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcast.functions.dates import parse_date
+from tabcast.plans.registry import job
 from tabcast.sources.csv_lines import infer_column_types, parse_lines
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.schemas import SCHEMAS
@@ -15,6 +16,7 @@ from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import read_table
 
 
+@job
 def sales_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the sales feed; returns each line's ``status`` and, if that is ``ok``, its values.
 
@@ -35,6 +37,7 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _load(Outputs(spark, out_dir), judged, ["line_id"], schema.names)
 
 
+@job
 def passenger_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,11 +57,13 @@ def passenger_csv_ingest(
     return _load(Outputs(spark, out_dir), judged, ["line_id", "feed"], values)
 
 
+@job
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's column types, which shows the files whose types have drifted."""
     return infer_column_types(read_table(spark, data_dir, "csv_lines"))
 
 
+@job
 def catalog_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver the items with their category names as the CSV ``catalog``; returns it read back."""
     items = read_table(spark, data_dir, "item_catalog")

@@ -15,6 +15,7 @@ from tabcast.operators.metrics import mean_squared_errors
 from tabcast.operators.ranking import rank_into_groups
 from tabcast.plans.forecasting.history import LAST_MONTH
 from tabcast.plans.forecasting.submission import write_submission
+from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import SHOP_ITEM
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.schemas import OUTSIDE_MODELS
@@ -59,17 +60,20 @@ def keys_with_actuals(spark: SparkSession, data_dir: str, month: int) -> DataFra
     return left_join_fill(keys, units, SHOP_ITEM).select("id", "actual")
 
 
+@job
 def model_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between the blended models, which show the ones that say the same."""
     matrix = corr_matrix(read_members(spark, data_dir, STANDING_BLEND).drop("id"))
     return matrix.withColumnsRenamed({"column_a": "model_a", "column_b": "model_b"})
 
 
+@job
 def model_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended models ranked by mean correlation and cut into four subgroups."""
     return rank_models(corr_matrix(read_members(spark, data_dir, STANDING_BLEND).drop("id")))
 
 
+@job
 def model_forecast_errors(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH
 ) -> DataFrame:
@@ -81,6 +85,7 @@ def model_forecast_errors(
     )
 
 
+@job
 def blend_submission(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +105,7 @@ def blend_submission(
     return write_submission(outputs, blended)
 
 
+@job
 def blend_weight_tuning(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH, attempts: int = 4
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcast.operators import series
+from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import SHOP_ITEM
 from tabcast.sources.tables import read_table
 
@@ -27,6 +28,7 @@ def key_series(keys: DataFrame, sales: DataFrame, last_month: int) -> DataFrame:
     return series.series_for_keys(keys, sales, SHOP_ITEM, "date_block_num", "item_cnt_day", months)
 
 
+@job
 def monthly_count_pivot(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def monthly_count_pivot(
     return series.pivot_sum(sales, SHOP_ITEM, "date_block_num", "item_cnt_day", months)
 
 
+@job
 def forecast_key_history(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def forecast_key_history(
     return key_series(keys, read_table(spark, data_dir, "daily_sales"), last_month)
 
 
+@job
 def sequence_windows(spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH) -> DataFrame:
     """Each key's training input, label and forecast input, with a row per step of the window."""
     history = forecast_key_history(spark, data_dir, last_month)

@@ -14,6 +14,7 @@ from tabcast.operators.joins import attach_predictions
 from tabcast.plans.forecasting import boosted, sequence
 from tabcast.plans.forecasting.history import LAST_MONTH
 from tabcast.plans.forecasting.submission import write_submission
+from tabcast.plans.registry import job
 from tabcast.session import concurrently
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
@@ -22,6 +23,7 @@ _FORECASTS = ("sequence_forecast", "boosted_forecast")
 _EVEN_BLEND = [Subgroup(1, dict.fromkeys(_FORECASTS, 1))]
 
 
+@job
 def monthly_forecast_run(
     spark: SparkSession,
     data_dir: str,

@@ -18,6 +18,7 @@ from tabcast.plans.forecasting.history import (
     months_through,
 )
 from tabcast.plans.forecasting.submission import UNIT_BOUNDS, write_submission
+from tabcast.plans.registry import job
 from tabcast.plans.sales.corrections import remove_dropped
 from tabcast.plans.sales.quality import date_report
 from tabcast.sources.outputs import Outputs
@@ -48,6 +49,7 @@ def forecast_units(model: PipelineModel, windows: DataFrame) -> DataFrame:
     return forecasts.select("id", "item_cnt_month")
 
 
+@job
 def sequence_forecast_submission(
     spark: SparkSession,
     data_dir: str,
@@ -73,6 +75,7 @@ def sequence_forecast_submission(
     return write_submission(outputs, forecast_units(fit.model, windows))
 
 
+@job
 def recurrent_forecast_submission(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_month: int = LAST_MONTH
 ) -> DataFrame:
@@ -80,6 +83,7 @@ def recurrent_forecast_submission(
     return sequence_forecast_submission(spark, data_dir, out_dir, last_month, RecurrentSettings())
 
 
+@job
 def sequence_forecast_backtest(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH, learner: Learner = None
 ) -> DataFrame:
@@ -96,6 +100,7 @@ def sequence_forecast_backtest(
     )
 
 
+@job
 def lag_regression_fit(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH
 ) -> DataFrame:
@@ -105,6 +110,7 @@ def lag_regression_fit(
     return fit_least_squares(history, earlier, latest).coefficients(spark, "mse")
 
 
+@job
 def recurrent_forecaster_fit(
     spark: SparkSession,
     data_dir: str,

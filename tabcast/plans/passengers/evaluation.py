@@ -8,15 +8,18 @@ from tabcast.functions.values import score_to_class
 from tabcast.operators.joins import attach_predictions, split_by_membership, union_by_name
 from tabcast.operators.metrics import accuracy, confusion_counts
 from tabcast.operators.running import running_mean
+from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
 
 
+@job
 def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and squared error of the saved survival probabilities."""
     return accuracy(read_table(spark, data_dir, "passenger_labels"), "survived", "earlier_score")
 
 
+@job
 def score_accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same measures apart for training and test passengers, which shows a leak between them."""
     labels = read_table(spark, data_dir, "passenger_labels")
@@ -26,6 +29,7 @@ def score_accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(measured, "split")
 
 
+@job
 def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and agreement of the test passengers' saved predictions and labels."""
     test = read_table(spark, data_dir, "passengers_test", ["passenger_id"])
@@ -33,6 +37,7 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(predicted, "survived", "survived_pre")
 
 
+@job
 def passenger_predictions_attach(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -45,6 +50,7 @@ def passenger_predictions_attach(
     return stored.select("passenger_id", "passenger_name", "survived_pre")
 
 
+@job
 def running_batch_loss(spark: SparkSession, data_dir: str, every: int = 10) -> DataFrame:
     """The mean batch loss so far in each epoch of each run. A repeated log line counts once."""
     log = read_table(spark, data_dir, "training_log").distinct()

@@ -17,6 +17,7 @@ from tabcast.plans.passengers.preparation import (
     passenger_union,
     read_filled_passengers,
 )
+from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.scratch import materialize_as_table
 from tabcast.sources.tables import read_table
@@ -28,67 +29,79 @@ _CATEGORIES = ("pclass", "is_male", "embarked", "sibsp", "parch")
 _FACET_BINS = 20
 
 
+@job
 def passenger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five training passengers with the lowest ids."""
     return head(read_table(spark, data_dir, "passengers_train"), ["passenger_id"])
 
 
+@job
 def passenger_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, types and missing values of all columns of the combined passengers, text included."""
     return profiling.table_info(passenger_union(spark, data_dir))
 
 
+@job
 def passenger_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and summaries of the numeric columns, before and after filling."""
     raw = passenger_union(spark, data_dir)
     return _column_profiles(raw, fill_passengers(raw))
 
 
+@job
 def passenger_text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many names, tickets and ports there are, how many distinct, and the commonest."""
     passengers = passenger_union(spark, data_dir).fillna({"embarked": DEFAULT_PORT})
     return profiling.describe_categorical(passengers, _TEXTS)
 
 
+@job
 def embarked_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of passengers from each known port."""
     return _port_shares(passenger_union(spark, data_dir))
 
 
+@job
 def age_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of age before and after filling, with bins chosen from the data."""
     return _as_passengers(histogram(_ages_by_stage(read_filled_passengers(spark, data_dir))))
 
 
+@job
 def age_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of age before and after filling."""
     ages = _ages_by_stage(read_filled_passengers(spark, data_dir))
     return density_curve(ages).withColumnRenamed("x", "age")
 
 
+@job
 def age_facet_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of filled age by survival: alone, with sex and with class."""
     ages = _ages_by_facet(read_filled_passengers(spark, data_dir))
     return _as_passengers(histogram(ages, _FACET_BINS))
 
 
+@job
 def age_facet_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of filled age by survival: alone, with sex and with class."""
     ages = _ages_by_facet(read_filled_passengers(spark, data_dir))
     return density_curve(ages).withColumnRenamed("x", "age")
 
 
+@job
 def passenger_pair_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every two of six unfilled columns, as counts on a grid."""
     return _as_passengers(pair_distribution(passenger_union(spark, data_dir), _PAIRED))
 
 
+@job
 def survival_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival in five equal bands of age and of fare, to choose the fixed band edges by."""
     filled = read_filled_passengers(spark, data_dir)
     return _as_passengers(target_rate_by_bin(filled, ["age", "fare"], "survived"))
 
 
+@job
 def passenger_exploration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

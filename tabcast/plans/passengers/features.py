@@ -13,6 +13,7 @@ from tabcast.operators.batching import shuffle_batches
 from tabcast.operators.encoding import Indicator, cut_equal_width, fit_indicators, one_hot
 from tabcast.operators.joins import union_by_name
 from tabcast.plans.passengers.preparation import read_filled_passengers
+from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import literal_table, read_table
@@ -63,6 +64,7 @@ def encode_passengers(filled: DataFrame) -> EncodedPassengers:
     return EncodedPassengers(one_hot(banded, indicators).drop(*_ENCODED), indicators)
 
 
+@job
 def passenger_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six plain features and the label of all passengers. Incomplete rows are marked."""
     splits = {name: read_table(spark, data_dir, f"passengers_{name}") for name in ("train", "test")}
@@ -75,6 +77,7 @@ def passenger_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def passenger_bin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training passengers' bands of age and fare, by fixed edges and by five equal widths."""
     train = read_table(spark, data_dir, "passengers_train")
@@ -82,6 +85,7 @@ def passenger_bin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.select("passenger_id", "age_code", "fare_code", "age_bin", "fare_bin")
 
 
+@job
 def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the test passengers with levels learned in training; a row per indicator."""
     train = read_table(spark, data_dir, "passengers_train")
@@ -93,6 +97,7 @@ def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passengers_test").select("passenger_id", F.inline(encoded))
 
 
+@job
 def passenger_feature_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,6 +130,7 @@ def passenger_feature_tables(
     )
 
 
+@job
 def training_batches(
     spark: SparkSession, data_dir: str, batch_size: int = 8, epochs: int = 20, seed: int = 0
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabcast.operators.imputation import impute_by_group, impute_cascade
 from tabcast.operators.joins import union_by_name
+from tabcast.plans.registry import job
 from tabcast.sources.tables import read_table
 
 AGE_PEERS = ("pclass", "sibsp", "parch", "embarked", "is_male")
@@ -37,6 +38,7 @@ def fill_passengers(passengers: DataFrame) -> DataFrame:
     return filled.fillna({"embarked": DEFAULT_PORT})
 
 
+@job
 def passenger_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test passengers in one table, with labels attached and sex as an indicator."""
     return combine_passengers(
@@ -51,12 +53,14 @@ def read_filled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_passengers(passenger_union(spark, data_dir))
 
 
+@job
 def passenger_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's filled age, fare and port, and where the age is from."""
     filled = read_filled_passengers(spark, data_dir)
     return filled.select("split", "passenger_id", "age", "age_source", "fare", "embarked")
 
 
+@job
 def age_group_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages filled from the peers' median and from their mean, side by side."""
     passengers = passenger_union(spark, data_dir)

@@ -25,6 +25,7 @@ from tabcast.plans.passengers.features import (
     with_plain_features,
 )
 from tabcast.plans.passengers.preparation import read_filled_passengers
+from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
 
@@ -45,18 +46,21 @@ def score_passengers(model: PipelineModel, passengers: DataFrame) -> DataFrame:
     return scored.withColumn("survived_pre", score_to_class("score"))
 
 
+@job
 def survival_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic survival model."""
     fit = fit_survival_model(read_table(spark, data_dir, "passengers_train"))
     return fit.coefficients(spark, "log_loss")
 
 
+@job
 def classifier_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's training loss step by step, to see that it converges."""
     fit = fit_survival_model(read_table(spark, data_dir, "passengers_train"))
     return fit.history(spark, "step_no", "log_loss", first_step=0)
 
 
+@job
 def survival_network_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +71,7 @@ def survival_network_fit(
     return score_passengers(model, train).select("passenger_id", "survived", "score")
 
 
+@job
 def survival_encoded_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the filled, banded and encoded features, and score all passengers."""
     encoded = encode_passengers(read_filled_passengers(spark, data_dir))
@@ -85,6 +90,7 @@ def sinusoidal_layers(widths: Sequence[int]) -> list[DenseLayer]:
     return layers
 
 
+@job
 def network_batch_scoring(
     spark: SparkSession, data_dir: str, layers: Sequence[DenseLayer] | None = None
 ) -> DataFrame:
@@ -97,6 +103,7 @@ def network_batch_scoring(
     )
 
 
+@job
 def survival_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabcast.functions.values import all_present
 from tabcast.operators.cleaning import drop_rows, patch_cells
 from tabcast.operators.joins import prune_to_keys
+from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
 
@@ -72,6 +73,7 @@ def audit_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sales_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each correction would do, to check the list before it is merged."""
     return audit_corrections(
@@ -79,6 +81,7 @@ def sales_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def sales_corrections_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

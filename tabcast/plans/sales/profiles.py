@@ -15,6 +15,7 @@ from tabcast.operators.frequencies import Frequencies
 from tabcast.operators.measures import stack_measures
 from tabcast.operators.outliers import sigma_bounds, sigma_outliers
 from tabcast.operators.ranking import head
+from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import MONTH_SHOP_ITEM, PRICE_LIMIT, SHOP_ITEM, SalesTables
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
@@ -30,6 +31,7 @@ RETAIL_TABLES = (
 _NAMES_AND_IDS = ("shop_name", "shop_id", "item_category_name", "item_name", "item_id")
 
 
+@job
 def sales_inputs_profile(
     spark: SparkSession,
     data_dir: str,
@@ -46,26 +48,31 @@ def sales_inputs_profile(
     return Outputs(spark, out_dir).write_tables(builders)["profile"]
 
 
+@job
 def joined_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and numeric summaries of the listed sales."""
     return profiling.describe_numeric(SalesTables.read(spark, data_dir).joined())
 
 
+@job
 def sales_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between all numeric columns of the listed sales, ids included."""
     return corr_matrix(SalesTables.read(spark, data_dir).joined())
 
 
+@job
 def sales_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops, categories and items that occur in the listed sales, by name and by id."""
     return profiling.distinct_values(_sold_pairs(spark, data_dir), _NAMES_AND_IDS)
 
 
+@job
 def sales_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shops, categories and items sold. Fewer names than ids reveal shared names."""
     return profiling.distinct_counts(_sold_pairs(spark, data_dir), _NAMES_AND_IDS)
 
 
+@job
 def sales_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the shops, items, series and monthly cells in the raw sales."""
     combinations = {
@@ -78,6 +85,7 @@ def sales_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFram
     return profiling.approximate_distinct_counts(sales, combinations)
 
 
+@job
 def sales_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the quartiles of each numeric column of the raw sales."""
     sales = read_table(spark, data_dir, "daily_sales")
@@ -90,17 +98,20 @@ def outlier_measures() -> dict[str, Column]:
     return {"item_price": price, "item_cnt_day": F.when(price < PRICE_LIMIT, F.col("item_cnt_day"))}
 
 
+@job
 def sales_sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible ranges of price and count: three deviations around the mean."""
     return sigma_bounds(SalesTables.read(spark, data_dir).mended(), outlier_measures())
 
 
+@job
 def sales_sigma_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mended rows whose price or count is more than three deviations above the mean."""
     tables = SalesTables.read(spark, data_dir)
     return sigma_outliers(tables.mended().select(tables.sales.columns), outlier_measures())
 
 
+@job
 def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of the mended prices and counts."""
     mended = SalesTables.read(spark, data_dir).mended()

@@ -9,6 +9,7 @@ from tabcast.functions.dates import month_number, parse_date
 from tabcast.operators.broadcasting import broadcast_if_small
 from tabcast.operators.cleaning import peer_means
 from tabcast.operators.measures import tag_rows
+from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import (
     CLEAN_COLUMNS,
     COUNT_LIMIT,
@@ -25,11 +26,13 @@ FIRST_YEAR = 2021
 """January of this year is month 0."""
 
 
+@job
 def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed sales row with its shop, item and category attached."""
     return SalesTables.read(spark, data_dir).joined()
 
 
+@job
 def negative_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed rows with a negative price or count, once for each ``reason``."""
     tables = SalesTables.read(spark, data_dir)
@@ -41,6 +44,7 @@ def negative_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.listed(negative).select(*negative.columns, "shop_name", "item_category_name")
 
 
+@job
 def negative_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed row with a negative price, beside the price that cleaning would give it."""
     tables = SalesTables.read(spark, data_dir)
@@ -53,6 +57,7 @@ def negative_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def negative_price_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed rows that the repairs of negative prices are taken from, beside each repair."""
     tables = SalesTables.read(spark, data_dir)
@@ -63,6 +68,7 @@ def negative_price_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.listed(peers).select(*tables.sales.columns, repaired_price)
 
 
+@job
 def sales_date_validation(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR
 ) -> DataFrame:
@@ -99,6 +105,7 @@ def date_report(sales: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each joining and cleaning stage removes or changes, and how many it leaves."""
     pairs = _audit_counts(SalesTables.read(spark, data_dir))
@@ -129,6 +136,7 @@ def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.agg(F.array(*rows).alias("stages")).select(F.inline("stages"))
 
 
+@job
 def sales_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean sales with typed dates and revenue.
 

@@ -10,6 +10,7 @@ from tabcast.operators.measures import group_sum, stack_measures
 from tabcast.operators.outliers import sigma_bounds
 from tabcast.operators.profiling import describe_numeric
 from tabcast.operators.ranking import flag_maximum
+from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import SalesTables, mend, trim
 from tabcast.plans.sales.profiles import outlier_measures
 from tabcast.plans.sales.revenue import calendar_counts, seller_means
@@ -17,6 +18,7 @@ from tabcast.sources.outputs import Outputs
 from tabcast.sources.scratch import materialize_as_table
 
 
+@job
 def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw tables to the best month, shop-month and category-month by revenue.
 

@@ -11,12 +11,14 @@ from tabcast.functions.dates import date_parts, parse_date
 from tabcast.operators.intervals import group_mean_bootstrap, group_mean_ci
 from tabcast.operators.measures import group_sum, stack_measures
 from tabcast.operators.ranking import flag_maximum, top_group_rows
+from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import CLEAN_COLUMNS, MONTH_SHOP_ITEM, SalesTables
 
 _SELLER = ["scope", "group_id"]
 _INTERVAL_NAMES = {"row_count": "sales_rows", "mean_value": "mean_revenue"}
 
 
+@job
 def monthly_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean units and revenue per month, shop and item. Idle months get no row."""
     monthly = SalesTables.read(spark, data_dir).monthly()
@@ -29,16 +31,19 @@ def revenue_totals(monthly: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     return flag_maximum(totals, "revenue")
 
 
+@job
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month, with the best month marked."""
     return revenue_totals(SalesTables.read(spark, data_dir).monthly())
 
 
+@job
 def shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and shop name, with the best pair marked. Shops of one name merge."""
     return revenue_totals(SalesTables.read(spark, data_dir).monthly(), ["shop_name"])
 
 
+@job
 def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and category name, with the best pair marked."""
     return revenue_totals(SalesTables.read(spark, data_dir).monthly(), ["item_category_name"])
@@ -52,6 +57,7 @@ def calendar_counts(clean: DataFrame) -> DataFrame:
     return group_sum(parts, ["calendar_unit", "unit_value"], ["sales_rows"])
 
 
+@job
 def sales_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales rows per year, month of the year and day of the month."""
     return calendar_counts(SalesTables.read(spark, data_dir).clean())
@@ -62,17 +68,20 @@ def seller_means(clean: DataFrame) -> DataFrame:
     return group_mean_ci(_by_seller(clean), _SELLER, "revenue").withColumnsRenamed(_INTERVAL_NAMES)
 
 
+@job
 def mean_revenue_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean revenue per clean row of each category and each shop, with a 95% normal interval."""
     return seller_means(SalesTables.read(spark, data_dir).clean())
 
 
+@job
 def mean_revenue_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean revenue per clean row of each category and each shop, with a 95% bootstrap interval."""
     rows = _by_seller(SalesTables.read(spark, data_dir).clean())
     return group_mean_bootstrap(rows, _SELLER, "revenue").withColumnsRenamed(_INTERVAL_NAMES)
 
 
+@job
 def best_seller_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the category, and of the shop, with the highest mean revenue per row."""
     rows = _by_seller(SalesTables.read(spark, data_dir).clean())
@@ -80,6 +89,7 @@ def best_seller_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("scope", *CLEAN_COLUMNS)
 
 
+@job
 def best_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the month with the highest revenue."""
     clean = SalesTables.read(spark, data_dir).clean().select(*CLEAN_COLUMNS)

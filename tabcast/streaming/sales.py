@@ -17,8 +17,8 @@ from tabcast.sources.stored_totals import StoredTotals
 from tabcast.streaming.jobs import StreamJob, append_to_table, resumable_writer
 
 # A price or a daily count above these is unusual enough to be looked at.
-UNUSUAL_PRICE = 6080
-UNUSUAL_COUNT = 9
+UNUSUAL_PRICE = 6080.0
+UNUSUAL_COUNT = 9.0
 
 
 def track_shop_revenue(sales: DataFrame, shops: DataFrame, out_dir: str) -> StreamJob:
