@@ -44,9 +44,10 @@ def write_data(folder: Path, **tables: Iterable[Sequence]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave out NaN, and DuckDB's own reader would conclude there is none.
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
