@@ -24,11 +24,20 @@ _FIELD_DIGITS = {
 def parse_date(text: Column | str, date_format: str = DAY_FIRST, strict: bool = False) -> Column:
     """The date that the text spells in exactly this format, with nothing around it.
 
-    The format is made of ``d``, ``dd``, ``M``, ``MM``, ``yyyy`` and separators. Other text and
-    impossible days give null, or an error if ``strict``. Null and empty text are always null.
+    The format has a day (``d`` or ``dd``), a month (``M`` or ``MM``) and ``yyyy`` in any order,
+    around one kind of separator. Other text and impossible days give null, or an error if
+    ``strict``. Null and empty text are always null.
     """
     text = as_column(text)
-    date = F.when(text.rlike(_shape_of(date_format)), F.try_to_date(text, date_format))
+    separator, fields = _split_format(date_format)
+    shape = re.escape(separator).join(_FIELD_DIGITS[field] for field in fields)
+    parts = {
+        field[0]: F.substring_index(F.substring_index(text, separator, number), separator, -1)
+        for number, field in enumerate(fields, 1)
+    }
+    # Reordering the parts for a cast is several times faster than a date formatter.
+    iso_text = F.concat_ws("-", parts["y"], parts["M"], parts["d"])
+    date = F.when(text.rlike(rf"\A{shape}\z"), iso_text.try_cast("date"))
     if not strict:
         return date
     message = F.concat(F.lit(f"Not a date in the format {date_format}: "), text)
@@ -46,11 +55,10 @@ def month_number(date: Column | str, first_year: int) -> Column:
     return (12 * (F.year(date) - first_year) + F.month(date) - 1).cast("bigint")
 
 
-def _shape_of(date_format: str) -> str:
-    """A pattern for the format's spelling; Spark's parser alone admits signs and extra digits."""
-    shape = ""
-    for token in re.findall(r"[A-Za-z]+|[^A-Za-z]", date_format):
-        if token.isalpha() and token not in _FIELD_DIGITS:
-            raise ValueError(f"Unsupported field {token!r} in date format {date_format!r}")
-        shape += _FIELD_DIGITS.get(token, re.escape(token))
-    return rf"\A{shape}\z"
+def _split_format(date_format: str) -> tuple[str, list[str]]:
+    separator = date_format.lstrip("dMy")[:1]
+    fields = date_format.split(separator) if separator else []
+    known = all(field in _FIELD_DIGITS for field in fields)
+    if not known or sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(f"Unsupported date format {date_format!r}")
+    return separator, fields

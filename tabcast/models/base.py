@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcast.functions.values import all_present
+from tabcast.functions.values import all_present, sigmoid, weighted_sum
 from tabcast.sources.tables import literal_table
 
 
@@ -72,7 +74,11 @@ def predict(model: PipelineModel, df: DataFrame, into: str) -> DataFrame:
 
     A row with a missing feature stays, with a null.
     """
-    is_classifier = model.stages[-1].hasParam("probabilityCol")
+    features, last = feature_columns(model), model.stages[-1]
+    is_classifier = last.hasParam("probabilityCol")
+    if isinstance(last, LinearRegressionModel | LogisticRegressionModel):
+        # As an expression a linear model runs in generated code, with no vector built per row.
+        margin = weighted_sum(dict(zip(features, last.coefficients.toArray()))) + last.intercept
+        return df.withColumn(into, sigmoid(margin) if is_classifier else margin)
     value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-    complete = all_present(feature_columns(model))
-    return model.transform(df).select(*df.columns, F.when(complete, value).alias(into))
+    return model.transform(df).select(*df.columns, F.when(all_present(features), value).alias(into))

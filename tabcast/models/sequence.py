@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcast.functions.values import clip
@@ -25,25 +25,27 @@ def fit_sequence_forecaster(
     Forecasts will be clipped to ``bounds``, so inputs and labels are clipped alike. Otherwise a
     handful of bulk orders would make up most of the squared error.
     """
-    inputs = _lag_columns("train_input", lags, bounds)
-    examples = windows.withColumns({**inputs, "label": clip("train_label", *bounds)})
+    inputs = [f"lag_{lag}" for lag in range(lags, 0, -1)]
+    examples = _with_inputs(windows, "train_input", inputs, bounds).withColumn(
+        "label", clip("train_label", *bounds)
+    )
     match learner:
         case None:
-            return fit_least_squares(examples, list(inputs), "label")
+            return fit_least_squares(examples, inputs, "label")
         case BoostingSettings():
-            return fit_boosted_regressor(examples, list(inputs), "label", learner)
+            return fit_boosted_regressor(examples, inputs, "label", learner)
         case RecurrentSettings():
-            return fit_recurrent(examples, key, list(inputs), "label", learner)
+            return fit_recurrent(examples, key, inputs, "label", learner)
     raise TypeError(f"Not the settings of a forecaster: {learner!r}")
 
 
 def forecast_next(model: PipelineModel, windows: DataFrame, bounds: Bounds, into: str) -> DataFrame:
     """Add the clipped forecast for the period after each ``forecast_input``."""
-    inputs = _lag_columns("forecast_input", len(feature_columns(model)), bounds)
-    scored = predict(model, windows.withColumns(inputs), into)
-    return scored.select(*windows.columns, clip(into, *bounds).alias(into))
+    inputs = _with_inputs(windows, "forecast_input", feature_columns(model), bounds)
+    return predict(model, inputs, into).select(*windows.columns, clip(into, *bounds).alias(into))
 
 
-def _lag_columns(window: str, lags: int, bounds: Bounds) -> dict[str, Column]:
-    """The window's clipped values from oldest to newest; ``lag_1`` is the newest."""
-    return {f"lag_{lags - step}": clip(F.col(window)[step], *bounds) for step in range(lags)}
+def _with_inputs(windows: DataFrame, window: str, names: list[str], bounds: Bounds) -> DataFrame:
+    """Add the window's clipped values as columns, from oldest to newest."""
+    clipped = windows.withColumn("clipped", F.transform(window, lambda value: clip(value, *bounds)))
+    return clipped.withColumns({name: F.col("clipped")[step] for step, name in enumerate(names)})

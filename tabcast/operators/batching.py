@@ -17,14 +17,14 @@ def epoch_draw(key: str, epoch_no: Column | int, seed: int) -> Column:
 
 
 def shuffle_batches(
-    df: DataFrame, key: str, batch_size: int, epochs: int, seed: int = 0, block_rows: int = 500_000
+    df: DataFrame, key: str, batch_size: int, epochs: int, seed: int = 0
 ) -> DataFrame:
     """Give every unique key a ``batch_no`` and ``slot_no`` in each epoch, without gaps.
 
-    The leading bits of the draw cut an epoch into even blocks of at most about ``block_rows``
-    rows, which are numbered in parallel.
+    The leading bits of the draw cut an epoch of n rows into about ``sqrt(n)`` even blocks, which
+    are numbered in parallel. No sort then covers more than about ``sqrt(n)`` rows or blocks.
     """
-    block_bits = max(3, (df.count() // block_rows).bit_length())
+    block_bits = max(1, df.count().bit_length() // 2)
     epoch_numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(epochs - 1))
     draws = (
         df.select(F.explode(epoch_numbers).alias("epoch_no"), key, F.lit(1).alias("place"))

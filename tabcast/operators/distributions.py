@@ -28,25 +28,23 @@ def histogram(counts: Frequencies, bins: int | None = None) -> DataFrame:
         ranges, wanted = counts.summary(), _automatic_bin_count()
     else:
         ranges, wanted = counts.ranges(), F.lit(bins)
-    layouts = ranges.filter(low.isNotNull()).select(
-        *counts.keys, low, high, F.when(high > low, wanted).otherwise(1).cast("bigint").alias("bins")
-    )
-    bin_count, bin_no = F.col("bins"), F.col("bin_no")
-    filled = counts.beside(layouts).filter(F.col("value").isNotNull()).select(
-        *layouts.columns,
-        left_closed_bin(F.col("value"), low, high, bin_count).alias("bin_no"),
-        "weight",
-    )
-    empty = layouts.select("*", F.explode(F.sequence(F.lit(0), bin_count - 1)), F.lit(0))
+    bin_count = F.when(high > low, wanted).otherwise(1).cast("bigint")
+    layouts = ranges.select(*counts.keys, low, high, bin_count.alias("bins"))
+    value, bin_no = F.col("value"), F.col("bin_no")
+    own_bin = left_closed_bin(value, low, high, F.col("bins"))
+    # A group's lowest value is listed under all its bins, which makes the empty ones appear.
+    every_bin = F.sequence(F.lit(0), F.col("bins") - 1)
+    listed_under = F.when(value == low, every_bin).otherwise(F.array(own_bin))
     return (
-        filled.union(empty)
+        counts.beside(layouts)
+        .withColumn("bin_no", F.explode(listed_under))
         .groupBy(*layouts.columns, bin_no)
-        .agg(F.sum("weight").alias("row_count"))
+        .agg(_rows_where(bin_no == own_bin).alias("row_count"))
         .select(
             *counts.keys,
             bin_no,
-            bin_edge(bin_no, low, high, bin_count).alias("lo"),
-            bin_edge(bin_no + 1, low, high, bin_count).alias("hi"),
+            bin_edge(bin_no, low, high, F.col("bins")).alias("lo"),
+            bin_edge(bin_no + 1, low, high, F.col("bins")).alias("hi"),
             "row_count",
         )
     )
@@ -64,7 +62,7 @@ def density_curve(counts: Frequencies, points: int = 200) -> DataFrame:
     kernel = F.exp(-0.5 * distance * distance) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
         counts.beside(curves)
-        .filter(F.col("value").isNotNull() & (high > low))
+        .filter(high > low)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1))))
         .withColumn("x", bin_edge(F.col("point_no"), low, high, points - 1))
         .groupBy(*counts.keys, "point_no", "x")
@@ -80,19 +78,14 @@ def box_stats(counts: Frequencies, reach: float = 1.5) -> DataFrame:
     value, margin = F.col("value"), reach * (F.col("p75") - F.col("p25"))
     low_fence, high_fence = F.col("p25") - margin, F.col("p75") + margin
     inside = F.when(value.between(low_fence, high_fence), value)
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
-
     return (
         counts.beside(counts.quantiles(QUARTILES))
-        .filter(value.isNotNull())
         .groupBy(*counts.keys, *QUARTILES)
         .agg(
             F.min(inside).alias("low_whisker"),
             F.max(inside).alias("high_whisker"),
-            rows_where(value < low_fence).alias("low_outliers"),
-            rows_where(value > high_fence).alias("high_outliers"),
+            _rows_where(value < low_fence).alias("low_outliers"),
+            _rows_where(value > high_fence).alias("high_outliers"),
         )
     )
 
@@ -124,6 +117,10 @@ def pair_distribution(df: DataFrame, columns: Sequence[str], bins: int = 10) ->
     )
 
 
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+
 def _automatic_bin_count() -> Column:
     """Bins of Sturges' width, or of the Freedman-Diaconis width where that is narrower."""
     size, span = F.col("non_null_count"), F.col("max_value") - F.col("min_value")

@@ -25,7 +25,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SORT_LIMIT = 500_000
 """The most distinct values of one group that a single task sorts."""
 
-_MAX_BUCKETS = 1024
+_MAX_BUCKETS = 512
 _STATISTICS_BYTES = 80
 
 
@@ -33,7 +33,7 @@ _STATISTICS_BYTES = 80
 class Frequencies:
     """How often each value occurs in each group: the ``keys``, ``value`` and ``weight``.
 
-    Missing values are counted too, under a null ``value``.
+    The table also counts missing values, and rows with a null key, which belong to no group.
     """
 
     table: DataFrame
@@ -42,36 +42,38 @@ class Frequencies:
     groups_fit_broadcast: bool
 
     @classmethod
-    def count(cls, df: DataFrame, value: Column | str, keys: Sequence[str]) -> Frequencies:
-        """Count a numeric column per group. This is the only pass over ``df``."""
+    def count(
+        cls, df: DataFrame, value: Column | str, keys: Sequence[str], weight: str | None = None
+    ) -> Frequencies:
+        """Count a numeric column per group, in one pass. A row may stand for ``weight`` rows."""
         if not keys:
             raise ValueError("Frequencies need a key; stack_measures gives a whole column one")
-        counts = (
-            df.filter(all_present(keys))
-            .groupBy(*keys, as_column(value).cast("double").alias("value"))
-            .agg(F.count("*").alias("weight"))
-        )
-        return cls._store(counts, list(keys))
+        rows = F.count("*") if weight is None else F.sum(weight)
+        groups = df.groupBy(*keys, as_column(value).cast("double").alias("value"))
+        return cls._store(groups.agg(rows.alias("weight")), list(keys))
 
     @classmethod
     def _store(cls, counts: DataFrame, keys: list[str]) -> Frequencies:
         table = materialize(counts)
-        groups = table.groupBy(*keys).agg(F.count("value").alias("values"))
+        groups = table.filter(all_present(keys)).groupBy(*keys).agg(F.count("value").alias("values"))
         most_values, size = groups.agg(
             F.max("values"), F.sum(row_bytes(groups) + _STATISTICS_BYTES)
         ).first()
-        return cls(table, keys, most_values or 0, (size or 0) <= broadcast_limit(table.sparkSession))
+        groups_fit_broadcast = (size or 0) <= broadcast_limit(table.sparkSession)
+        return cls(table, keys, most_values or 0, groups_fit_broadcast)
 
     @property
     def present(self) -> DataFrame:
-        """The counts of the values that are not missing."""
-        return self.table.filter(F.col("value").isNotNull())
+        """The counts of the values that belong to a group and are not missing."""
+        return self.table.filter(all_present([*self.keys, "value"]))
 
-    def beside(self, statistics: DataFrame) -> DataFrame:
-        """The counts, each beside its group's row of a table with a few statistics per group."""
+    def beside(self, statistics: DataFrame, keep_all: bool = False) -> DataFrame:
+        """The present counts, or all, beside their group's row of a few statistics per group."""
         if self.groups_fit_broadcast:
             statistics = F.broadcast(statistics)
-        return self.table.join(statistics, self.keys, "left")
+        if keep_all:
+            return self.table.join(statistics, self.keys, "left")
+        return self.present.join(statistics, self.keys)
 
     def ranges(self) -> DataFrame:
         """``min_value`` and ``max_value`` of each group that has values."""
@@ -106,7 +108,8 @@ class Frequencies:
         drift = F.try_divide(F.sum(weight * offset), count)
         squares = F.sum(weight * offset * offset) - count * drift * drift
         return (
-            self.beside(self.quantiles(QUARTILES))
+            self.beside(self.quantiles(QUARTILES), keep_all=True)
+            .filter(all_present(self.keys))
             .groupBy(*self.keys)
             .agg(
                 count.alias("non_null_count"),
@@ -128,9 +131,10 @@ class Frequencies:
         """
         bucket_count = max(2, min(_MAX_BUCKETS, sort_limit // 2))
         grid = [number / bucket_count for number in range(1, bucket_count)]
+        sketch = F.percentile_approx("value", grid, accuracy=2 * bucket_count)
         cuts = materialize(
             self.present.groupBy(*self.keys)
-            .agg(F.count("*").alias("values"), F.percentile_approx("value", grid).alias("cuts"))
+            .agg(F.count("*").alias("values"), sketch.alias("cuts"))
             .filter(F.col("values") > sort_limit)
         )
         rows = self.present.join(broadcast_if_small(cuts), self.keys, "left").select(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tabcast.functions.values import all_present
 from tabcast.operators.frequencies import Frequencies
 from tabcast.operators.joins import look_up_where
-from tabcast.operators.measures import stack_measures
 from tabcast.sources.scratch import materialize
 
 Statistic = str | Callable[[Column], Column]
@@ -44,35 +43,35 @@ def impute_by_group(
     )
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, from one pass; None for a column without values."""
-    values = stack_measures(df, columns, "column_name", "value")
-    medians = group_statistic(values, "value", "median", ["column_name"], "median")
-    return dict.fromkeys(columns) | dict(medians.collect())
+def impute_median(df: DataFrame, column: str) -> DataFrame:
+    """Fill missing values with the median of the whole column."""
+    return df.withColumn(column, F.coalesce(column, F.lit(_median(df, column))))
 
 
-def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the missing values of each column with its median."""
-    medians = column_medians(df, columns)
-    return df.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in medians.items()})
-
-
-def impute_cascade(
-    df: DataFrame, column: str, keys: Sequence[str], also_fill: Sequence[str] = ()
-) -> DataFrame:
+def impute_cascade(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Fill with the group's median, and what is left with the median of the partly filled column.
 
-    ``<column>_source`` tells where each value is from: ``given``, ``group`` or ``overall``. The
-    columns ``also_fill`` get their overall medians from the same pass.
+    ``<column>_source`` tells where each value is from: ``given``, ``group`` or ``overall``. Both
+    medians come from one pass, since the value counts also say how many gaps each group fills.
     """
+    counts = Frequencies.count(df, column, keys)
+    fills = materialize(counts.quantiles({"group_fill": 0.5}))
+    partly_filled = F.coalesce("value", "group_fill")
+    overall = _median(counts.beside(fills, keep_all=True), partly_filled, "weight")
     source = (
         F.when(F.col(column).isNotNull(), "given")
-        .when(F.col("partly_filled").isNotNull(), "group")
+        .when(F.col("group_fill").isNotNull(), "group")
         .otherwise("overall")
     )
-    partly_filled = (
-        impute_by_group(df, column, "median", keys, into="partly_filled")
-        .withColumns({f"{column}_source": source, column: F.col("partly_filled")})
-        .drop("partly_filled")
+    filled = F.coalesce(column, "group_fill", F.lit(overall))
+    return (
+        look_up_where(df, F.col(column).isNull(), fills, keys)
+        .withColumns({f"{column}_source": source, column: filled})
+        .drop("group_fill")
     )
-    return impute_median(partly_filled, [column, *also_fill])
+
+
+def _median(df: DataFrame, value: Column | str, weight: str | None = None) -> float | None:
+    counts = Frequencies.count(df.withColumn("everything", F.lit(0)), value, ["everything"], weight)
+    found = counts.quantiles({"median": 0.5}).first()
+    return None if found is None else found.median

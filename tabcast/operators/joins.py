@@ -40,22 +40,29 @@ def look_up_where(df: DataFrame, needed: Column, table: DataFrame, on: Sequence[
 
     The other rows get nulls. If the table is too large to broadcast, they also skip the shuffle.
     """
-    needed = F.coalesce(needed, F.lit(False))
-    added = [F.when(needed, F.col(name)).alias(name) for name in table.columns if name not in on]
+    added = [name for name in table.columns if name not in on]
     if fits_broadcast(table):
-        return df.join(F.broadcast(table), list(on), "left").select(*df.columns, *added)
+        # The other rows get null keys, for which Spark skips the lookup.
+        renamed = {name: f"looked_up_{name}" for name in on}
+        matches = [F.when(needed, F.col(name)) == F.col(other) for name, other in renamed.items()]
+        found = df.join(F.broadcast(table.withColumnsRenamed(renamed)), matches, "left")
+        return found.select(*df.columns, *added)
     found = df.filter(needed).join(table, list(on), "left").select(*df.columns, *added)
-    return found.unionByName(df.filter(~needed), allowMissingColumns=True)
+    return found.unionByName(df.filter(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
 def prune_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop rows that a later join to ``keys`` would drop, if that takes no shuffle.
+    """Drop nearly all rows that a later join to ``keys`` would drop, if that takes no shuffle.
 
-    This is for a table about to be aggregated. With too many keys to broadcast it is returned
-    whole: aggregating first is then cheaper, and it leaves no hot key for the join.
+    This is for a table about to be aggregated. Only a hash of each key is broadcast, which is
+    smaller and faster to probe. With too many keys even for that, the table is returned whole:
+    aggregating first is then cheaper, and it leaves no hot key for the join.
     """
-    wanted = keys.select(*on)
-    return df.join(F.broadcast(wanted), list(on), "left_semi") if fits_broadcast(wanted) else df
+    key_hash = F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in on))
+    wanted = keys.select(key_hash.alias("wanted_hash"))
+    if not fits_broadcast(wanted):
+        return df
+    return df.join(F.broadcast(wanted), key_hash == F.col("wanted_hash"), "left_semi")
 
 
 def restrict_to_domain(df: DataFrame, other: DataFrame, columns: Iterable[str]) -> DataFrame:

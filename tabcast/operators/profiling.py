@@ -145,27 +145,26 @@ def approximate_distinct_counts(
 
 
 def approximate_quartiles(
-    df: DataFrame, columns: Sequence[str], rank_error: float = 0.0002
+    df: DataFrame, columns: Sequence[str], sketch_size: int = 16_384
 ) -> DataFrame:
-    """Estimate the quartiles of each column, without shuffling any rows.
+    """Estimate the quartiles of each column with a KLL sketch, without shuffling any rows.
 
-    An estimate's rank is off by at most ``rank_error`` times the number of values.
+    An estimate's rank is almost always within ``3 / sketch_size`` times the number of values.
     """
 
     def sketch(value: Column) -> dict[str, Column]:
-        probabilities, accuracy = list(QUARTILES.values()), round(1 / rank_error)
-        estimates = F.percentile_approx(value.cast("double"), probabilities, accuracy)
-        return {"value_count": F.count(value), "estimates": estimates}
+        return {
+            "value_count": F.count(value),
+            "sketch": F.kll_sketch_agg_double(value.cast("double"), sketch_size),
+        }
 
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES.values())))
+    estimate = F.when(F.col("value_count") > 0, F.element_at(estimates, F.col("quartile")))
     return (
         aggregate_each(df, columns, "column_name", sketch)
         .withColumn("quartile", F.explode(F.lit([1, 2, 3])))
-        .select(
-            "column_name",
-            F.col("quartile").cast("bigint"),
-            "value_count",
-            F.element_at("estimates", F.col("quartile")).alias("estimate"),
-        )
+        .withColumns({"quartile": F.col("quartile").cast("bigint"), "estimate": estimate})
+        .select("column_name", "quartile", "value_count", "estimate")
     )
 
 

@@ -24,14 +24,16 @@ def pivot_sum(
     The periods are given, not discovered. That saves a pass, and a period without any rows still
     gets its column, so it cannot shift the lags.
     """
-    columns = period_columns(periods)
+    # Filtered sums take one shuffle in generated code. ``pivot`` takes two and is far slower.
+    sums = [
+        F.expr(f"coalesce(sum(value) FILTER (WHERE period = {number:d}), 0) AS `{name}`")
+        for number, name in zip(periods, period_columns(periods))
+    ]
     return (
         df.filter(all_present(keys) & F.col(period).isin(*periods))
+        .select(*keys, F.col(period).alias("period"), F.col(value).alias("value"))
         .groupBy(*keys)
-        .pivot(period, list(periods))
-        .sum(value)
-        .toDF(*keys, *columns)
-        .fillna(0, columns)
+        .agg(*sums)
     )
 
 

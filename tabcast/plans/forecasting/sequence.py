@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tabcast.functions.dates import parse_date
 from tabcast.functions.values import clip
 from tabcast.models.base import Fit
 from tabcast.models.linear import fit_least_squares
@@ -68,7 +69,7 @@ def sequence_forecast_submission(
     outputs = Outputs(spark, out_dir)
     outputs.write_tables(
         {
-            "date_report": lambda: date_report(sales),
+            "date_report": lambda: date_report(sales, parse_date("sale_date")),
             "training_error": lambda: fit.history(spark, "step_no", "mse", first_step=1),
         }
     )

@@ -13,6 +13,7 @@ from tabcast.operators.ranking import head
 from tabcast.operators.target_rates import target_rate, target_rate_by_bin
 from tabcast.plans.passengers.preparation import (
     DEFAULT_PORT,
+    fill_ages,
     fill_passengers,
     passenger_union,
     read_filled_passengers,
@@ -64,27 +65,28 @@ def embarked_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def age_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of age before and after filling, with bins chosen from the data."""
-    return _as_passengers(histogram(_ages_by_stage(read_filled_passengers(spark, data_dir))))
+    ages = _ages_by_stage(fill_ages(passenger_union(spark, data_dir)))
+    return _as_passengers(histogram(ages))
 
 
 @job
 def age_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of age before and after filling."""
-    ages = _ages_by_stage(read_filled_passengers(spark, data_dir))
+    ages = _ages_by_stage(fill_ages(passenger_union(spark, data_dir)))
     return density_curve(ages).withColumnRenamed("x", "age")
 
 
 @job
 def age_facet_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of filled age by survival: alone, with sex and with class."""
-    ages = _ages_by_facet(read_filled_passengers(spark, data_dir))
+    ages = _ages_by_facet(fill_ages(passenger_union(spark, data_dir)))
     return _as_passengers(histogram(ages, _FACET_BINS))
 
 
 @job
 def age_facet_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of filled age by survival: alone, with sex and with class."""
-    ages = _ages_by_facet(read_filled_passengers(spark, data_dir))
+    ages = _ages_by_facet(fill_ages(passenger_union(spark, data_dir)))
     return density_curve(ages).withColumnRenamed("x", "age")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcast.operators.imputation import impute_by_group, impute_cascade
+from tabcast.operators.imputation import impute_by_group, impute_cascade, impute_median
 from tabcast.operators.joins import union_by_name
 from tabcast.plans.registry import job
 from tabcast.sources.tables import read_table
@@ -29,13 +29,17 @@ def combine_passengers(train: DataFrame, test: DataFrame, labels: DataFrame) ->
     )
 
 
+def fill_ages(passengers: DataFrame) -> DataFrame:
+    """Fill age from the peers' median or else the overall one, and add ``age_source``."""
+    return impute_cascade(passengers, "age", AGE_PEERS)
+
+
 def fill_passengers(passengers: DataFrame) -> DataFrame:
-    """Fill age from the peers' median or else the overall one, fare from its median, then the port.
+    """Fill the ages, the fares with their median, and the ports with the default.
 
     The port comes last, so that a guessed port never decides whose peer a passenger is.
     """
-    filled = impute_cascade(passengers, "age", AGE_PEERS, also_fill=["fare"])
-    return filled.fillna({"embarked": DEFAULT_PORT})
+    return fill_ages(impute_median(passengers, "fare")).fillna({"embarked": DEFAULT_PORT})
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def sales_date_validation(
 ) -> DataFrame:
     """Check each date text against the day-first format and the month it was booked in."""
     status = (
-        F.when(_is_blank(F.col("sale_date")), "missing")
+        F.when(F.coalesce("sale_date", F.lit("")) == "", "missing")
         .when(F.col("parsed_date").isNull(), "invalid")
         .when(F.col("date_block_num") == F.col("date_month"), "ok")
         .otherwise("other_month")
@@ -90,18 +92,12 @@ def sales_date_validation(
     )
 
 
-def date_report(sales: DataFrame) -> DataFrame:
-    """One row: how many sales rows there are, and how many have no date or an invalid one."""
-    blank = _is_blank(F.col("sale_date"))
-    unreadable = ~blank & parse_date("sale_date").isNull()
-    return (
-        sales.groupBy("sale_date")
-        .count()
-        .agg(
-            _sum_where(F.lit(True), "count").alias("sales_rows"),
-            _sum_where(blank, "count").alias("missing_dates"),
-            _sum_where(unreadable, "count").alias("invalid_dates"),
-        )
+def date_report(sales: DataFrame, date: Column) -> DataFrame:
+    """One row: the number of sales rows, and of those whose ``sale_date`` gives no ``date``."""
+    per_value = sales.groupBy("sale_date").count()
+    return per_value.agg(
+        _sum_where(F.lit(True), "count").alias("sales_rows"),
+        _sum_where(date.isNull(), "count").alias("invalid_dates"),
     )
 
 
@@ -137,17 +133,23 @@ def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sales_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_clean_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Publish the clean sales with typed dates and revenue.
 
-    Delivers ``clean_sales``, partitioned by month, and its ``date_report``. A row whose date is
-    not valid stays, with a null date.
+    Delivers ``clean_sales`` and its ``date_report``. A row whose date is not valid stays, with a
+    null date. ``partition_by`` lets readers skip whole months, but costs a shuffle of every row.
     """
     clean = SalesTables.read(spark, data_dir).clean().select(*CLEAN_COLUMNS)
     outputs = Outputs(spark, out_dir)
-    outputs.write_table("date_report", date_report(clean))
     typed = clean.withColumn("sale_date", parse_date("sale_date"))
-    return outputs.write_table("clean_sales", typed, partition_by=["date_block_num"])
+    stored = outputs.write_table("clean_sales", typed, partition_by)
+    outputs.write_table("date_report", date_report(stored, F.col("sale_date")))
+    return stored
 
 
 def _audit_counts(tables: SalesTables) -> DataFrame:
@@ -171,9 +173,5 @@ def _audit_counts(tables: SalesTables) -> DataFrame:
     )
 
 
-def _is_blank(text: Column) -> Column:
-    return text.isNull() | (text == "")
-
-
 def _sum_where(condition: Column, column: str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

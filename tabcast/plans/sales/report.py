@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcast.operators.broadcasting import fits_broadcast
 from tabcast.operators.correlation import corr_matrix
 from tabcast.operators.measures import group_sum, stack_measures
 from tabcast.operators.outliers import sigma_bounds
@@ -25,9 +26,13 @@ def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Delivers ``profile`` and ``correlations`` of the listed sales, ``outlier_bounds``,
     ``revenue_totals`` of all three scopes, ``calendar_counts`` and ``seller_means``.
     """
-    # All sections start from the joined sales, so the joins are paid for once.
-    joined = materialize_as_table(SalesTables.read(spark, data_dir).joined())
-    mended = mend(joined)
+    tables = SalesTables.read(spark, data_dir)
+    if fits_broadcast(tables.items):
+        joined, mended = tables.joined(), tables.mended()
+    else:
+        # The join to the catalog shuffles the sales, so it is done once for all sections.
+        joined = materialize_as_table(tables.joined())
+        mended = mend(joined)
     clean = trim(mended)
     sections = Outputs(spark, out_dir).write_tables(
         {

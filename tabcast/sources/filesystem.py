@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder last changed, in milliseconds; 0 if the storage does not say."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
@@ -31,5 +37,5 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

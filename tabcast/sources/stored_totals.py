@@ -40,13 +40,14 @@ class StoredTotals:
         increments = materialize(increments.dropna(subset=list(self.keys)))
         touched = {row[0] for row in increments.select(self.period).distinct().collect()}
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        # Ranges of keys split a hot period between tasks, yet give each task few periods to write.
         merged = (
             self.read(touched)
             .unionByName(increments)
+            .repartitionByRange(*dict.fromkeys([self.period, *self.keys]))
             .groupBy(*self.keys)
             .agg(*sums)
             .withColumn(_FOLDER_COLUMN, F.col(self.period))
-            .hint("rebalance", _FOLDER_COLUMN)
         )
         with versions.new_version(delivery_id) as path:
             merged.write.partitionBy(_FOLDER_COLUMN).parquet(path)

@@ -7,6 +7,7 @@ of files. Columns are found by name, whatever their order, case and underscores.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ def read_as_stored(
         schema = StructType([schema[column] for column in columns])
     stem = filesystem.join(data_dir, name)
     if filesystem.exists(spark, f"{stem}.parquet"):
-        stored = spark.read.parquet(f"{stem}.parquet")
+        stored = _read_parquet(spark, f"{stem}.parquet")
     elif filesystem.exists(spark, f"{stem}.csv"):
         multiline = name in _MULTILINE_TABLES
         stored = read_csv_table(spark, f"{stem}.csv", infer_types=False, multiline=multiline)
@@ -81,5 +82,17 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Finding the stored schema takes a job, so that is done once until the path changes."""
+    version = filesystem.modified_at(spark, path)
+    reader = spark.read.schema(_stored_schema(spark, path, version)) if version else spark.read
+    return reader.parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, _version: int) -> StructType:
+    return spark.read.parquet(path).schema
+
+
 def _plain(name: str) -> str:
     return name.replace("_", "").lower()

@@ -34,27 +34,28 @@ def track_shop_revenue(sales: DataFrame, shops: DataFrame, out_dir: str) -> Stre
         .when(price.isNull() | (price < 0) | (price >= PRICE_LIMIT), "bad_price")
         .when(count.isNull() | (count >= COUNT_LIMIT), "bad_count")
     )
-    judged = sales.join(shops.withColumn("is_listed", F.lit(True)), "shop_id", "left").withColumn(
-        "reason", reason
-    )
+    listed = shops.select("shop_id", F.lit(True).alias("is_listed"))
+    judged = sales.join(listed, "shop_id", "left").withColumn("reason", reason)
+    revenue = F.sum(price * floor_negatives(count))
     totals = (
         judged.filter(F.col("reason").isNull())
-        .groupBy("date_block_num", "shop_id", "shop_name")
-        .agg(
-            F.count("*").alias("sales_rows"),
-            F.sum(price * floor_negatives(count)).alias("revenue"),
-        )
+        .groupBy("date_block_num", "shop_id")
+        .agg(F.count("*").alias("sales_rows"), revenue.alias("revenue"))
     )
     refused = judged.filter(F.col("reason").isNotNull()).select("reason", *sales.columns)
     outputs, name = Outputs(sales.sparkSession, out_dir), "shop_month_revenue"
 
+    def with_names(batch: DataFrame) -> DataFrame:
+        named = batch.join(shops, "shop_id", "left")
+        return named.select("date_block_num", "shop_id", "shop_name", "sales_rows", "revenue")
+
     def store(batch: DataFrame, _batch_id: int) -> None:
-        outputs.write_table(name, batch)
+        outputs.write_table(name, with_names(batch))
 
     def result() -> DataFrame:
         if outputs.has(name):
             return outputs.table(name)
-        return outputs.spark.createDataFrame([], totals.schema)
+        return with_names(outputs.spark.createDataFrame([], totals.schema))
 
     writer = resumable_writer(totals, out_dir, name).outputMode("complete").foreachBatch(store)
     return StreamJob([writer, *append_to_table(refused, out_dir, "quarantine").writers], result)

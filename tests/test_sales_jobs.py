@@ -53,7 +53,13 @@ def test_publishing_again_replaces_the_clean_table(spark, awkward_data, tmp_path
     )
     quality.sales_clean_table(spark, smaller, out.out_dir)
     assert rows_of(out.table("clean_sales"), "date_block_num", "revenue") == [(5, 12.0)] * 4
-    assert rows_of(out.table("date_report")) == [(4, 2, 1)]
+    assert rows_of(out.table("date_report")) == [(4, 3)]
+
+
+def test_the_clean_table_can_be_partitioned_by_month(spark, awkward_data, out):
+    stored = quality.sales_clean_table(spark, awkward_data, out.out_dir, ["date_block_num"])
+    assert_same_rows(stored.toArrow(), run_sql(sql.SALES_CLEAN_TABLE, awkward_data))
+    assert Path(out.path("clean_sales"), "date_block_num=33").is_dir()
 
 
 def test_correcting_twice_changes_nothing(spark, awkward_data, out):

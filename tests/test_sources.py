@@ -28,6 +28,15 @@ def test_a_missing_column_is_an_error(spark, table, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), "shops", ["shop_id"])) == [(1,)]
 
 
+def test_a_column_that_goes_missing_later_is_noticed(spark, table, tmp_path):
+    shops, path = table("shop_id bigint, shop_name string", [(1, "a")]), tmp_path / "shops.parquet"
+    shops.write.parquet(str(path))
+    assert rows_of(read_table(spark, str(tmp_path), "shops")) == [(1, "a")]
+    shops.drop("shop_name").write.parquet(str(path), mode="overwrite")
+    with pytest.raises(ValueError, match="shop_name"):
+        read_table(spark, str(tmp_path), "shops")
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="shops"):
         read_table(spark, str(tmp_path), "shops")

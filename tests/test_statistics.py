@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabcast.operators import distributions, profiling
-from tabcast.operators.batching import shuffle_batches
+from tabcast.operators.batching import epoch_draw, shuffle_batches
 from tabcast.operators.blending import Subgroup, model_weights, tune_blend, weighted_blend
 from tabcast.operators.correlation import corr_matrix
 from tabcast.operators.frequencies import QUARTILES, Frequencies
@@ -179,9 +179,14 @@ class TestShuffledBatches:
     def test_only_the_seed_changes_the_order(self, spark):
         ids = spark.range(self.size)
         places = self.places(ids)
-        assert (places == self.places(ids.repartition(7), block_rows=10)).all()
+        assert (places == self.places(ids.repartition(7))).all()
         assert (places != self.places(ids, seed=1)).any()
 
+    def test_numbering_by_blocks_equals_one_sort(self, spark):
+        ids = spark.range(self.size)
+        in_order = [row.id for row in ids.orderBy(epoch_draw("id", 2, seed=0)).collect()]
+        assert np.argsort(self.places(ids)[2]).tolist() == in_order
+
 
 class TestBlending:
     def test_the_standing_blend(self, table):
