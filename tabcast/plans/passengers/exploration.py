@@ -20,7 +20,7 @@ from tabcast.plans.passengers.preparation import (
 )
 from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
-from tabcast.sources.scratch import materialize_as_table
+from tabcast.sources.scratch import temporary_table
 from tabcast.sources.tables import read_table
 
 _NUMBERS = ("passenger_id", "survived", "pclass", "is_male", "age", "sibsp", "parch", "fare")
@@ -111,16 +111,17 @@ def passenger_exploration(
 
     Delivers ``column_profiles``, ``age_histograms``, ``port_shares`` and ``survival_rates``.
     """
-    raw = materialize_as_table(passenger_union(spark, data_dir).select(*_NUMBERS, "embarked"))
-    filled = fill_passengers(raw)
-    sections = Outputs(spark, out_dir).write_tables(
-        {
-            "column_profiles": lambda: _column_profiles(raw, filled),
-            "age_histograms": lambda: _as_passengers(histogram(_ages_by_stage(filled))),
-            "port_shares": lambda: _port_shares(raw),
-            "survival_rates": lambda: _as_passengers(target_rate(filled, _CATEGORIES, "survived")),
-        }
-    )
+    with temporary_table(passenger_union(spark, data_dir).select(*_NUMBERS, "embarked")) as raw:
+        filled = fill_passengers(raw)
+        rates = target_rate(filled, _CATEGORIES, "survived")
+        sections = Outputs(spark, out_dir).write_tables(
+            {
+                "column_profiles": lambda: _column_profiles(raw, filled),
+                "age_histograms": lambda: _as_passengers(histogram(_ages_by_stage(filled))),
+                "port_shares": lambda: _port_shares(raw),
+                "survival_rates": lambda: _as_passengers(rates),
+            }
+        )
     return sections["survival_rates"]
 
 

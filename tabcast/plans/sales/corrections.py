@@ -29,17 +29,11 @@ def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
 
     The result can be corrected again; the same corrections then change nothing.
     """
-    newest_patches = (
-        corrections.filter(_is_patch())
-        .groupBy(*TARGET)
-        .agg(
-            F.max_by("new_price", "correction_id").alias("item_price"),
-            F.max("correction_id").alias("correction_id"),
-        )
-    )
+    fixes = _fixes(corrections).withColumnRenamed("winning_patch", "correction_id")
     if "correction_id" not in sales.columns:
         sales = sales.withColumn("correction_id", F.lit(None).cast("bigint"))
-    return patch_cells(remove_dropped(sales, corrections), newest_patches, TARGET)
+    fixed = patch_cells(sales.withColumn("is_dropped", F.lit(False)), fixes, TARGET)
+    return fixed.filter(~F.col("is_dropped")).select(sales.columns)
 
 
 def audit_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -53,17 +47,13 @@ def audit_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
         .groupBy(*TARGET)
         .agg(F.count("*").alias("matched_rows"))
     )
-    newest_patch = F.max(F.when(_is_patch(), F.col("correction_id")))
-    targets = (
-        corrections.groupBy(*TARGET)
-        .agg(F.when(F.count_if(_is_drop()) == 0, newest_patch).alias("winning_patch"))
-        .join(matches, TARGET)
-    )
+    targets = _fixes(corrections).join(matches, TARGET)
+    is_in_force = ~F.col("is_dropped") & (F.col("correction_id") == F.col("winning_patch"))
     usable = all_present(TARGET) & (_is_drop() | _is_patch())
     status = (
         F.when(~usable, "unusable")
         .when(F.col("matched_rows") == 0, "unmatched")
-        .when(_is_drop() | (F.col("correction_id") == F.col("winning_patch")), "applied")
+        .when(_is_drop() | is_in_force, "applied")
         .otherwise("overridden")
     )
     return (
@@ -100,6 +90,16 @@ def sales_corrections_merge(
     return written["corrected_sales"]
 
 
+def _fixes(corrections: DataFrame) -> DataFrame:
+    """One row per target with the net effect of its corrections, so a join multiplies nothing."""
+    patch_id = F.when(_is_patch(), F.col("correction_id"))
+    return corrections.groupBy(*TARGET).agg(
+        F.bool_or(_is_drop()).alias("is_dropped"),
+        F.max(patch_id).alias("winning_patch"),
+        F.max_by("new_price", patch_id).alias("item_price"),
+    )
+
+
 def _is_drop() -> Column:
     return F.col("fix_kind").eqNullSafe("drop")
 

@@ -16,7 +16,7 @@ from tabcast.plans.sales.preparation import SalesTables, mend, trim
 from tabcast.plans.sales.profiles import outlier_measures
 from tabcast.plans.sales.revenue import calendar_counts, seller_means
 from tabcast.sources.outputs import Outputs
-from tabcast.sources.scratch import materialize_as_table
+from tabcast.sources.scratch import temporary_table
 
 
 @job
@@ -27,14 +27,20 @@ def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``revenue_totals`` of all three scopes, ``calendar_counts`` and ``seller_means``.
     """
     tables = SalesTables.read(spark, data_dir)
+    outputs = Outputs(spark, out_dir)
     if fits_broadcast(tables.items):
-        joined, mended = tables.joined(), tables.mended()
+        totals = _write_sections(outputs, tables.joined(), tables.mended())
     else:
         # The join to the catalog shuffles the sales, so it is done once for all sections.
-        joined = materialize_as_table(tables.joined())
-        mended = mend(joined)
+        with temporary_table(tables.joined()) as joined:
+            totals = _write_sections(outputs, joined, mend(joined))
+    return totals.filter("is_best").drop("is_best")
+
+
+def _write_sections(outputs: Outputs, joined: DataFrame, mended: DataFrame) -> DataFrame:
+    """Deliver all sections, and return the stored revenue totals."""
     clean = trim(mended)
-    sections = Outputs(spark, out_dir).write_tables(
+    sections = outputs.write_tables(
         {
             "profile": lambda: describe_numeric(joined),
             "correlations": lambda: corr_matrix(joined),
@@ -44,7 +50,7 @@ def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             "seller_means": lambda: seller_means(clean),
         }
     )
-    return sections["revenue_totals"].filter("is_best").drop("is_best")
+    return sections["revenue_totals"]
 
 
 def _totals_by_scope(clean: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_child(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path lies directly in the folder, however each of them is spelled."""
+    child_system, child = _resolve(spark, path)
+    folder_system, parent = _resolve(spark, folder)
+    return child_system.makeQualified(child).getParent() == folder_system.makeQualified(parent)
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When the file or folder last changed, in milliseconds; 0 if the storage does not say."""
     filesystem, location = _resolve(spark, path)
@@ -36,6 +47,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new, randomly named path in the folder, and remove that path alone afterwards."""
+    path = join(folder, f"temporary-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        filesystem, location = _resolve(spark, path)
+        filesystem.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +27,13 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage."""
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
+        elif configured and not filesystem.is_child(spark, current, configured):
+            context.setCheckpointDir(configured)
         return context.getCheckpointDir()
 
 
@@ -43,11 +48,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as Parquet, for large results that are read a few columns a time."""
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a Parquet table that lasts as long as the block.
+
+    It suits a large result that several actions read, each a few columns of it.
+    """
+    spark = df.sparkSession
+    with filesystem.temporary_subfolder(spark, shared_folder(spark)) as path:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
 
 
 def _temporary_folder(master: str) -> str:

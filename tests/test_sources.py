@@ -1,7 +1,6 @@
 """Reading inputs and storing results."""
 
 from math import nan
-from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -13,7 +12,7 @@ from tabcast.sources.schemas import BIGINT, SCHEMAS, schema_of
 from tabcast.sources.stored_totals import StoredTotals
 from tabcast.sources.tables import read_table
 from tests.awkward import TEXTS
-from tests.support import rows_of, write_data
+from tests.support import rows_of, settings, write_data
 
 
 def test_nan_is_read_as_null(spark, tmp_path):
@@ -95,34 +94,32 @@ def test_an_unfinished_write_is_never_taken_for_a_result(spark, table, tmp_path,
     assert rows_of(outputs.write_table("new", table("x int", [(3,)]))) == [(3,)]
 
 
-def session_stub(master, configured):
-    stub = MagicMock()
-    stub.sparkContext.master = master
-    stub.sparkContext.getCheckpointDir.return_value = None
-    stub.conf.get.return_value = configured
-    return stub
+def test_intermediate_results_go_to_the_configured_folder(spark, table, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            kept = scratch.materialize(table("x int", [(1,)]))
+            assert scratch.shared_folder(spark) == scratch.shared_folder(spark)
+    assert any(tmp_path.glob("*/rdd-*/part-*"))
+    assert rows_of(kept) == [(1,)]
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark, table):
-    configured = Path(spark.conf.get("spark.checkpoint.dir"))
-    [file] = scratch.materialize_as_table(table("x int", [(1,)])).inputFiles()
-    assert str(configured) in file
-    before = set(configured.glob("*/rdd-*"))
+def test_a_temporary_table_removes_itself_and_nothing_else(spark, table):
     kept = scratch.materialize(table("x int", [(1,)]))
-    assert set(configured.glob("*/rdd-*")) - before
+    with scratch.temporary_table(kept) as stored:
+        [file] = stored.inputFiles()
+        assert spark.conf.get("spark.checkpoint.dir") in file
+        assert rows_of(stored) == [(1,)]
+    assert not filesystem.exists(spark, file)
     assert rows_of(kept) == [(1,)]
 
 
-def test_a_folder_configured_after_the_start_is_honoured():
-    session = session_stub("yarn", "hdfs:///shared")
-    scratch.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
-
-
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = MagicMock()
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session_stub(master, None))
+        scratch.shared_folder(session)
 
 
 class TestStoredTotals:
