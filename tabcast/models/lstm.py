@@ -34,7 +34,7 @@ def tensors(weights: np.ndarray, units: int) -> dict[str, np.ndarray]:
 
 
 def initial_weights(units: int, seed: int) -> np.ndarray:
-    """Glorot-uniform kernels, an orthogonal recurrent kernel, and a forget gate that starts open."""
+    """Glorot-uniform kernels, an orthogonal recurrent kernel and an open forget gate."""
     random = np.random.default_rng(seed)
     weights = np.zeros(sum(map(math.prod, tensor_shapes(units).values())), np.float32)
     named = tensors(weights, units)
@@ -77,12 +77,11 @@ def loss_and_gradient(
         d_gates = np.hstack([d_cell * candidate, d_cell * old_cell, d_hidden * squashed])
         d_sums = np.hstack([d_gates * gates * (1 - gates), d_cell * enter * (1 - candidate**2)])
         slopes["input_kernel"] += values @ d_sums
-        first_children = np.flatnonzero(np.diff(parent, prepend=-1))
-        d_sums = np.add.reduceat(d_sums, first_children)
+        d_sums = _sum_by_parent(d_sums, parent)
         slopes["gate_bias"] += d_sums.sum(axis=0)
         slopes["recurrent_kernel"] += old_hidden.T @ d_sums
         d_hidden = d_sums @ named["recurrent_kernel"].T
-        d_cell = np.add.reduceat(d_cell * forget, first_children)
+        d_cell = _sum_by_parent(d_cell * forget, parent)
     return float(np.mean(errors * errors)), gradient
 
 
@@ -109,3 +108,11 @@ def _run_layer(
         if trace is not None:
             trace.append((values, parent, old_hidden, old_cell, gates, candidate, squashed))
     return hidden
+
+
+def _sum_by_parent(slopes: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Add up the rows of each parent state. Parents are sorted, and most have a single row."""
+    is_first = np.diff(parent, prepend=-1) > 0
+    sums = slopes[is_first]
+    np.add.at(sums, parent[~is_first], slopes[~is_first])
+    return sums

@@ -78,7 +78,7 @@ class RecurrentModel(Transformer, HasInputCols, DefaultParamsReadable, DefaultPa
         def forecast(series: pa.Array) -> pa.Array:
             return pa.array(run(_as_matrix(series)))
 
-        values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.getInputCols()]
+        values = [F.coalesce(name, F.lit(0.0)) for name in self.getInputCols()]
         return dataset.withColumn("prediction", forecast(F.array(*values)))
 
 
@@ -118,7 +118,8 @@ def fit_recurrent(
         means = totals.sort_by("position")["total"].to_numpy() / rows
         state, (steps, loss) = means[:-2].astype(np.float32).reshape(3, -1), means[-2:].tolist()
         losses.append(loss)
-    model = RecurrentModel(inputCols=list(features), units=settings.units, weights=state[0].tolist())
+    trained = state[0].tolist()
+    model = RecurrentModel(inputCols=list(features), units=settings.units, weights=trained)
     return Fit(PipelineModel([model]), rows, losses)
 
 

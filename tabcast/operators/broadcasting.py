@@ -1,8 +1,8 @@
 """The size check behind every broadcast.
 
-The limit is the session's ``spark.sql.autoBroadcastJoinThreshold``. Spark applies it to its own
-estimate, which takes a filter or an aggregate of a large table to be large too. Adaptive execution
-corrects that only after both sides are shuffled. Measuring the small side first saves the shuffle.
+Spark's own check takes a filter or an aggregate of a large table to be large too, and adaptive
+execution corrects that only after both sides are shuffled. Measuring the small side first saves
+the shuffle of the large one.
 """
 
 from __future__ import annotations
@@ -10,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LIMIT_SETTING = "spark.tabcast.broadcastBytes"
+"""The most bytes of rows that the library broadcasts. A negative value forbids all."""
+
+_DEFAULT_LIMIT = 64 * 1024 * 1024
 _WORD_BYTES = 8
 
+# Spark's estimates start from compressed files, so they must stay this many times below the limit.
+_ESTIMATE_MARGIN = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative if the session forbids broadcasts."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The session's limit, in bytes."""
+    return int(spark.conf.get(LIMIT_SETTING, str(_DEFAULT_LIMIT)))
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -30,15 +37,20 @@ def row_bytes(df: DataFrame) -> Column:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is within the limit. Unless Spark's estimate says so, this scans it."""
+    """Whether the table is within the limit. Unless it is plainly small, this scans it."""
     limit = broadcast_limit(df.sparkSession)
     if limit < 0:
         return False
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate * _ESTIMATE_MARGIN <= limit:
         return True
     return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it fits. A larger one is left to a shuffle join."""
+    """The table, marked for broadcast if it fits. A larger one is left to a shuffle join.
+
+    Pass an aggregate through ``materialize`` first. That saves computing it twice, and adaptive
+    execution splits a hot key only where both sides of the join come straight from a shuffle.
+    """
     return F.broadcast(df) if fits_broadcast(df) else df

@@ -15,15 +15,16 @@ from tabcast.sources.scratch import materialize
 
 def drop_rows(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the rows whose keys are listed in ``unwanted``. A null key matches nothing."""
-    listed = broadcast_if_small(unwanted.select(*keys).distinct())
+    listed = broadcast_if_small(materialize(unwanted.select(*keys).distinct()))
     return df.join(listed, list(keys), "left_anti").select(df.columns)
 
 
 def patch_cells(df: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite cells from a table with one row per key. A null in it leaves the cell alone."""
     incoming = {name: f"patch_{name}" for name in patches.columns if name not in keys}
+    renamed = materialize(patches.withColumnsRenamed(incoming))
     return (
-        df.join(broadcast_if_small(patches.withColumnsRenamed(incoming)), list(keys), "left")
+        df.join(broadcast_if_small(renamed), list(keys), "left")
         .withColumns({name: F.coalesce(patch, name) for name, patch in incoming.items()})
         .select(df.columns)
     )

@@ -55,7 +55,8 @@ class Frequencies:
     @classmethod
     def _store(cls, counts: DataFrame, keys: list[str]) -> Frequencies:
         table = materialize(counts)
-        groups = table.filter(all_present(keys)).groupBy(*keys).agg(F.count("value").alias("values"))
+        grouped = table.filter(all_present(keys))
+        groups = grouped.groupBy(*keys).agg(F.count("value").alias("values"))
         most_values, size = groups.agg(
             F.max("values"), F.sum(row_bytes(groups) + _STATISTICS_BYTES)
         ).first()
@@ -69,11 +70,10 @@ class Frequencies:
 
     def beside(self, statistics: DataFrame, keep_all: bool = False) -> DataFrame:
         """The present counts, or all, beside their group's row of a few statistics per group."""
-        if self.groups_fit_broadcast:
-            statistics = F.broadcast(statistics)
+        side = F.broadcast(statistics) if self.groups_fit_broadcast else materialize(statistics)
         if keep_all:
-            return self.table.join(statistics, self.keys, "left")
-        return self.present.join(statistics, self.keys)
+            return self.table.join(side, self.keys, "left")
+        return self.present.join(side, self.keys)
 
     def ranges(self) -> DataFrame:
         """``min_value`` and ``max_value`` of each group that has values."""

@@ -23,7 +23,7 @@ def natural_star_join(fact: DataFrame, dimensions: Iterable[DataFrame]) -> DataF
         if not shared:
             raise ValueError(f"{dimension.columns} shares no column with {fact.columns}")
         added = [name for name in dimension.columns if name not in shared]
-        fact = fact.join(dimension, shared).select(*fact.columns, *added)
+        fact = fact.join(broadcast_if_small(dimension), shared).select(*fact.columns, *added)
     return fact
 
 

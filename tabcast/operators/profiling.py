@@ -53,25 +53,24 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     The summary has the mean, sample deviation, extremes and exact quartiles. It is null for
     columns that are not numeric.
     """
+    # Columns go by number until the end: a number is a cheaper key per value than two names.
     catalog, stacked = [], []
     for table_name, df in tables.items():
-        values = F.array(*(_profiled_value(field) for field in df.schema))
-        stacked.append(
-            df.select(F.posexplode(values)).select((F.col("pos") + len(catalog)).alias("no"), "col")
-        )
-        catalog += [
-            (table_name, f.name, position, f.dataType.simpleString(), len(df.schema), _is_numeric(f))
-            for position, f in enumerate(df.schema)
-        ]
-    summaries = Frequencies.count(reduce(DataFrame.union, stacked), "col", ["no"]).summary()
+        values = F.posexplode(F.array(*map(_profiled_value, df.schema))).alias("position", "value")
+        column_no = (F.col("position") + len(catalog)).alias("column_no")
+        stacked.append(df.select(values).select(column_no, "value"))
+        for position, field in enumerate(df.schema):
+            place = (len(catalog), table_name, field.name, position, len(df.schema))
+            catalog.append((*place, field.dataType.simpleString(), _is_numeric(field)))
+    counts = Frequencies.count(reduce(DataFrame.union, stacked), "value", ["column_no"])
     columns = literal_table(
-        summaries.sparkSession,
-        [(number, *column) for number, column in enumerate(catalog)],
-        "no int, table_name string, column_name string, column_position bigint, "
-        "data_type string, column_count bigint, is_numeric boolean",
+        counts.table.sparkSession,
+        catalog,
+        "column_no int, table_name string, column_name string, column_position bigint, "
+        "column_count bigint, data_type string, is_numeric boolean",
     )
     return (
-        columns.join(summaries, "no", "left")
+        columns.join(counts.summary(), "column_no", "left")
         .fillna(0, ["non_null_count", "null_count"])
         .select(
             "table_name",

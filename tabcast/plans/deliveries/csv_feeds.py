@@ -12,7 +12,7 @@ from tabcast.plans.registry import job
 from tabcast.sources.csv_lines import infer_column_types, parse_lines
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.schemas import SCHEMAS
-from tabcast.sources.scratch import materialize
+from tabcast.sources.scratch import temporary_table
 from tabcast.sources.tables import read_table
 
 
@@ -77,14 +77,17 @@ def _load(
     outputs: Outputs, judged: DataFrame, origin: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Store the good lines and the bad ones apart, and return both from storage."""
-    lines, is_ok = materialize(judged), F.col("status") == "ok"
+    is_ok = F.col("status") == "ok"
     evidence = ["status", "file_name", "line_no", "line_text"]
-    stored = outputs.write_tables(
-        {
-            "accepted": lambda: lines.filter(is_ok).select(*origin, *values),
-            "quarantine": lambda: lines.filter(~is_ok).select(*origin, *evidence),
-        }
-    )
+    # The lines are parsed once, and only the bad ones need their raw text after that.
+    slim = judged.withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    with temporary_table(slim.select(*origin, *values, *evidence)) as lines:
+        stored = outputs.write_tables(
+            {
+                "accepted": lambda: lines.filter(is_ok).select(*origin, *values),
+                "quarantine": lambda: lines.filter(~is_ok).select(*origin, *evidence),
+            }
+        )
     accepted = stored["accepted"].select(*origin, F.lit("ok").alias("status"), *values)
     refused = stored["quarantine"].select(*origin, "status")
     return accepted.unionByName(refused, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from tabcast.plans.forecasting.submission import write_submission
 from tabcast.plans.registry import job
 from tabcast.session import concurrently
 from tabcast.sources.outputs import Outputs
-from tabcast.sources.tables import read_table
 
 _FORECASTS = ("sequence_forecast", "boosted_forecast")
 _EVEN_BLEND = [Subgroup(1, dict.fromkeys(_FORECASTS, 1))]
@@ -59,9 +59,7 @@ def monthly_forecast_run(
 def _run_sequence_stages(outputs: Outputs, data_dir: str, last_month: int) -> None:
     if outputs.has("sequence_forecast"):
         return
-    keys = read_table(outputs.spark, data_dir, "forecast_keys")
-    sales = sequence.read_usable_sales(outputs.spark, data_dir)
-    windows = sequence.key_windows(keys, sales, last_month)
+    windows = sequence.corrected_windows(outputs.spark, data_dir, last_month)
     model = outputs.model_or_fit(
         "sequence_model", lambda: sequence.fit_units_forecaster(windows, last_month).model
     )
@@ -71,11 +69,13 @@ def _run_sequence_stages(outputs: Outputs, data_dir: str, last_month: int) -> No
 def _run_boosted_stages(outputs: Outputs, data_dir: str, settings: BoostingSettings) -> None:
     if outputs.has("boosted_forecast"):
         return
-    tables, keys = boosted.read_inputs(outputs.spark, data_dir)
-    model = outputs.model_or_fit(
-        "boosted_model",
-        lambda: boosted.fit_units_trees(boosted.training_rows(tables.sales, keys), settings).model,
-    )
+
+    def fit() -> PipelineModel:
+        training = boosted.boosted_training_table(outputs.spark, data_dir)
+        return boosted.fit_units_trees(training, settings).model
+
+    model = outputs.model_or_fit("boosted_model", fit)
+    _, keys = boosted.read_inputs(outputs.spark, data_dir)
     outputs.write_table("boosted_forecast", boosted.forecast_units(model, keys))
 
 

@@ -27,18 +27,19 @@ from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import read_table
 
 
-def read_usable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales without the rows that the corrections drop."""
-    corrections = read_table(spark, data_dir, "sales_corrections")
-    return remove_dropped(read_table(spark, data_dir, "daily_sales"), corrections)
-
-
 def key_windows(keys: DataFrame, sales: DataFrame, last_month: int) -> DataFrame:
     """Each key's windows, computed once for both fitting and forecasting."""
     history = materialize(key_series(keys, sales, last_month))
     return sequence_windows(history, "id", months_through(last_month))
 
 
+def corrected_windows(spark: SparkSession, data_dir: str, last_month: int) -> DataFrame:
+    """Each key's windows over the sales, without the rows that the corrections drop."""
+    corrections = read_table(spark, data_dir, "sales_corrections")
+    sales = remove_dropped(read_table(spark, data_dir, "daily_sales"), corrections)
+    return key_windows(read_table(spark, data_dir, "forecast_keys"), sales, last_month)
+
+
 def fit_units_forecaster(windows: DataFrame, last_month: int, learner: Learner = None) -> Fit:
     """One model for all keys that learns ``last_month`` from all months before it."""
     return fit_sequence_forecaster(windows, "id", last_month, UNIT_BOUNDS, learner)
@@ -60,12 +61,12 @@ def sequence_forecast_submission(
 ) -> DataFrame:
     """Forecast next month's units from each key's monthly series, from raw sales to the file.
 
-    Delivers the ``submission``, the ``training_error`` and a ``date_report``. Rows with a bad date
-    still count, since a series goes by the month in which they were booked.
+    Delivers the ``submission``, the ``training_error`` and a ``date_report`` of the raw sales.
+    Rows with a bad date still count, since a series goes by the month in which they were booked.
     """
-    sales = read_usable_sales(spark, data_dir)
-    windows = key_windows(read_table(spark, data_dir, "forecast_keys"), sales, last_month)
+    windows = corrected_windows(spark, data_dir, last_month)
     fit = fit_units_forecaster(windows, last_month, learner)
+    sales = read_table(spark, data_dir, "daily_sales")
     outputs = Outputs(spark, out_dir)
     outputs.write_tables(
         {

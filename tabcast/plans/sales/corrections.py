@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcast.functions.values import all_present
+from tabcast.operators.broadcasting import broadcast_if_small
 from tabcast.operators.cleaning import drop_rows, patch_cells
 from tabcast.operators.joins import prune_to_keys
 from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
+from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import read_table
 
 TARGET = ["sale_date", "shop_id", "item_id"]
@@ -47,7 +49,7 @@ def audit_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
         .groupBy(*TARGET)
         .agg(F.count("*").alias("matched_rows"))
     )
-    targets = _fixes(corrections).join(matches, TARGET)
+    targets = broadcast_if_small(materialize(_fixes(corrections).join(matches, TARGET)))
     is_in_force = ~F.col("is_dropped") & (F.col("correction_id") == F.col("winning_patch"))
     usable = all_present(TARGET) & (_is_drop() | _is_patch())
     status = (

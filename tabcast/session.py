@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many similar stages. These two let them share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,6 +44,9 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        # Short tasks would spend most of their time allocating buffers of the default sizes.
+        "spark.buffer.pageSize": "2m",
+        "spark.broadcast.blockSize": "1m",
     }
     return build_session({**sizing, **(settings or {})})
 

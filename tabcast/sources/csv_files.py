@@ -36,5 +36,5 @@ def read_csv_table(
 
 
 def write_csv_table(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write a new folder of CSV files, each with a header. Null and empty text are written alike."""
+    """Write a new folder of CSV files, each with a header. Empty text is written like null."""
     df.write.options(**_DIALECT, sep=sep, emptyValue="").csv(path)

@@ -82,12 +82,14 @@ def _is_header() -> Column:
 
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per field of each sound line."""
+    # For a plain explode the optimizer adds a filter that would split every line again.
     return (
         lines.select("file_name", split_fields(F.col("line_text")).alias("fields"))
         .select(
             "file_name",
             F.array_size("fields").alias("width"),
-            F.posexplode("fields").alias("column_position", "field"),
+            F.posexplode_outer("fields").alias("column_position", "field"),
         )
+        .filter(F.col("column_position").isNotNull())
         .withColumn("text", field_text(F.col("field")))
     )

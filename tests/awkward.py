@@ -5,6 +5,7 @@ All of it is made up for the tests, the names and the deliberately damaged CSV l
 
 from __future__ import annotations
 
+from itertools import product
 from math import nan
 from random import Random
 
@@ -42,7 +43,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 def _retail(random: Random) -> dict[str, list[tuple]]:
     pick = random.choice
     shop_ids, item_ids = [0, 1, 2, 3, -4, HUGE_ID], [*range(len(TEXTS) - 1), HUGE_ID]
-    prices = [*(9.99, 10.0, 250.5, 7000.0) * 3, 0.0, -0.0, -1.0, -2.5, 99999.5, 1e5, 3e5, nan, None]
+    prices = [9.99, 10.0, 250.5, 7000.0] * 3 + [0.0, -0.0, -1.0, -2.5, 99999.5, 1e5, 3e5, nan, None]
     counts = [*(1.0, 1.0, 2.0) * 3, 0.0, 0.5, 10.0, -1.0, 999.0, 1000.0, nan, None]
     sales = []
     for _ in range(1500):
@@ -54,7 +55,8 @@ def _retail(random: Random) -> dict[str, list[tuple]]:
     sales += sales[:40]
     targets = [(row[0], row[2], row[3]) for row in sales[:25]] + [("09.09.2019", 1, 1)]
     kinds = ["patch", "patch", "patch", "patch", "drop", "DROP", None]
-    pairs = random.sample([(s, i) for s in [*shop_ids[1:], 77] for i in [*item_ids[2:], 88]], 60)
+    all_pairs = product([*shop_ids[1:], 77], [*item_ids[2:], 88])
+    pairs = random.sample(list(all_pairs), 60)
 
     def forecasts(level: float) -> list[float | None]:
         """One model is constant, one copies another and the last has no values."""

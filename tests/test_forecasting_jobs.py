@@ -102,7 +102,8 @@ def test_the_boosted_history_falls_below_the_variance(spark, awkward_data):
 
 def test_the_boosted_submission_covers_the_listed_keys(spark, awkward_data, out):
     listed = run_sql(sql.FORECAST_KEYS_ENRICHED, awkward_data)["id"].to_pylist()
-    result = rows_of(boosted.boosted_forecast_submission(spark, awkward_data, out.out_dir, FEW_TREES))
+    forecasts = boosted.boosted_forecast_submission(spark, awkward_data, out.out_dir, FEW_TREES)
+    result = rows_of(forecasts)
     assert [key for key, _ in result] == sorted(listed)
     assert np.isfinite([units for _, units in result]).all()
     assert submission_headers(out) == {"ID,item_cnt_month"}

@@ -63,7 +63,7 @@ class TestEveryLearner:
 
 
 def test_logistic_regression_reaches_the_maximum_likelihood(spark, examples, random):
-    inputs = np.column_stack([np.ones(600), random.integers(0, 3, 600), random.integers(0, 500, 600)])
+    inputs = np.c_[np.ones(600), random.integers(0, 3, 600), random.integers(0, 500, 600)]
     labels = (random.random(600) < 1 / (1 + np.exp(-inputs @ [-1, 1.5, -0.004]))).astype(float)
     best = np.zeros(3)
     for _ in range(25):
@@ -113,7 +113,7 @@ def test_a_network_learns_what_a_line_cannot(examples, random):
 
 def test_folded_layers_score_like_a_forward_pass(examples, random):
     shapes = [(5, 2), (3, 5), (1, 3)]
-    layers = [DenseLayer(random.normal(size=shape), random.normal(size=shape[0])) for shape in shapes]
+    layers = [DenseLayer(random.normal(size=size), random.normal(size=size[0])) for size in shapes]
     signal = np.array([0.3, -0.2])
     for layer in layers:
         signal = layer.weights @ signal + layer.bias
@@ -160,7 +160,8 @@ class TestMemoryLayer:
 def test_recurrent_training_does_not_depend_on_partitioning(examples, random):
     df = examples(random.poisson(2, (300, 3)).astype(float))
     settings = RecurrentSettings(units=4, epochs=2, batch_size=16)
-    first, second = (fit_recurrent(df.repartition(n), "id", FEATURES, "y", settings) for n in (1, 5))
+    layouts = df.repartition(1), df.repartition(5)
+    first, second = (fit_recurrent(rows, "id", FEATURES, "y", settings) for rows in layouts)
     assert predictions(first.model, df) == pytest.approx(predictions(second.model, df), rel=1e-5)
 
 

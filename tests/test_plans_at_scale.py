@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tabcast.operators.broadcasting import fits_broadcast
-from tabcast.operators.joins import natural_star_join
+from tabcast.operators.broadcasting import LIMIT_SETTING, fits_broadcast
+from tabcast.operators.cleaning import drop_rows, patch_cells, repair_from_peers
+from tabcast.operators.frequencies import Frequencies
+from tabcast.operators.imputation import impute_by_group
+from tabcast.operators.joins import natural_star_join, restrict_to_domain
+from tabcast.operators.ranking import top_group_rows
 from tabcast.plans.forecasting import history
 from tabcast.plans.passengers import evaluation, features
 from tabcast.plans.sales import quality, revenue
@@ -25,7 +29,7 @@ def shuffles(plan):
 
 def test_the_broadcast_check_measures_bytes_not_rows(spark):
     few = spark.range(100_000).filter(F.col("id") < 10)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with settings(spark, {LIMIT_SETTING: "10000"}):
         assert fits_broadcast(few)
         assert not fits_broadcast(few.withColumn("text", F.repeat(F.lit("x"), 2000)))
         assert not fits_broadcast(spark.range(100_000))
@@ -60,22 +64,37 @@ def test_rows_are_sorted_by_block_and_never_by_whole_group(spark, data_dir, job)
     plan = executed_plan(job(spark, data_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert "SinglePartition" not in plan
-    assert sum("_carried" not in line for line in windows) == 1
-    assert all(re.search(r", block#\d+L?\], \[", line) or "_carried" in line for line in windows)
-
-
-def test_a_hot_key_is_split_when_the_join_must_shuffle(spark):
-    number = F.col("id")
-    sales = spark.range(0, 90_000, 1, 8).select(
-        F.when(number % 3 == 0, 0).otherwise(number).alias("item"), F.xxhash64(number).alias("x")
+    [over_rows] = [line for line in windows if "_carried" not in line]
+    partition_keys = over_rows.split("], [")[-2]
+    assert "block#" in partition_keys
+
+
+ROW_JOINS = {
+    "star_join": lambda rows, items: natural_star_join(rows, [items]),
+    "restrict": lambda rows, items: restrict_to_domain(rows, items, ["item"]),
+    "drop": lambda rows, items: drop_rows(rows, items.filter("item > 0"), ["item"]),
+    "patch": lambda rows, _: patch_cells(rows, rows.dropDuplicates(["item"]), ["item"]),
+    "repair": lambda rows, _: repair_from_peers(rows, "x", ["item"]),
+    "impute": lambda rows, _: impute_by_group(rows, "gaps", "mean", ["item"]),
+    "top_rows": lambda rows, _: top_group_rows(rows, ["item"], "x", "count"),
+    "summary": lambda rows, _: Frequencies.count(rows, "x", ["item"]).summary(),
+}
+
+
+@pytest.mark.parametrize("join", ROW_JOINS.values(), ids=ROW_JOINS)
+def test_a_key_with_a_third_of_the_rows_is_split_when_the_join_must_shuffle(spark, join):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS item",
+        "double(xxhash64(id)) AS x",
+        "if(id % 7 = 0, id, NULL) AS gaps",
     )
-    items = spark.range(90_000).select(number.alias("item"))
+    items = spark.range(0, 5000, 1, 2).selectExpr("id + 0 AS item")
     as_on_large_data = {
         **NO_BROADCAST,
-        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, as_on_large_data):
-        per_item = natural_star_join(sales, [items]).groupBy("item").agg(F.max("x").alias("x"))
-        assert "skew=true" in executed_plan(per_item.agg(F.min("x")))
+        assert "skew=true" in executed_plan(join(rows, items))

@@ -66,7 +66,8 @@ def test_correcting_twice_changes_nothing(spark, awkward_data, out):
     source = Path(awkward_data, "daily_sales.parquet")
     before = source.read_bytes()
     once = corrections.sales_corrections_merge(spark, awkward_data, out.out_dir)
-    twice = corrections.apply_corrections(once, read_table(spark, awkward_data, "sales_corrections"))
+    fixes = read_table(spark, awkward_data, "sales_corrections")
+    twice = corrections.apply_corrections(once, fixes)
     assert rows_of(twice) == rows_of(once)
     assert source.read_bytes() == before
     statuses = {row.status for row in out.table("corrections_audit").collect()}

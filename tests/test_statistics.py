@@ -56,8 +56,8 @@ def test_a_sort_limit_that_cannot_be_met_is_an_error(grouped):
 
 
 def test_the_deviation_is_accurate_far_from_zero(table):
-    rows = table("x double, c double", [(1e15 + step, 0.1) for step in (1, 2, 3, 4)] + [(None, 0.1)])
-    summary = profiling.describe_numeric(rows)
+    rows = [(1e15 + step, 0.1) for step in (1, 2, 3, 4)] + [(None, 0.1)]
+    summary = profiling.describe_numeric(table("x double, c double", rows))
     assert rows_of(summary, "column_name", "null_count", "std_value", "p25") == [
         ("c", 0, 0.0, 0.1),
         ("x", 1, pytest.approx(np.std([1, 2, 3, 4], ddof=1)), 1e15 + 1.75),
@@ -106,7 +106,7 @@ def test_correlation_skips_incomplete_pairs_and_constant_columns(table):
 
 def test_distinct_estimates_are_close_and_skip_null_members(spark):
     number = F.col("id")
-    rows = spark.range(300_000).select((number % 7).alias("a"), F.nullif(number % 3, F.lit(0)), number)
+    rows = spark.range(300_000).select(number % 7, F.nullif(number % 3, F.lit(0)), number)
     combinations = {"few": ["a"], "pairs": ["a", "b"], "many": ["b", "id"]}
     found = profiling.approximate_distinct_counts(rows.toDF("a", "b", "id"), combinations)
     assert dict(found.collect()) == {"few": 7, "pairs": 14, "many": pytest.approx(2e5, rel=0.03)}

@@ -97,9 +97,8 @@ def test_head_puts_missing_values_last(table):
 
 
 def test_an_empty_month_shifts_no_lag(table, either_join):
-    sales = table(
-        "shop int, month int, units double", [(1, 0, 2), (1, 0, -1), (1, 2, 5), (1, 3, 7), (1, 4, 9)]
-    )
+    rows = [(1, 0, 2), (1, 0, -1), (1, 2, 5), (1, 3, 7), (1, 4, 9)]
+    sales = table("shop int, month int, units double", rows)
     keys = table("id int, shop int", [(10, 1), (20, 2)])
     history = series.series_for_keys(keys, sales, ["shop"], "month", "units", range(4))
     assert rows_of(series.sequence_windows(history, "id", range(4))) == [
