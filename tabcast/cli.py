@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from tabcast.plans.deliveries.monthly_counts import merge_sales_delivery
@@ -27,6 +28,8 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tabcast").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
@@ -74,7 +77,6 @@ def _run(arguments: argparse.Namespace) -> None:
         parameters["out_dir"] = arguments.out
     outputs = Outputs(build_session(), arguments.out)
     outputs.write_table(arguments.job, job(outputs.spark, arguments.data, **parameters)).show()
-    print(f"Stored in {outputs.path(arguments.job)}")
 
 
 def _stream(arguments: argparse.Namespace) -> None:

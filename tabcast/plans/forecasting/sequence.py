@@ -102,6 +102,14 @@ def sequence_forecast_backtest(
     )
 
 
+@job
+def recurrent_forecast_backtest(
+    spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH
+) -> DataFrame:
+    """The same backtest for the recurrent network, to choose between the two forecasters."""
+    return sequence_forecast_backtest(spark, data_dir, last_month, RecurrentSettings())
+
+
 @job
 def lag_regression_fit(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH

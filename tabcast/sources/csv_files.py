@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's defaults escape with a backslash and trim on writing; both would change the text.
+# Spark's defaults would change the text: they escape with a backslash, trim on writing, and take a
+# NUL inside quotes for an escape character on reading.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -12,6 +12,7 @@ run leaves it intact, and nothing is ever deleted. One job writes to a folder at
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from tabcast.sources import filesystem
 from tabcast.sources.csv_files import read_csv_table, write_csv_table
 from tabcast.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]{8})(?:-(?P<label>[A-Za-z0-9._-]+))?")
 
@@ -59,6 +62,7 @@ class VersionedFolder:
         version = filesystem.join(self.path, name)
         yield version
         filesystem.create_marker(self.spark, filesystem.join(version, _MARKER))
+        logger.info("Stored %s", version)
 
     def _names(self) -> list[re.Match]:
         names = filesystem.list_names(self.spark, self.path)

@@ -15,8 +15,12 @@ from tests.support import write_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    checkpoints = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
-    session = local_session(4, "4g", checkpoints)
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # On tiny inputs the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

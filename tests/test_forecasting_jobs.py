@@ -46,6 +46,11 @@ def test_the_sequence_forecast_beats_both_baselines_on_the_held_out_month(spark)
     assert error < np.mean((result.last_month - result.actual) ** 2)
 
 
+def test_the_recurrent_forecast_beats_the_mean_on_the_held_out_month(spark):
+    result = sequence.recurrent_forecast_backtest(spark, sample_data("sf0.01")).toPandas()
+    assert np.mean((result.forecast - result.actual) ** 2) < result.actual.var()
+
+
 def test_backtests_never_see_the_held_out_month(spark, awkward_data, tmp_path):
     tables = awkward_tables()
     tables["daily_sales"] += [row for row in tables["daily_sales"] if row[1] in (33, 34)]
@@ -57,8 +62,11 @@ def test_backtests_never_see_the_held_out_month(spark, awkward_data, tmp_path):
         np.testing.assert_allclose(rows_of(plain.drop("actual")), rows_of(doubled.drop("actual")))
 
 
-def test_the_sequence_submission_covers_every_key(spark, awkward_data, out):
-    result = rows_of(sequence.sequence_forecast_submission(spark, awkward_data, out.out_dir))
+@pytest.mark.parametrize(
+    "job", [sequence.sequence_forecast_submission, sequence.recurrent_forecast_submission]
+)
+def test_a_sequence_submission_covers_every_key(spark, awkward_data, out, job):
+    result = rows_of(job(spark, awkward_data, out.out_dir))
     assert [key for key, _ in result] == list(range(100, 160))
     assert all(0 <= units <= 20 for _, units in result)
     assert submission_headers(out) == {"ID,item_cnt_month"}

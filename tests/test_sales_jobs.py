@@ -94,6 +94,14 @@ def test_quartile_estimates_of_the_sales(spark, awkward_data):
         assert values[rank - 2] <= estimate <= values[rank + 1]
 
 
+def test_estimates_of_empty_sales(spark, empty_data):
+    distinct = profiles.sales_distinct_counts_approx(spark, empty_data)
+    assert rows_of(distinct, "estimate") == [(0,)] * 4
+    quartiles = profiles.sales_quartiles_approx(spark, empty_data)
+    assert rows_of(quartiles, "value_count", "estimate") == [(0, None)] * 15
+    assert rows_of(revenue.mean_revenue_bootstrap(spark, empty_data)) == []
+
+
 def test_bootstrap_intervals_surround_the_exact_means(spark, awkward_data):
     result = revenue.mean_revenue_bootstrap(spark, awkward_data).toArrow()
     ends = ["ci_low", "ci_high"]

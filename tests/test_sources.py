@@ -1,5 +1,6 @@
 """Reading inputs and storing results."""
 
+from itertools import product
 from math import nan
 from unittest.mock import MagicMock
 
@@ -62,11 +63,18 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
 
 
 def test_text_survives_a_csv_round_trip(spark, table, tmp_path):
-    df = table("a string, no bigint, b string", [(text, n, text) for n, text in enumerate(TEXTS)])
+    texts = [*TEXTS, *map("".join, product('a ,"\\\n\r\0\ufeff', repeat=3))]
+    df = table("no bigint, a string, b string", [(n, text, text) for n, text in enumerate(texts)])
     write_csv_table(df, str(tmp_path / "t"))
     read_back = read_csv_table(spark, str(tmp_path / "t"), df.schema)
-    expected = [(no, text or None, text or None) for no, text in enumerate(TEXTS)]
-    assert rows_of(read_back, "no", "a", "b") == expected
+    expected = [(no, text or None, text or None) for no, text in enumerate(texts)]
+    assert rows_of(read_back) == expected
+
+
+def test_text_in_the_first_column_survives_too(spark, table, tmp_path):
+    df = table("a string, no bigint", [(text, no) for no, text in enumerate(TEXTS)])
+    read_back = Outputs(spark, tmp_path).write_csv("t", df)
+    assert rows_of(read_back, "no", "a") == [(no, text or None) for no, text in enumerate(TEXTS)]
 
 
 def test_a_rerun_replaces_a_result_and_deletes_nothing(spark, table, tmp_path):
