@@ -7,9 +7,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from tabcast.plans.deliveries.monthly_counts import merge_sales_delivery
 from tabcast.plans.registry import all_jobs
-from tabcast.session import build_session
+from tabcast.session import build_session, local_session
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
 from tabcast.streaming.jobs import read_table_stream
@@ -34,10 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder with the input tables")
-    folders.add_argument("--out", required=True, help="folder for the results")
-    tunable = argparse.ArgumentParser(add_help=False, parents=[folders])
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="folder with the input tables")
+    common.add_argument("--out", required=True, help="folder for the results")
+    common.add_argument("--cores", type=int, help="run on this machine alone, with so many cores")
+    tunable = argparse.ArgumentParser(add_help=False, parents=[common])
     tunable.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
@@ -57,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(command=_stream)
 
     merge = commands.add_parser(
-        "merge", parents=[folders], help="add a delivery of daily_sales to the monthly counts"
+        "merge", parents=[common], help="add a delivery of daily_sales to the monthly counts"
     )
     merge.add_argument("delivery_id")
     merge.set_defaults(command=_merge)
@@ -73,16 +76,18 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     parameters = _parameters(job, arguments.set)
+    spark = _session(arguments)
     if "out_dir" in inspect.signature(job).parameters:
-        parameters["out_dir"] = arguments.out
-    outputs = Outputs(build_session(), arguments.out)
-    outputs.write_table(arguments.job, job(outputs.spark, arguments.data, **parameters)).show()
+        job(spark, arguments.data, out_dir=arguments.out, **parameters).show()
+    else:
+        result = job(spark, arguments.data, **parameters)
+        Outputs(spark, arguments.out).write_table(arguments.job, result).show()
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     build, arriving, standing = _STREAMS[arguments.job]
     parameters = _parameters(build, arguments.set)
-    spark = build_session()
+    spark = _session(arguments)
     tables = [read_table(spark, arguments.data, name) for name in standing]
     stream = read_table_stream(spark, arguments.landing, arriving)
     job = build(stream, *tables, arguments.out, **parameters)
@@ -94,11 +99,15 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _merge(arguments: argparse.Namespace) -> None:
-    sales = read_table(build_session(), arguments.data, "daily_sales")
+    sales = read_table(_session(arguments), arguments.data, "daily_sales")
     is_new = merge_sales_delivery(arguments.out, arguments.delivery_id, sales)
     print(f"{arguments.delivery_id} {'is now merged' if is_new else 'was merged before'}")
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return local_session(arguments.cores) if arguments.cores else build_session()
+
+
 def _tunable(job: Callable) -> dict[str, int | float | str]:
     """The parameters that can be given as text, with their defaults."""
     parameters = inspect.signature(job).parameters.values()

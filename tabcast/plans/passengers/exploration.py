@@ -17,10 +17,10 @@ from tabcast.plans.passengers.preparation import (
     fill_passengers,
     passenger_union,
     read_filled_passengers,
+    read_passengers,
 )
 from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
-from tabcast.sources.scratch import temporary_table
 from tabcast.sources.tables import read_table
 
 _NUMBERS = ("passenger_id", "survived", "pclass", "is_male", "age", "sibsp", "parch", "fare")
@@ -45,7 +45,7 @@ def passenger_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def passenger_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and summaries of the numeric columns, before and after filling."""
-    raw = passenger_union(spark, data_dir)
+    raw = read_passengers(spark, data_dir)
     return _column_profiles(raw, fill_passengers(raw))
 
 
@@ -65,35 +65,35 @@ def embarked_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def age_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of age before and after filling, with bins chosen from the data."""
-    ages = _ages_by_stage(fill_ages(passenger_union(spark, data_dir)))
+    ages = _ages_by_stage(fill_ages(read_passengers(spark, data_dir)))
     return _as_passengers(histogram(ages))
 
 
 @job
 def age_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of age before and after filling."""
-    ages = _ages_by_stage(fill_ages(passenger_union(spark, data_dir)))
+    ages = _ages_by_stage(fill_ages(read_passengers(spark, data_dir)))
     return density_curve(ages).withColumnRenamed("x", "age")
 
 
 @job
 def age_facet_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of filled age by survival: alone, with sex and with class."""
-    ages = _ages_by_facet(fill_ages(passenger_union(spark, data_dir)))
+    ages = _ages_by_facet(fill_ages(read_passengers(spark, data_dir)))
     return _as_passengers(histogram(ages, _FACET_BINS))
 
 
 @job
 def age_facet_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of filled age by survival: alone, with sex and with class."""
-    ages = _ages_by_facet(fill_ages(passenger_union(spark, data_dir)))
+    ages = _ages_by_facet(fill_ages(read_passengers(spark, data_dir)))
     return density_curve(ages).withColumnRenamed("x", "age")
 
 
 @job
 def passenger_pair_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every two of six unfilled columns, as counts on a grid."""
-    return _as_passengers(pair_distribution(passenger_union(spark, data_dir), _PAIRED))
+    return _as_passengers(pair_distribution(read_passengers(spark, data_dir), _PAIRED))
 
 
 @job
@@ -111,17 +111,16 @@ def passenger_exploration(
 
     Delivers ``column_profiles``, ``age_histograms``, ``port_shares`` and ``survival_rates``.
     """
-    with temporary_table(passenger_union(spark, data_dir).select(*_NUMBERS, "embarked")) as raw:
-        filled = fill_passengers(raw)
-        rates = target_rate(filled, _CATEGORIES, "survived")
-        sections = Outputs(spark, out_dir).write_tables(
-            {
-                "column_profiles": lambda: _column_profiles(raw, filled),
-                "age_histograms": lambda: _as_passengers(histogram(_ages_by_stage(filled))),
-                "port_shares": lambda: _port_shares(raw),
-                "survival_rates": lambda: _as_passengers(rates),
-            }
-        )
+    raw = read_passengers(spark, data_dir)
+    filled = fill_passengers(raw)
+    sections = Outputs(spark, out_dir).write_tables(
+        {
+            "column_profiles": lambda: _column_profiles(raw, filled),
+            "age_histograms": lambda: _as_passengers(histogram(_ages_by_stage(filled))),
+            "port_shares": lambda: _port_shares(raw),
+            "survival_rates": lambda: _as_passengers(target_rate(filled, _CATEGORIES, "survived")),
+        }
+    )
     return sections["survival_rates"]
 
 

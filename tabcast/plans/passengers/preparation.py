@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcast.operators.broadcasting import broadcast_if_small, fits_broadcast
 from tabcast.operators.imputation import impute_by_group, impute_cascade, impute_median
 from tabcast.operators.joins import union_by_name
 from tabcast.plans.registry import job
+from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import read_table
 
 AGE_PEERS = ("pclass", "sibsp", "parch", "embarked", "is_male")
@@ -21,7 +23,8 @@ def combine_passengers(train: DataFrame, test: DataFrame, labels: DataFrame) ->
 
     ``split`` names the source table. ``is_male`` replaces ``sex`` and is 1 for exactly ``male``.
     """
-    labelled = test.join(labels.select("passenger_id", "survived"), "passenger_id")
+    outcomes = broadcast_if_small(labels.select("passenger_id", "survived"))
+    labelled = test.join(outcomes, "passenger_id")
     return (
         union_by_name({"train": train, "test": labelled}, "split")
         .withColumn("sex", F.col("sex").eqNullSafe("male").cast("bigint"))
@@ -42,19 +45,32 @@ def fill_passengers(passengers: DataFrame) -> DataFrame:
     return fill_ages(impute_median(passengers, "fare")).fillna({"embarked": DEFAULT_PORT})
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test passengers' stand-in labels."""
+    return read_table(spark, data_dir, "passenger_labels", ["passenger_id", "survived"])
+
+
 @job
 def passenger_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test passengers in one table, with labels attached and sex as an indicator."""
     return combine_passengers(
         read_table(spark, data_dir, "passengers_train"),
         read_table(spark, data_dir, "passengers_test"),
-        read_table(spark, data_dir, "passenger_labels", ["passenger_id", "survived"]),
+        read_labels(spark, data_dir),
     )
 
 
+def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined passengers without their free text, ready to be passed over several times."""
+    passengers = passenger_union(spark, data_dir).drop("passenger_name", "ticket", "cabin")
+    # With too many labels to broadcast, each pass would shuffle for the join again.
+    is_cheap = fits_broadcast(read_labels(spark, data_dir))
+    return passengers if is_cheap else materialize(passengers)
+
+
 def read_filled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined passengers with age, fare and port filled."""
-    return fill_passengers(passenger_union(spark, data_dir))
+    return fill_passengers(read_passengers(spark, data_dir))
 
 
 @job
@@ -67,7 +83,7 @@ def passenger_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def age_group_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages filled from the peers' median and from their mean, side by side."""
-    passengers = passenger_union(spark, data_dir)
+    passengers = read_passengers(spark, data_dir)
     for statistic in ("median", "mean"):
         passengers = impute_by_group(passengers, "age", statistic, AGE_PEERS, f"age_by_{statistic}")
     return passengers.select("split", "passenger_id", "age_by_median", "age_by_mean")

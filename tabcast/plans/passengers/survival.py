@@ -24,7 +24,7 @@ from tabcast.plans.passengers.features import (
     encode_passengers,
     with_plain_features,
 )
-from tabcast.plans.passengers.preparation import read_filled_passengers
+from tabcast.plans.passengers.preparation import read_filled_passengers, read_labels
 from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
@@ -115,7 +115,7 @@ def survival_prediction(
     """
     train = read_table(spark, data_dir, "passengers_train")
     test = read_table(spark, data_dir, "passengers_test")
-    labels = read_table(spark, data_dir, "passenger_labels", ["passenger_id", "survived"])
+    labels = read_labels(spark, data_dir)
     model = fit_survival_model(train).model
 
     outputs = Outputs(spark, out_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tabcast.functions.dates import date_parts, parse_date
 from tabcast.operators.intervals import group_mean_bootstrap, group_mean_ci
 from tabcast.operators.measures import group_sum, stack_measures
-from tabcast.operators.ranking import flag_maximum, top_group_rows
+from tabcast.operators.ranking import flag_maximum, top_group, top_group_rows
 from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import CLEAN_COLUMNS, MONTH_SHOP_ITEM, SalesTables
 
@@ -92,8 +93,11 @@ def best_seller_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def best_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the month with the highest revenue."""
-    clean = SalesTables.read(spark, data_dir).clean().select(*CLEAN_COLUMNS)
-    return top_group_rows(clean, ["date_block_num"], "revenue", "sum")
+    tables = SalesTables.read(spark, data_dir)
+    best = top_group(tables.monthly(), ["date_block_num"], "revenue")
+    # Cleaning never looks across months, so the others need not even be read.
+    is_best = F.col("date_block_num").isin([row.date_block_num for row in best.collect()])
+    return replace(tables, sales=tables.sales.filter(is_best)).clean().select(*CLEAN_COLUMNS)
 
 
 def _by_seller(clean: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tabcast.plans.deliveries import sql as deliveries_sql
@@ -16,22 +18,29 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def check(spark, name, data_dir):
-    result = all_jobs()[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], data_dir))
-
 
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, sample_data("sf0.001"))
+@pytest.fixture(scope="module", params=["sample", "awkward_without_broadcasts", "empty"])
+def data_dir(request, spark, awkward_data, empty_data):
+    if request.param == "awkward_without_broadcasts":
+        with settings(spark, NO_BROADCAST):
+            yield awkward_data
+    else:
+        yield sample_data("sf0.001") if request.param == "sample" else empty_data
 
 
-def test_on_awkward_rows_with_nothing_small_enough_to_broadcast(spark, name, awkward_data):
-    with settings(spark, NO_BROADCAST):
-        check(spark, name, awkward_data)
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected jobs, started side by side, since on tiny tables each uses about one core."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        name: pool.submit(lambda job: job(spark, data_dir).toArrow(), all_jobs()[name])
+        for name in names
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, name, empty_data):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_the_job_returns_what_its_sql_returns(name, data_dir, running):
+    assert_same_rows(running[name].result(), run_sql(STATEMENTS[name], data_dir))
