@@ -18,8 +18,12 @@ _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 def split_fields(line: Column) -> Column:
     """The line's fields as written; null if it is empty or has an unclosed or misplaced quote."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when((line != "") & line.rlike(_LINE), fields)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(line == "", None)
+        .when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_LINE), matched)
+    )
 
 
 def field_text(field: Column) -> Column:

@@ -137,9 +137,8 @@ class Frequencies:
             .agg(F.count("*").alias("values"), sketch.alias("cuts"))
             .filter(F.col("values") > sort_limit)
         )
-        rows = self.present.join(broadcast_if_small(cuts), self.keys, "left").select(
-            *self.table.columns, _cuts_below(F.col("value"), bucket_count).alias("bucket")
-        )
+        beside_cuts = self.present.join(broadcast_if_small(cuts), self.keys, "left")
+        rows = _with_bucket(beside_cuts, bucket_count)
         bucket_keys = [*self.keys, "bucket"]
         totals = rows.groupBy(*bucket_keys).agg(
             F.min("value").alias("value"), F.sum("weight").alias("weight")
@@ -149,7 +148,7 @@ class Frequencies:
         )
         buckets = materialize(_with_ranks(totals, self.keys).withColumn("open", holds_wanted_rank))
         opened = broadcast_if_small(buckets.filter(F.col("open")).select(*bucket_keys))
-        kept = rows.join(opened, bucket_keys, "left_semi").select(self.table.columns)
+        kept = rows.join(opened, bucket_keys).select(self.table.columns)
         collapsed = buckets.filter(~F.col("open")).select(self.table.columns)
         return self._store(kept.union(collapsed), self.keys)
 
@@ -182,12 +181,11 @@ def _interpolate(probability: float) -> Column:
     return F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)
 
 
-def _cuts_below(value: Column, bucket_count: int) -> Column:
-    """The number of sorted ``cuts`` below the value, by binary search; 0 without cuts."""
-    strides = [1 << power for power in reversed(range(bucket_count.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get("cuts", passed + stride - 1) < value
-        return F.when(is_below, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_bucket(rows: DataFrame, bucket_count: int) -> DataFrame:
+    """Add ``bucket``: the number of sorted ``cuts`` below the value, by binary search, or 0."""
+    bucket = F.col("bucket")
+    rows = rows.withColumn("bucket", F.lit(0))
+    for power in reversed(range((bucket_count - 1).bit_length())):
+        is_below = F.get("cuts", bucket + (2**power - 1)) < F.col("value")
+        rows = rows.withColumn("bucket", bucket + F.when(is_below, 2**power).otherwise(0))
+    return rows

@@ -31,8 +31,8 @@ def left_join_fill(
     keys: DataFrame, table: DataFrame, on: Sequence[str], fill: float = 0.0
 ) -> DataFrame:
     """Every row of ``keys`` with the table's other columns, and ``fill`` where they are missing."""
-    added = [name for name in table.columns if name not in on]
-    return keys.join(table, list(on), "left").select(*keys.columns, *added).fillna(fill, added)
+    added = [F.coalesce(name, F.lit(fill)).alias(name) for name in table.columns if name not in on]
+    return keys.join(table, list(on), "left").select(*keys.columns, *added)
 
 
 def look_up_where(df: DataFrame, needed: Column, table: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -52,7 +52,7 @@ def sequence_windows(spark: SparkSession, data_dir: str, last_month: int = LAST_
     """Each key's training input, label and forecast input, with a row per step of the window."""
     history = forecast_key_history(spark, data_dir, last_month)
     windows = series.sequence_windows(history, "id", months_through(last_month))
-    return windows.select("*", F.posexplode("train_input").alias("step", "value")).select(
+    return windows.select("*", F.posexplode_outer("train_input").alias("step", "value")).select(
         "id",
         F.col("step").cast("bigint").alias("step_no"),
         F.col("value").alias("train_input"),

@@ -23,7 +23,8 @@ from tabcast.plans.registry import job
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
 
-_NUMBERS = ("passenger_id", "survived", "pclass", "is_male", "age", "sibsp", "parch", "fare")
+_FILLED_NUMBERS = ("age", "fare")
+_UNFILLED_NUMBERS = ("passenger_id", "survived", "pclass", "is_male", "sibsp", "parch")
 _TEXTS = ("passenger_name", "ticket", "embarked")
 _PAIRED = ("age", "survived", "pclass", "sibsp", "parch", "is_male")
 _CATEGORIES = ("pclass", "is_male", "embarked", "sibsp", "parch")
@@ -125,9 +126,16 @@ def passenger_exploration(
 
 
 def _column_profiles(raw: DataFrame, filled: DataFrame) -> DataFrame:
-    stages = {"raw": raw.select(*_NUMBERS), "filled": filled.select(*_NUMBERS)}
-    return profiling.profile_tables(stages).select(
-        F.col("table_name").alias("stage"),
+    """Profiles by stage. The columns that filling leaves alone are profiled once for both."""
+    tables = {
+        "raw": raw.select(*_FILLED_NUMBERS),
+        "filled": filled.select(*_FILLED_NUMBERS),
+        "both": raw.select(*_UNFILLED_NUMBERS),
+    }
+    table_name = F.col("table_name")
+    stages = F.when(table_name == "both", F.lit(["raw", "filled"])).otherwise(F.array(table_name))
+    return profiling.profile_tables(tables).select(
+        F.explode(stages).alias("stage"),
         "column_name",
         "non_null_count",
         "null_count",

@@ -54,7 +54,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(text).alias("values"),
             F.count(to_integer(text)).alias("integers"),
-            F.count(to_double(text)).alias("numbers"),
+            F.count(F.coalesce(to_integer(text), to_double(text))).alias("numbers"),
         )
     )
     values = F.coalesce("values", F.lit(0))
