@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcast.functions.dates import parse_date
+from tabcast.operators.broadcasting import broadcast_if_small
 from tabcast.plans.registry import job
 from tabcast.sources.csv_lines import infer_column_types, parse_lines
 from tabcast.sources.outputs import Outputs
@@ -68,7 +69,7 @@ def catalog_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Deliver the items with their category names as the CSV ``catalog``; returns it read back."""
     items = read_table(spark, data_dir, "item_catalog")
     categories = read_table(spark, data_dir, "item_categories")
-    named = items.join(categories, "item_category_id", "left")
+    named = items.join(broadcast_if_small(categories), "item_category_id", "left")
     catalog = named.select(*items.columns, "item_category_name")
     return Outputs(spark, out_dir).write_csv("catalog", catalog)
 

@@ -156,7 +156,10 @@ def _audit_counts(tables: SalesTables) -> DataFrame:
     """Per shop and item: what mending and trimming do to its rows, and which lists know it."""
     price, count = F.col("item_price"), F.col("item_cnt_day")
     marked = tables.sales.withColumns({"repaired": price < 0, "floored": count < 0})
-    yes = F.lit(True)
+
+    def flagged(listing: DataFrame, flag: str) -> DataFrame:
+        return broadcast_if_small(listing.withColumn(flag, F.lit(True)))
+
     return (
         mend(marked)
         .groupBy(*SHOP_ITEM)
@@ -167,9 +170,9 @@ def _audit_counts(tables: SalesTables) -> DataFrame:
             F.count_if(price < PRICE_LIMIT).alias("price_kept"),
             F.count_if((price < PRICE_LIMIT) & (count < COUNT_LIMIT)).alias("both_kept"),
         )
-        .join(tables.items.withColumn("item_listed", yes), "item_id", "left")
-        .join(tables.categories.withColumn("category_listed", yes), "item_category_id", "left")
-        .join(tables.shops.withColumn("shop_listed", yes), "shop_id", "left")
+        .join(flagged(tables.items, "item_listed"), "item_id", "left")
+        .join(flagged(tables.categories, "category_listed"), "item_category_id", "left")
+        .join(flagged(tables.shops, "shop_listed"), "shop_id", "left")
     )
 
 

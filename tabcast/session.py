@@ -19,6 +19,8 @@ SETTINGS = {
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the similar rows of a hot key compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs many similar stages. These two let them share their compiled code.

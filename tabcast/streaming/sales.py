@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcast.functions.values import floor_negatives
+from tabcast.operators.broadcasting import broadcast_if_small
 from tabcast.operators.joins import prune_to_keys
 from tabcast.operators.measures import group_sum
 from tabcast.plans.forecasting.history import LAST_MONTH
@@ -34,7 +35,7 @@ def track_shop_revenue(sales: DataFrame, shops: DataFrame, out_dir: str) -> Stre
         .when(price.isNull() | (price < 0) | (price >= PRICE_LIMIT), "bad_price")
         .when(count.isNull() | (count >= COUNT_LIMIT), "bad_count")
     )
-    listed = shops.select("shop_id", F.lit(True).alias("is_listed"))
+    listed = broadcast_if_small(shops.select("shop_id", F.lit(True).alias("is_listed")))
     judged = sales.join(listed, "shop_id", "left").withColumn("reason", reason)
     revenue = F.sum(price * floor_negatives(count))
     totals = (
@@ -74,8 +75,8 @@ def collect_unusual_sales(
     reason = F.when(high_price & high_count, "both").when(high_price, "price").otherwise("count")
     unusual = (
         sales.filter(high_price | high_count)
-        .join(shops, "shop_id", "left")
-        .join(items, "item_id", "left")
+        .join(broadcast_if_small(shops), "shop_id", "left")
+        .join(broadcast_if_small(items), "item_id", "left")
         .select(reason.alias("reason"), *sales.columns, "shop_name", "item_name")
     )
     return append_to_table(unusual, out_dir, "unusual_sales")
