@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from tabcast.functions.values import all_present, sigmoid, weighted_sum
 from tabcast.sources.tables import literal_table
 
+# With a single label MLlib's intercept is infinite. These log odds give the same probability.
+_CERTAINTY = 40.0
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -36,7 +40,8 @@ class Fit:
         values = [0.0] * len(terms)
         if self.training_rows:
             linear = self.model.stages[-1]
-            values = [linear.intercept, *linear.coefficients.toArray()]
+            intercept = np.nan_to_num(linear.intercept, posinf=_CERTAINTY, neginf=-_CERTAINTY)
+            values = [intercept, *linear.coefficients.toArray()]
         return literal_table(
             spark,
             [(*entry, self.training_rows, self.losses[-1]) for entry in zip(terms, values)],

@@ -182,7 +182,7 @@ SALES_SIGMA_BOUNDS = f"{_WITH_MEASURES} SELECT * FROM bounds"
 
 SALES_SIGMA_OUTLIERS = f"""{_WITH_MEASURES}
 SELECT measure, {_SALES_COLUMNS}, upper_bound
-FROM measured JOIN bounds USING (measure) WHERE value > upper_bound
+FROM measured JOIN bounds USING (measure) WHERE value > upper_bound AND min_value < max_value
 """
 
 SALES_BOX_STATS = f"""{_WITH_MEASURES},

@@ -81,6 +81,11 @@ def test_logistic_regression_reaches_the_maximum_likelihood(spark, examples, ran
     assert list(fit.losses) == sorted(fit.losses, reverse=True)
 
 
+def test_coefficients_stay_finite_with_a_single_label(spark, examples):
+    fit = fit_logistic(examples([(1, 2, 1), (3, 5, 1)]), FEATURES, "y")
+    assert np.isfinite(rows_of(fit.coefficients(spark, "loss"), "coefficient", "loss")).all()
+
+
 @pytest.mark.parametrize("second", ["own", "constant", "multiple"])
 def test_least_squares_reaches_the_lowest_error_even_if_singular(examples, random, second):
     a = random.poisson(3, 200).astype(float)
