@@ -81,7 +81,7 @@ def predict(model: PipelineModel, df: DataFrame, into: str) -> DataFrame:
     """
     features, last = feature_columns(model), model.stages[-1]
     is_classifier = last.hasParam("probabilityCol")
-    if isinstance(last, LinearRegressionModel | LogisticRegressionModel):
+    if len(model.stages) == 2 and isinstance(last, LinearRegressionModel | LogisticRegressionModel):
         # As an expression a linear model runs in generated code, with no vector built per row.
         margin = weighted_sum(dict(zip(features, last.coefficients.toArray()))) + last.intercept
         return df.withColumn(into, sigmoid(margin) if is_classifier else margin)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabcast.functions.values import all_present
 from tabcast.sources import filesystem
 from tabcast.sources.outputs import VersionedFolder
-from tabcast.sources.scratch import materialize
+from tabcast.sources.scratch import temporary_table
 
 _FOLDER_COLUMN = "period_folder"
 
@@ -37,20 +38,13 @@ class StoredTotals:
         versions = VersionedFolder(self.spark, self.path)
         if versions.latest(delivery_id) is not None:
             return False
-        increments = materialize(increments.dropna(subset=list(self.keys)))
-        touched = {row[0] for row in increments.select(self.period).distinct().collect()}
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        # Ranges of keys split a hot period between tasks, yet give each task few periods to write.
-        merged = (
-            self.read(touched)
-            .unionByName(increments)
-            .repartitionByRange(*dict.fromkeys([self.period, *self.keys]))
-            .groupBy(*self.keys)
-            .agg(*sums)
-            .withColumn(_FOLDER_COLUMN, F.col(self.period))
-        )
-        with versions.new_version(delivery_id) as path:
-            merged.write.partitionBy(_FOLDER_COLUMN).parquet(path)
+        with (
+            versions.new_version(delivery_id) as path,
+            temporary_table(increments.filter(all_present(self.keys))) as arrived,
+        ):
+            merged = self._touched_periods_plus(arrived)
+            with_folders = merged.withColumn(_FOLDER_COLUMN, F.col(self.period))
+            with_folders.write.partitionBy(_FOLDER_COLUMN).parquet(path)
         return True
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
@@ -64,3 +58,16 @@ class StoredTotals:
             if periods is not None and len(current) == len(periods):
                 break
         return self.spark.read.schema(self.schema).parquet(*current.values())
+
+    def _touched_periods_plus(self, increments: DataFrame) -> DataFrame:
+        """The new sums of every period that occurs in the increments."""
+        touched = {row[0] for row in increments.select(self.period).distinct().collect()}
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        # Ranges of keys split a hot period between tasks, yet give each task few periods to write.
+        return (
+            self.read(touched)
+            .unionByName(increments)
+            .repartitionByRange(*dict.fromkeys([self.period, *self.keys]))
+            .groupBy(*self.keys)
+            .agg(*sums)
+        )
