@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -13,29 +14,51 @@ from tabcast.sources import filesystem
 from tabcast.sources.schemas import SCHEMAS
 from tabcast.sources.tables import nans_to_null
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The writers of a job, ready to start, and a function that reads its stored result."""
+    """The writers of a job, ready to start, and a function that reads its stored result.
 
+    Spark keeps one state store per shuffle partition and commits each in every batch. A job with
+    little state asks for fewer with ``state_partitions``.
+    """
+
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Look for new files at this interval until the returned queries are stopped."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        return [self._start(writer.trigger(processingTime=interval)) for writer in self.writers]
 
     def catch_up(self) -> DataFrame:
         """Work off all files that have arrived, stop, and return the result."""
         with ExitStack() as cleanup:
             queries = []
             for writer in self.writers:
-                queries.append(writer.trigger(availableNow=True).start())
+                queries.append(self._start(writer.trigger(availableNow=True)))
                 cleanup.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
         return self.result()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, so the change lasts only that long.
+        with _start_lock:
+            usual = self.spark.conf.get(_PARTITIONS_SETTING)
+            self.spark.conf.set(_PARTITIONS_SETTING, str(self.state_partitions))
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_PARTITIONS_SETTING, usual)
+
 
 def read_table_stream(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000
@@ -54,6 +77,6 @@ def resumable_writer(stream: DataFrame, out_dir: str, name: str) -> DataStreamWr
 
 def append_to_table(stream: DataFrame, out_dir: str, name: str) -> StreamJob:
     """Append the stream to a Parquet table, whose log hides the files of unfinished batches."""
-    path = filesystem.join(out_dir, name)
+    spark, path = stream.sparkSession, filesystem.join(out_dir, name)
     writer = resumable_writer(stream, out_dir, name).format("parquet").option("path", path)
-    return StreamJob([writer], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    return StreamJob(spark, [writer], lambda: spark.read.schema(stream.schema).parquet(path))

@@ -59,7 +59,8 @@ def track_shop_revenue(sales: DataFrame, shops: DataFrame, out_dir: str) -> Stre
         return with_names(outputs.spark.createDataFrame([], totals.schema))
 
     writer = resumable_writer(totals, out_dir, name).outputMode("complete").foreachBatch(store)
-    return StreamJob([writer, *append_to_table(refused, out_dir, "quarantine").writers], result)
+    quarantine = append_to_table(refused, out_dir, "quarantine")
+    return StreamJob(outputs.spark, [writer, *quarantine.writers], result, state_partitions=8)
 
 
 def collect_unusual_sales(
@@ -105,4 +106,4 @@ def track_forecast_inputs(
 
     in_window = sales.filter(F.col("date_block_num").between(1, last_month))
     writer = resumable_writer(in_window, out_dir, "forecast_inputs").foreachBatch(merge)
-    return StreamJob([writer], stored.read)
+    return StreamJob(stored.spark, [writer], stored.read)

@@ -59,12 +59,15 @@ def test_shop_revenue_accounts_for_every_row_once(spark, feed, static, tmp_path)
                 rows[month, shop] += 1
                 revenue[month, shop] += price * max(count, 0)
 
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     result = feed("daily_sales", lambda sales, out: track_shop_revenue(sales, static("shops"), out))
     assert rows_of(result) == [
         (*key, SHOP_NAMES[key[1]], rows[key], pytest.approx(revenue[key])) for key in sorted(rows)
     ]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert quarantine.count() == len(SALES) - rows.total()
+    assert len([*tmp_path.glob("out/progress/*/state/0/[0-9]*")]) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
 def test_unusual_sales_are_each_appended_once(feed, static):
