@@ -41,8 +41,8 @@ _STEMS_PER_CUE = 16
 _LEAST_LIFT = 5
 _SENTENCES_AT_ONCE = 1024
 
-# Evidence is related to a document's length as if it had this many further words.
-_PADDING_WORDS = 100
+# Evidence counts in full up to about so many words, and by its density in longer documents.
+_READING_LENGTHS = np.array([100, 1000])
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,13 @@ class SentenceMachine:
         return self.landmarks.project(words, self.coefficients).tolist()
 
     def evidence(self, memo: Memo, texts: pa.Array) -> np.ndarray:
-        """How far each text's sentences lie beyond the clean margin: in all, and per word."""
+        """How far each text's sentences lie beyond the clean margin, at each reading length."""
         sentences = Sentences.of(texts)
         margins = self.bias + sentences.add_up(np.array(memo(sentences.words), float))
-        beyond = np.maximum((margins + 1) / 2, 0)
+        beyond = np.maximum(margins - max(self.bias, -1), 0) / 2
         total = np.bincount(sentences.owners, beyond * np.minimum(beyond, 1), len(texts))
         words = np.bincount(sentences.owners, np.diff(sentences.bounds), len(texts))
-        return np.log1p(np.column_stack([total, total / (1 + words / _PADDING_WORDS)]))
+        return np.log1p(total[:, None] / (1 + words[:, None] / _READING_LENGTHS))
 
 
 @dataclass(frozen=True)
