@@ -41,6 +41,10 @@ _STEMS_PER_CUE = 16
 _LEAST_LIFT = 5
 _SENTENCES_AT_ONCE = 1024
 
+# A sentence less than this share of the way to the toxic margin owes that to chance likenesses, so
+# its evidence fades out over the given width.
+_FAINT, _FADE = 0.3, 0.05
+
 # Evidence counts in full up to about so many words, and by its density in longer documents.
 _READING_LENGTHS = np.array([100, 1000])
 
@@ -81,8 +85,10 @@ class SentenceMachine:
         """How far each text's sentences lie beyond the clean margin, at each reading length."""
         sentences = Sentences.of(texts)
         margins = self.bias + sentences.add_up(np.array(memo(sentences.words), float))
-        beyond = np.maximum(margins - max(self.bias, -1), 0) / 2
-        total = np.bincount(sentences.owners, beyond * np.minimum(beyond, 1), len(texts))
+        neutral = np.clip(self.bias, -1, 0.5)
+        beyond = np.maximum(margins - neutral, 0) / (1 - neutral)
+        counted = beyond * sigmoid((beyond - _FAINT) / _FADE)
+        total = np.bincount(sentences.owners, counted, len(texts))
         words = np.bincount(sentences.owners, np.diff(sentences.bounds), len(texts))
         return np.log1p(total[:, None] / (1 + words[:, None] / _READING_LENGTHS))
 
