@@ -1,10 +1,10 @@
 """Training a recurrent forecaster across the cluster.
 
 A Spark job per batch would make the number of jobs grow with the data. Instead, each epoch deals
-the series out to shards in a fresh order. Every shard streams its rows through Adam in batches,
-starting from the shared weights, and Spark averages the outcomes (McDonald, Hall and Mann, 2010:
-iterative parameter mixing). An epoch is one shuffle and one job at any size. Order and dropout
-follow from the seed, so a task that is run again gives the same result.
+the series out to a set number of shards in a fresh order. Every shard streams its rows through Adam
+with its share of each batch, starting from the shared weights, and Spark averages the outcomes
+(McDonald, Hall and Mann, 2010: iterative parameter mixing). An epoch is one shuffle and one job at
+any size. The model follows from the rows and the settings alone, whatever the cluster.
 """
 
 from __future__ import annotations
@@ -33,13 +33,14 @@ from tabcast.sources.tables import literal_table
 # Adam's decay rates and the term that guards its division.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-# A shard takes at least and at most this many batches per epoch, as far as there are rows.
-_MIN_SHARD_BATCHES, _MAX_SHARD_BATCHES = 2, 256
-
 
 @dataclass(frozen=True)
 class RecurrentSettings:
-    """The size of the network and of its training."""
+    """The size of the network and of its training.
+
+    The ``shards`` train side by side and divide each batch among them, so an epoch takes about
+    ``rows / batch_size`` steps however many they are. For a large cluster, raise both.
+    """
 
     units: int = 64
     dropout: float = 0.4
@@ -47,6 +48,11 @@ class RecurrentSettings:
     batch_size: int = 4096
     learning_rate: float = 0.001
     seed: int = 0
+    shards: int = 8
+
+    def __post_init__(self):
+        if not 2 <= self.shards <= self.batch_size:
+            raise ValueError(f"Use between 2 and {self.batch_size} shards, not {self.shards}")
 
 
 class RecurrentModel(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -98,7 +104,7 @@ def fit_recurrent(
     rows = examples.count()
     if not rows:
         return untrained(features, settings.epochs)
-    shards = _shard_count(rows / settings.batch_size, df.sparkSession)
+    shard = F.pmod("draw", F.lit(settings.shards)).cast("int")
 
     weights = lstm.initial_weights(settings.units, settings.seed)
     state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
@@ -106,7 +112,7 @@ def fit_recurrent(
     for epoch in range(settings.epochs):
         totals = (
             examples.withColumn("draw", epoch_draw(key, epoch, settings.seed))
-            .repartition(shards, "draw")
+            .repartitionById(settings.shards, shard)
             .sortWithinPartitions("draw", key)
             .mapInArrow(
                 partial(_train_shard, state, steps, epoch, settings), "position int, total double"
@@ -123,12 +129,6 @@ def fit_recurrent(
     return Fit(PipelineModel([model]), rows, losses)
 
 
-def _shard_count(batches: float, spark: SparkSession) -> int:
-    """A shard per core, unless that leaves each with too few or too many batches."""
-    worth_running = min(spark.sparkContext.defaultParallelism, int(batches / _MIN_SHARD_BATCHES))
-    return max(worth_running, math.ceil(batches / _MAX_SHARD_BATCHES))
-
-
 def _train_shard(
     start: np.ndarray,
     steps: float,
@@ -140,7 +140,7 @@ def _train_shard(
     state = start.copy()
     random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
     rows, squared_errors = 0, 0.0
-    for batch in _batches(records, settings.batch_size):
+    for batch in _batches(records, settings.batch_size // settings.shards):
         kept = random.random((len(batch), settings.units)) >= settings.dropout
         mask = kept / np.float32(1 - settings.dropout)
         loss, gradient = lstm.loss_and_gradient(

@@ -18,17 +18,12 @@ Learner = BoostingSettings | RecurrentSettings | None
 
 
 def fit_sequence_forecaster(
-    windows: DataFrame, key: str, lags: int, bounds: Bounds, learner: Learner = None
+    windows: DataFrame, key: str, lags: int, learner: Learner = None
 ) -> Fit:
-    """Learn ``train_label`` from the ``train_input`` of ``series.sequence_windows``.
-
-    Forecasts will be clipped to ``bounds``, so inputs and labels are clipped alike. Otherwise a
-    handful of bulk orders would make up most of the squared error.
-    """
+    """Learn the raw ``train_label`` from the raw ``train_input`` of ``series.sequence_windows``."""
     inputs = [f"lag_{lag}" for lag in range(lags, 0, -1)]
-    examples = _with_inputs(windows, "train_input", inputs, bounds).withColumn(
-        "label", clip("train_label", *bounds)
-    )
+    labelled = windows.withColumnRenamed("train_label", "label")
+    examples = _with_inputs(labelled, "train_input", inputs)
     match learner:
         case None:
             return fit_least_squares(examples, inputs, "label")
@@ -41,11 +36,10 @@ def fit_sequence_forecaster(
 
 def forecast_next(model: PipelineModel, windows: DataFrame, bounds: Bounds, into: str) -> DataFrame:
     """Add the clipped forecast for the period after each ``forecast_input``."""
-    inputs = _with_inputs(windows, "forecast_input", feature_columns(model), bounds)
+    inputs = _with_inputs(windows, "forecast_input", feature_columns(model))
     return predict(model, inputs, into).select(*windows.columns, clip(into, *bounds).alias(into))
 
 
-def _with_inputs(windows: DataFrame, window: str, names: list[str], bounds: Bounds) -> DataFrame:
-    """Add the window's clipped values as columns, from oldest to newest."""
-    clipped = windows.withColumn("clipped", F.transform(window, lambda value: clip(value, *bounds)))
-    return clipped.withColumns({name: F.col("clipped")[step] for step, name in enumerate(names)})
+def _with_inputs(windows: DataFrame, window: str, names: list[str]) -> DataFrame:
+    """Add the window's values as columns, from oldest to newest."""
+    return windows.withColumns({name: F.col(window)[step] for step, name in enumerate(names)})

@@ -42,7 +42,7 @@ def corrected_windows(spark: SparkSession, data_dir: str, last_month: int) -> Da
 
 def fit_units_forecaster(windows: DataFrame, last_month: int, learner: Learner = None) -> Fit:
     """One model for all keys that learns ``last_month`` from all months before it."""
-    return fit_sequence_forecaster(windows, "id", last_month, UNIT_BOUNDS, learner)
+    return fit_sequence_forecaster(windows, "id", last_month, learner)
 
 
 def forecast_units(model: PipelineModel, windows: DataFrame) -> DataFrame:
