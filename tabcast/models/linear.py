@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -13,6 +14,13 @@ from pyspark.sql import functions as F
 from tabcast.models.base import Fit, assemble_features, complete_rows, untrained
 from tabcast.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+_MOST_STEPS = 200
+
+# A smaller gradient changes the loss by less than its rounding, and the line search then fails.
+_TOLERANCE = 5e-7
+
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0) -> Fit:
     """Fit to convergence on the complete rows whose label is 0 or 1.
@@ -32,9 +40,11 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: fl
         return untrained(features)
     assembler = assemble_features(features)
     learner = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=penalty, maxIter=200, tol=1e-9
+        family="binomial", weightCol="weight", regParam=penalty, maxIter=_MOST_STEPS, tol=_TOLERANCE
     )
     model = learner.fit(assembler.transform(examples))
+    if model.summary.totalIterations >= _MOST_STEPS:
+        logger.warning("The logistic fit has not converged after %d steps", _MOST_STEPS)
     return Fit(PipelineModel([assembler, model]), rows, model.summary.objectiveHistory)
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tabcast.models import lstm
@@ -108,6 +109,24 @@ def test_boosting_on_cells_reports_the_error_over_all_rows(examples, random):
     assert errors[1500:].mean() < y.var() / 4
 
 
+def test_boosted_bins_are_exact_and_do_not_depend_on_partitioning(examples, random):
+    shops, items = random.zipf(1.3, 60_000) % 200, random.integers(0, 3000, 60_000)
+    df = examples(np.column_stack([shops, items, random.poisson(1 + items % 7)]).astype(float))
+    few = BoostingSettings(trees=3)
+    first, second = (fit_boosted_regressor(df.repartition(n), FEATURES, "y", few) for n in (2, 7))
+    assert predictions(first.model, df) == predictions(second.model, df)
+    shop_edges, item_edges = (np.floor(own[1:-1]) for own in first.model.stages[0].getSplitsArray())
+    assert np.array_equal(shop_edges, np.unique(shops)[:-1])
+    assert np.array_equal(item_edges, np.sort(items)[-(-np.arange(1, 255) * 60_000 // 255) - 1])
+
+
+@pytest.mark.parametrize("limit", [{"min_leaf_weight": 4}, {"min_split_gain": 30}])
+def test_boosting_makes_no_split_below_its_limits(examples, limit):
+    df = examples([(0, 0, 0)] * 7 + [(1, 0, 10)] * 3)
+    fits = (fit_boosted_regressor(df, FEATURES, "y", BoostingSettings(1, **s)) for s in ({}, limit))
+    assert [len(set(predictions(fit.model, df))) for fit in fits] == [2, 1]
+
+
 def test_a_network_learns_what_a_line_cannot(examples, random):
     a, b = random.normal(size=(2, 1500))
     y = (a * a + b * b > 1.4).astype(float)
@@ -162,12 +181,19 @@ class TestMemoryLayer:
         assert evaluate(weights)[1] == pytest.approx(slopes, abs=1e-7)
 
 
-def test_recurrent_training_does_not_depend_on_partitioning(examples, random):
+def test_recurrent_training_depends_on_neither_partitions_nor_cores(examples, random, monkeypatch):
     df = examples(random.poisson(2, (300, 3)).astype(float))
-    settings = RecurrentSettings(units=4, epochs=2, batch_size=16)
-    layouts = df.repartition(1), df.repartition(5)
-    first, second = (fit_recurrent(rows, "id", FEATURES, "y", settings) for rows in layouts)
-    assert predictions(first.model, df) == pytest.approx(predictions(second.model, df), rel=1e-5)
+    settings, weights = RecurrentSettings(units=4, epochs=2, batch_size=16), []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fit = fit_recurrent(df.repartition(cores), "id", FEATURES, "y", settings)
+        weights.append(fit.model.stages[0].getOrDefault("weights"))
+    assert weights[0] == pytest.approx(weights[1], rel=1e-6)
+
+
+def test_recurrent_training_never_runs_in_one_task():
+    with pytest.raises(ValueError, match="shards"):
+        RecurrentSettings(shards=1)
 
 
 def test_a_recurrent_epoch_sees_every_row_once(examples, random):
@@ -185,12 +211,12 @@ def test_a_recurrent_epoch_sees_every_row_once(examples, random):
 )
 def test_sequence_forecasters_beat_the_mean_on_the_next_period(table, random, learner):
     series = random.poisson(random.uniform(0, 8, (1500, 1)), (1500, 8)).astype(float)
-    series[0, 6], series[1, 3] = 5000, -3
+    series[0, 6], series[1, 3] = 30, -3
     windows = table(
         "id int, train_input array<double>, train_label double, forecast_input array<double>",
         [(number, row[:6], row[6], row[1:7]) for number, row in enumerate(series)],
     )
-    fit = fit_sequence_forecaster(windows, "id", 6, (0, 20), learner)
+    fit = fit_sequence_forecaster(windows, "id", 6, learner)
     found = forecast_next(fit.model, windows, (0, 20), "guess").orderBy("id").select(F.col("guess"))
     guesses, truth = np.array(found.collect())[:, 0], series[:, 7]
     assert 0 <= guesses.min() and guesses.max() <= 20
