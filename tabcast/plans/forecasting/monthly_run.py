@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,7 @@ from tabcast.plans.forecasting.history import LAST_MONTH
 from tabcast.plans.forecasting.submission import write_submission
 from tabcast.plans.registry import job
 from tabcast.session import concurrently
+from tabcast.sources import filesystem
 from tabcast.sources.outputs import Outputs
 
 _FORECASTS = ("sequence_forecast", "boosted_forecast")
@@ -35,10 +37,12 @@ def monthly_forecast_run(
 
     Each stage delivers one result: ``sequence_model``, ``sequence_forecast``, ``boosted_model``,
     ``boosted_forecast``, ``forecasts``, ``forecast_correlation`` and ``submission``. Called again
-    with the same ``out_dir``, the run keeps the stages that finished and does only the others, so
-    give each month's run a folder of its own.
+    with the same ``out_dir``, the run keeps the stages that finished and does only the others. It
+    refuses a folder that was begun with another ``data_dir``, month or settings.
     """
     outputs = Outputs(spark, out_dir)
+    source = filesystem.join(data_dir)
+    outputs.claim({"data_dir": source, "last_month": last_month, "settings": asdict(settings)})
     concurrently(
         spark,
         {

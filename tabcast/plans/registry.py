@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from tabcast import plans
+from tabcast.sources.outputs import default_out_dir
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -17,9 +20,21 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function of a session and a data folder under its own name."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer a function of a session and a data folder under its own name.
+
+    If it takes an ``out_dir`` and is given none, it gets its folder under the output root.
+    """
+    signature = inspect.signature(function)
+
+    @wraps(function)
+    def delivering(*args, **kwargs) -> DataFrame:
+        given = signature.bind(*args, **kwargs).arguments
+        if not given.get("out_dir"):
+            given["out_dir"] = default_out_dir(given["spark"], function.__name__)
+        return function(**given)
+
+    _JOBS[function.__name__] = delivering if "out_dir" in signature.parameters else function
+    return _JOBS[function.__name__]
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

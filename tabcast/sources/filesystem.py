@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +47,35 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob pattern."""
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in the file, or in all files under the folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that no reader sees half written. It is an error if one is there."""
+    filesystem, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 @contextmanager
 def temporary_subfolder(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a new, randomly named path in the folder, and remove that path alone afterwards."""

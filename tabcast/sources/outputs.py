@@ -12,6 +12,7 @@ run leaves it intact, and nothing is ever deleted. One job writes to a folder at
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -29,8 +30,11 @@ from tabcast.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
+ROOT_SETTING = "spark.tabcast.outputRoot"
+"""The folder under which a job that is given no ``out_dir`` delivers, by its own name."""
+
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(?P<number>[0-9]{8})(?:-(?P<label>[A-Za-z0-9._-]+))?")
+_VERSION_NAME = re.compile(r"v[0-9]{8}")
 
 
 @dataclass(frozen=True)
@@ -40,45 +44,58 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def committed(self, label: str | None = None) -> Iterator[str]:
-        """The paths of the whole versions, newest first; only those of ``label`` if given."""
-        for name in reversed(self._names()):
-            version = filesystem.join(self.path, name.string)
-            wanted = label is None or name["label"] == label
-            if wanted and filesystem.exists(self.spark, filesystem.join(version, _MARKER)):
-                yield version
-
-    def latest(self, label: str | None = None) -> str | None:
+    def latest(self) -> str | None:
         """The path of the newest whole version, if there is one."""
-        return next(self.committed(label), None)
+        for name in reversed(self._names()):
+            if filesystem.exists(self.spark, filesystem.join(self.path, name, _MARKER)):
+                return filesystem.join(self.path, name)
+        return None
 
     @contextmanager
-    def new_version(self, label: str | None = None) -> Iterator[str]:
+    def new_version(self) -> Iterator[str]:
         """Yield an unused path to write to. It becomes current if the block ends without error."""
-        number = max((int(name["number"]) for name in self._names()), default=0) + 1
-        name = f"v{number:08d}" if label is None else f"v{number:08d}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"Use only letters, digits, '.', '_' and '-' in {label!r}")
-        version = filesystem.join(self.path, name)
+        number = max((int(name[1:]) for name in self._names()), default=0) + 1
+        version = filesystem.join(self.path, f"v{number:08d}")
         yield version
         filesystem.create_marker(self.spark, filesystem.join(version, _MARKER))
         logger.info("Stored %s", version)
 
-    def _names(self) -> list[re.Match]:
-        names = filesystem.list_names(self.spark, self.path)
-        return [match for name in names if (match := _VERSION_NAME.fullmatch(name))]
+    def _names(self) -> list[str]:
+        return list(filter(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
+
+
+def default_out_dir(spark: SparkSession, job_name: str) -> str | None:
+    """The job's own folder under the session's output root, if it names one."""
+    root = spark.conf.get(ROOT_SETTING, None)
+    return filesystem.join(root, job_name) if root else None
 
 
 class Outputs:
     """The named tables, CSV files and models of one job.
 
     Every ``write_*`` returns what it stored, read back, so later steps work on the stored result.
-    Without an ``out_dir`` the results go to a new place in the session's shared folder.
+    Without an ``out_dir`` the results go to scratch space, with a warning.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
         self.out_dir = str(out_dir or scratch_path(spark, "outputs"))
+        if not out_dir:
+            logger.warning(
+                "Results go to the scratch folder %s, which may be removed when the session ends. "
+                "Pass out_dir or set %s to keep them.",
+                self.out_dir,
+                ROOT_SETTING,
+            )
+
+    def claim(self, parameters: Mapping[str, object]) -> None:
+        """Record what the results here are made from. It is an error if others were recorded."""
+        path = filesystem.join(self.out_dir, "parameters.json")
+        wanted = json.dumps(parameters, sort_keys=True)
+        if not filesystem.exists(self.spark, path):
+            filesystem.publish_text(self.spark, path, wanted)
+        elif (stored := filesystem.read_text(self.spark, path)) != wanted:
+            raise ValueError(f"{self.out_dir} holds a run with {stored}, not with {wanted}")
 
     def has(self, name: str) -> bool:
         """Whether a whole result of this name is stored."""

@@ -1,7 +1,21 @@
-"""A stored table of sums that deliveries are merged into, each exactly once."""
+"""A stored table of sums that deliveries are merged into, each exactly once.
+
+The table is the sum of a few Parquet parts, which the newest manifest lists::
+
+    <path>/manifests/00000007.json        the parts after the seventh change
+    <path>/deliveries/<id>/7-<random>/    the sums of one delivery
+    <path>/compactions/6-<random>/        the sums of several earlier parts
+
+A change writes one part and then the next manifest, which appears in one step. A stop at any moment
+thus neither loses a row nor counts one twice. One job writes to a table at a time.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -11,20 +25,21 @@ from pyspark.sql.types import StructType
 
 from tabcast.functions.values import all_present
 from tabcast.sources import filesystem
-from tabcast.sources.outputs import VersionedFolder
-from tabcast.sources.scratch import temporary_table
 
-_FOLDER_COLUMN = "period_folder"
+_DELIVERY_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_MANIFEST_NUMBERS = range(1, 10**8)
+
+Parts = dict[str, int]
+"""The folders that make up the table, oldest first, each with its size in bytes."""
 
 
 @dataclass(frozen=True)
 class StoredTotals:
-    """Sums per key, stored as Parquet in one folder per period.
+    """Sums per key. ``period`` is the key with the month, and every other column is a sum.
 
-    ``period`` is the key column with the month number, and every column outside ``keys`` is a sum.
-    A merge writes only the periods that its delivery touches, into a new version that carries the
-    delivery's id. The sums and the record of the delivery thus become visible in the same step,
-    and a stop at any moment neither loses a row nor counts one twice.
+    A merge writes only its delivery's rows. Once there are more than ``max_parts`` parts, the
+    newest ones of similar size are added up into one, so a row is rewritten only a logarithmic
+    number of times and a read opens a bounded number of folders.
     """
 
     spark: SparkSession
@@ -32,42 +47,91 @@ class StoredTotals:
     schema: StructType
     keys: Sequence[str]
     period: str
+    max_parts: int = 16
 
     def merge(self, delivery_id: str, increments: DataFrame) -> bool:
         """Add a delivery's sums. Returns False, and changes nothing, for an id merged before."""
-        versions = VersionedFolder(self.spark, self.path)
-        if versions.latest(delivery_id) is not None:
+        if not _DELIVERY_ID.fullmatch(delivery_id):
+            raise ValueError(f"Use only letters, digits and inner '.', '_', '-' in {delivery_id!r}")
+        folder = f"deliveries/{delivery_id}"
+        if self._is_committed(folder):
             return False
-        with (
-            versions.new_version(delivery_id) as path,
-            temporary_table(increments.filter(all_present(self.keys))) as arrived,
-        ):
-            merged = self._touched_periods_plus(arrived)
-            with_folders = merged.withColumn(_FOLDER_COLUMN, F.col(self.period))
-            with_folders.write.partitionBy(_FOLDER_COLUMN).parquet(path)
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows = increments.filter(all_present(self.keys)).select(typed)
+        number, parts = self._commit(*self._current(), folder, rows)
+        if len(parts) > self.max_parts:
+            self._combine(number, parts, self._similar_newest(parts))
         return True
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current sums of the given periods, or of all."""
-        current: dict[int, str] = {}
-        for version in VersionedFolder(self.spark, self.path).committed():
-            for name in filesystem.list_names(self.spark, version):
-                column, _, period = name.partition("=")
-                if column == _FOLDER_COLUMN and (periods is None or int(period) in periods):
-                    current.setdefault(int(period), filesystem.join(version, name))
-            if periods is not None and len(current) == len(periods):
-                break
-        return self.spark.read.schema(self.schema).parquet(*current.values())
-
-    def _touched_periods_plus(self, increments: DataFrame) -> DataFrame:
-        """The new sums of every period that occurs in the increments."""
-        touched = {row[0] for row in increments.select(self.period).distinct().collect()}
+        totals = self._sum_of(self._current()[1])
+        return totals if periods is None else totals.filter(F.col(self.period).isin(list(periods)))
+
+    def compact(self) -> None:
+        """Add all parts up into one, for a table that will be read often."""
+        number, parts = self._current()
+        if len(parts) > 1:
+            self._combine(number, parts, list(parts))
+
+    def superseded_files(self) -> list[str]:
+        """The data files that the table no longer reads, which its owner may remove.
+
+        Their folders must stay: those are the record of which deliveries were merged.
+        """
+        current = set(self._sum_of(self._current()[1]).inputFiles())
+        reader = self.spark.read.schema(self.schema)
+        everything = reader.parquet(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return sorted(set(everything.inputFiles()) - current)
+
+    def _sum_of(self, parts: Collection[str]) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        # Ranges of keys split a hot period between tasks, yet give each task few periods to write.
-        return (
-            self.read(touched)
-            .unionByName(increments)
-            .repartitionByRange(*dict.fromkeys([self.period, *self.keys]))
-            .groupBy(*self.keys)
-            .agg(*sums)
-        )
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._located, parts))
+        return rows.groupBy(*self.keys).agg(*sums).select(self.schema.names)
+
+    def _similar_newest(self, parts: Parts) -> list[str]:
+        """Enough of the newest parts, and each older one that is not much larger than them all."""
+        names, sizes = list(parts), list(parts.values())
+        first = self.max_parts - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return names[first:]
+
+    def _combine(self, number: int, parts: Parts, chosen: list[str]) -> None:
+        others = {name: size for name, size in parts.items() if name not in chosen}
+        self._commit(number, others, "compactions", self._sum_of(chosen))
+
+    def _commit(self, number: int, parts: Parts, folder: str, rows: DataFrame) -> tuple[int, Parts]:
+        """Store the rows as a further part, in the manifest that follows ``number``."""
+        name = f"{folder}/{number + 1}-{uuid.uuid4().hex}"
+        # Sorted by period, the row groups of other periods can be skipped.
+        rows.sortWithinPartitions(self.period).write.parquet(self._located(name))
+        parts = parts | {name: filesystem.size_of(self.spark, self._located(name))}
+        filesystem.publish_text(self.spark, self._manifest(number + 1), json.dumps(parts))
+        return number + 1, parts
+
+    def _is_committed(self, folder: str) -> bool:
+        """Whether one of the attempts in the folder is in the manifest that it was written for."""
+        attempts = filesystem.list_names(self.spark, self._located(folder))
+        return any(f"{folder}/{name}" in self._parts(int(name.split("-")[0])) for name in attempts)
+
+    def _current(self) -> tuple[int, Parts]:
+        """The newest manifest. They are numbered without gaps, so bisection finds it."""
+        number = bisect_left(_MANIFEST_NUMBERS, True, key=lambda n: not self._has_manifest(n))
+        if not number and filesystem.has_match(self.spark, self._located("v*/_COMMITTED")):
+            raise ValueError(f"{self.path} holds versioned months; merge them into a new table")
+        return number, self._parts(number)
+
+    def _parts(self, number: int) -> Parts:
+        if not self._has_manifest(number):
+            return {}
+        return json.loads(filesystem.read_text(self.spark, self._manifest(number)))
+
+    def _has_manifest(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._manifest(number))
+
+    def _manifest(self, number: int) -> str:
+        return self._located(f"manifests/{number:08d}.json")
+
+    def _located(self, name: str) -> str:
+        return filesystem.join(self.path, name)

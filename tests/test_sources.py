@@ -1,14 +1,19 @@
 """Reading inputs and storing results."""
 
+from dataclasses import replace
 from itertools import product
 from math import nan
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from tabcast.plans.deliveries.csv_feeds import catalog_csv_export
 from tabcast.sources import filesystem, scratch
 from tabcast.sources.csv_files import read_csv_table, write_csv_table
-from tabcast.sources.outputs import Outputs
+from tabcast.sources.outputs import ROOT_SETTING, Outputs
 from tabcast.sources.schemas import BIGINT, SCHEMAS, schema_of
 from tabcast.sources.stored_totals import StoredTotals
 from tabcast.sources.tables import read_table
@@ -102,6 +107,15 @@ def test_an_unfinished_write_is_never_taken_for_a_result(spark, table, tmp_path,
     assert rows_of(outputs.write_table("new", table("x int", [(3,)]))) == [(3,)]
 
 
+def test_results_go_to_the_output_root_or_warn(spark, empty_data, tmp_path, caplog):
+    with settings(spark, {ROOT_SETTING: str(tmp_path)}):
+        catalog_csv_export(spark, empty_data)
+    assert Outputs(spark, tmp_path / "catalog_csv_export").has("catalog")
+    assert "may be removed" not in caplog.text
+    catalog_csv_export(spark, empty_data)
+    assert "may be removed" in caplog.text
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, table, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
@@ -145,11 +159,37 @@ class TestStoredTotals:
         assert totals.merge("a", delivery())
         assert rows_of(totals.read()) == []
 
-    def test_rewrites_only_the_touched_periods(self, totals, delivery, tmp_path):
+    def test_a_merge_writes_only_its_own_rows(self, totals, delivery, tmp_path):
         totals.merge("a", delivery((1, 7, 10), (1, 8, 1), (2, 7, 20)))
-        totals.merge("b", delivery((1, 7, 5), (3, 7, 30)))
+        before = set(tmp_path.rglob("*.parquet"))
+        totals.merge("b", delivery((1, 7, 5), (3, 7, 30), (None, 7, 1)))
         assert rows_of(totals.read()) == [(1, 7, 15), (1, 8, 1), (2, 7, 20), (3, 7, 30)]
-        assert sorted(folder.name[-1] for folder in tmp_path.glob("*-b/*=*")) == ["1", "3"]
+        assert rows_of(totals.read([2])) == [(2, 7, 20)]
+        written = set(tmp_path.rglob("*.parquet")) - before
+        assert sum(pq.read_metadata(file).num_rows for file in written) == 2
+
+    def test_a_read_stays_as_cheap_after_many_merges(self, totals, delivery, monkeypatch):
+        totals = replace(totals, max_parts=3)
+        for number in range(40):
+            totals.merge(f"d{number}", delivery((1, number % 2, 1)))
+        for file in totals.superseded_files():
+            Path(urlparse(file).path).unlink()
+        assert not totals.merge("d3", delivery((1, 1, 1)))
+        monkeypatch.setattr(filesystem, "_resolve", calls := MagicMock(wraps=filesystem._resolve))
+        current = totals.read()
+        assert calls.call_count <= 30 and len(current.inputFiles()) <= 3
+        assert rows_of(current) == [(1, 0, 20), (1, 1, 20)]
+
+    def test_a_compaction_that_stopped_changes_nothing(self, totals, delivery, monkeypatch):
+        for name in "ab":
+            totals.merge(name, delivery((1, 7, 10)))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(filesystem, "publish_text", MagicMock(side_effect=OSError("stopped")))
+            totals.compact()
+        assert totals.merge("c", delivery((1, 7, 1)))
+        totals.compact()
+        assert not totals.merge("a", delivery((1, 7, 10)))
+        assert (rows_of(totals.read()), len(totals.read().inputFiles())) == ([(1, 7, 21)], 1)
 
     def test_a_delivery_sent_again_counts_once(self, totals, delivery):
         assert totals.merge("a", delivery((1, 7, 10)))
@@ -160,9 +200,10 @@ class TestStoredTotals:
     def test_a_merge_that_stopped_can_be_repeated(self, totals, delivery, monkeypatch):
         totals.merge("a", delivery((1, 7, 10)))
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-            patch.setattr(filesystem, "create_marker", MagicMock(side_effect=OSError("stopped")))
+            patch.setattr(filesystem, "publish_text", MagicMock(side_effect=OSError("stopped")))
             totals.merge("b", delivery((1, 7, 5)))
         assert rows_of(totals.read()) == [(1, 7, 10)]
+        assert totals.merge("c", delivery())
         assert totals.merge("b", delivery((1, 7, 5)))
         assert rows_of(totals.read()) == [(1, 7, 15)]
 
