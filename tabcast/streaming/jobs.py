@@ -2,70 +2,92 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from tabcast.sources import filesystem
 from tabcast.sources.schemas import SCHEMAS
 from tabcast.sources.tables import nans_to_null
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
-_start_lock = threading.Lock()
+# For each type, a value that no data holds, with which the reader fills a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "double": "-1.2345678987654321E308D",
+    "string": "'(the file has no such column: 5f0c1d7e)'",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The writers of a job, ready to start, and a function that reads its stored result.
-
-    Spark keeps one state store per shuffle partition and commits each in every batch. A job with
-    little state asks for fewer with ``state_partitions``.
-    """
+    """The writers of a job, the session they run in, and a function that reads its result."""
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
-    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Look for new files at this interval until the returned queries are stopped."""
-        return [self._start(writer.trigger(processingTime=interval)) for writer in self.writers]
+        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:
         """Work off all files that have arrived, stop, and return the result."""
         with ExitStack() as cleanup:
             queries = []
             for writer in self.writers:
-                queries.append(self._start(writer.trigger(availableNow=True)))
+                queries.append(writer.trigger(availableNow=True).start())
                 cleanup.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
         return self.result()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        if self.state_partitions is None:
-            return writer.start()
-        # A query copies the session's settings as it starts, so the change lasts only that long.
-        with _start_lock:
-            usual = self.spark.conf.get(_PARTITIONS_SETTING)
-            self.spark.conf.set(_PARTITIONS_SETTING, str(self.state_partitions))
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(_PARTITIONS_SETTING, usual)
-
 
 def read_table_stream(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive under a folder, as a stream of the declared table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return nans_to_null(reader.parquet(str(landing_dir), recursiveFileLookup=True))
+    """The Parquet files that arrive under a folder, as a stream of the declared table ``name``.
+
+    A file that lacks or respells a column which the job uses stops the stream before its batch is
+    stored. Put a corrected file in its place and start the job again.
+    """
+
+    def marked(field: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+        return StructField(field.name, field.dataType, metadata=default)
+
+    def checked(field: StructField) -> Column:
+        is_absent = F.col(field.name) == F.expr(_ABSENT[field.dataType.simpleString()])
+        complaint = F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}"))
+        return F.when(is_absent, F.raise_error(complaint)).otherwise(F.col(field.name))
+
+    reader = spark.readStream.schema(StructType(list(map(marked, SCHEMAS[name]))))
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(str(landing_dir), recursiveFileLookup=True)
+    return nans_to_null(rows.select([checked(field).alias(field.name) for field in SCHEMAS[name]]))
+
+
+def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The stream in a session of its own, which has so many shuffle partitions.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch, so a job with
+    little state wants few. The caller's session stays as it is.
+    """
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def resumable_writer(stream: DataFrame, out_dir: str, name: str) -> DataStreamWriter:

@@ -15,19 +15,28 @@ from tabcast.sources import filesystem
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.schemas import BIGINT, DOUBLE, schema_of
 from tabcast.sources.stored_totals import StoredTotals
-from tabcast.streaming.jobs import StreamJob, append_to_table, resumable_writer
+from tabcast.streaming.jobs import (
+    StreamJob,
+    append_to_table,
+    resumable_writer,
+    with_state_partitions,
+)
 
 # A price or a daily count above these is unusual enough to be looked at.
 UNUSUAL_PRICE = 6080.0
 UNUSUAL_COUNT = 9.0
 
 
-def track_shop_revenue(sales: DataFrame, shops: DataFrame, out_dir: str) -> StreamJob:
+def track_shop_revenue(
+    sales: DataFrame, shops: DataFrame, out_dir: str, state_partitions: int = 8
+) -> StreamJob:
     """Keep ``shop_month_revenue`` current, and append unusable rows to ``quarantine``.
 
     A negative price is set aside and not repaired, since its peers may not have arrived yet. The
-    state is one row per shop and month, so every batch can store the whole result.
+    state is one row per shop and month, so every batch can store the whole result. The first start
+    fixes the number of ``state_partitions`` that hold it.
     """
+    sales = with_state_partitions(sales, state_partitions)
     price, count = F.col("item_price"), F.col("item_cnt_day")
     reason = (
         F.when(F.col("is_listed").isNull(), "unlisted_shop")
@@ -60,7 +69,7 @@ def track_shop_revenue(sales: DataFrame, shops: DataFrame, out_dir: str) -> Stre
 
     writer = resumable_writer(totals, out_dir, name).outputMode("complete").foreachBatch(store)
     quarantine = append_to_table(refused, out_dir, "quarantine")
-    return StreamJob(outputs.spark, [writer, *quarantine.writers], result, state_partitions=8)
+    return StreamJob(outputs.spark, [writer, *quarantine.writers], result)
 
 
 def collect_unusual_sales(

@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 from math import isnan
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tabcast.plans.passengers.survival import fit_survival_model, score_passengers
 from tabcast.sources.tables import read_table
@@ -120,3 +122,22 @@ def test_a_started_job_picks_up_files_as_they_arrive(spark, static, tmp_path):
         for query in queries:
             query.stop()
     assert rows_of(job.result(), "shop_id", "revenue") == [(1, 12.0)]
+
+
+@pytest.mark.parametrize("spelling", ["ItemCntDay", "other"])
+def test_a_file_without_a_column_is_refused_until_corrected(spark, static, tmp_path, spelling):
+    key, shop, item = TABLES["forecast_keys"][0]
+    file = tmp_path / "landing" / "a.parquet"
+    write_rows(file, "daily_sales", [(None, 2, shop, item, 3.0, 5.0)])
+    sound = pq.read_table(file)
+    pq.write_table(sound.rename_columns({"item_cnt_day": spelling}), file)
+
+    def job():
+        sales = read_table_stream(spark, file.parent, "daily_sales")
+        return track_forecast_inputs(sales, static("forecast_keys"), str(tmp_path / "out"))
+
+    with pytest.raises(StreamingQueryException, match="a.parquet lacks the column item_cnt_day"):
+        job().catch_up()
+    assert rows_of(job().result()) == []
+    pq.write_table(sound, file)
+    assert rows_of(job().catch_up()) == [(key, 2, 5.0)]
