@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 LIMIT_SETTING = "spark.tabcast.broadcastBytes"
 """The most bytes of rows that the library broadcasts. A negative value forbids all."""
 
 _DEFAULT_LIMIT = 64 * 1024 * 1024
 _WORD_BYTES = 8
+_FIXED_WIDTH = NumericType | BooleanType | DateType | TimestampType
 
 # Spark's estimates start from compressed files, so they must stay this many times below the limit.
 _ESTIMATE_MARGIN = 8
@@ -37,20 +39,25 @@ def row_bytes(df: DataFrame) -> Column:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is within the limit. Unless it is plainly small, this scans it."""
+    """Whether the table is within the limit. Unless it is plainly small, this scans it.
+
+    Repeated text compresses without limit, so a table with text or arrays is always measured.
+    """
     limit = broadcast_limit(df.sparkSession)
     if limit < 0:
         return False
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _ESTIMATE_MARGIN <= limit:
-        return True
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in df.schema):
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if estimate * _ESTIMATE_MARGIN <= limit:
+            return True
     return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it fits. A larger one is left to a shuffle join.
+    """The table, marked for broadcast if it fits, and otherwise for a shuffle join.
 
-    Pass an aggregate through ``materialize`` first. That saves computing it twice, and adaptive
-    execution splits a hot key only where both sides of the join come straight from a shuffle.
+    Unmarked, it would still be broadcast whenever its files look small. Pass an aggregate through
+    ``materialize`` first. That saves computing it twice, and adaptive execution splits a hot key
+    only where both sides of the join come straight from a shuffle.
     """
-    return F.broadcast(df) if fits_broadcast(df) else df
+    return df.hint("broadcast" if fits_broadcast(df) else "merge")

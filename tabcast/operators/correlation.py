@@ -2,52 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement, islice
+from statistics import median_low
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcast.functions.values import all_present, clip
 from tabcast.operators.profiling import numeric_columns
 from tabcast.sources.tables import literal_table
 
+Pair = tuple[int, int]
+
+_CENTRING_ROWS = 101
+
+# A spread below this share of the raw sum of squares has lost too many digits to cancellation.
+_LEAST_SPREAD = 1e-4
+
 
 def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ordered pair of columns, with ``pair_rows`` and ``correlation``.
 
     Each pair uses the rows where both of its values are present. The correlation is null if there
-    are fewer than two such rows or a column is constant on them. One pass serves all pairs, and
-    each task sends on only a few sums per pair.
+    are fewer than two such rows or a column is constant on them.
+
+    One ungrouped aggregate takes six sums per pair, of values centred on a typical one. A pair
+    whose rows lie too far from those centres for the sums to be accurate is measured again, with
+    running moments. So the centres affect only the time.
     """
     columns = list(columns or numeric_columns(df))
-    pairs = list(combinations_with_replacement(columns, 2))
-    numbers = {name: F.col(name).cast("double") for name in columns}
-    cells = [
-        cell
-        for pair_no, (first, second) in enumerate(pairs)
-        for cell in (F.lit(pair_no), numbers[first], numbers[second])
-    ]
-    # Rounding can leave a constant column a tiny variance, so its extremes decide.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = (
-        df.select(F.stack(F.lit(len(pairs)), *cells).alias("pair_no", "x", "y"))
-        .filter(all_present(["x", "y"]))
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("pair_rows"), F.when(both_vary, pearson).alias("pearson"))
-    )
-    both_orders = {(no, *order) for no, pair in enumerate(pairs) for order in (pair, pair[::-1])}
-    matrix = literal_table(
-        df.sparkSession, sorted(both_orders), "pair_no int, column_a string, column_b string"
-    )
-    on_diagonal = (F.col("column_a") == F.col("column_b")) & F.col("pearson").isNotNull()
-    return matrix.join(measured, "pair_no", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("pair_rows", F.lit(0)).alias("pair_rows"),
-        F.when(on_diagonal, 1.0).otherwise(clip("pearson", -1.0, 1.0)).alias("correlation"),
-    )
+    doubles = [F.col(name).cast("double").alias(f"v{n}") for n, name in enumerate(columns)]
+    numbers = df.select(doubles)
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    found, doubtful = {}, []
+    for pair, sums in _aggregate(_centred(numbers), {pair: _sums(*pair) for pair in pairs}).items():
+        count, x, y, xx, yy, xy = sums
+        if count < 2 or not xx or not yy:
+            found[pair] = count, None
+            continue
+        spread_x, spread_y = xx - x * x / count, yy - y * y / count
+        if spread_x > _LEAST_SPREAD * xx and spread_y > _LEAST_SPREAD * yy:
+            found[pair] = count, (xy - x * y / count) / math.sqrt(spread_x) / math.sqrt(spread_y)
+        else:
+            doubtful.append(pair)
+    if doubtful:
+        found |= _aggregate(numbers, {pair: _moments(*pair) for pair in doubtful})
+
+    rows = []
+    for (first, second), (count, pearson) in sorted(found.items()):
+        if pearson is not None:
+            pearson = 1.0 if first == second else min(max(pearson, -1.0), 1.0)
+        for a, b in sorted({(first, second), (second, first)}):
+            rows.append((columns[a], columns[b], count, pearson))
+    schema = "column_a string, column_b string, pair_rows bigint, correlation double"
+    return literal_table(df.sparkSession, rows, schema)
 
 
 def mean_correlation(matrix: DataFrame) -> DataFrame:
@@ -55,3 +64,35 @@ def mean_correlation(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy(F.col("column_a").alias("column_name")).agg(
         F.avg("correlation").alias("mean_correlation")
     )
+
+
+def _centred(numbers: DataFrame) -> DataFrame:
+    first_rows = numbers.take(_CENTRING_ROWS)
+
+    def centre(name: str) -> float:
+        return median_low([row[name] for row in first_rows if row[name] is not None] or [0.0])
+
+    return numbers.select([(F.col(name) - centre(name)).alias(name) for name in numbers.columns])
+
+
+def _sums(first: int, second: int) -> list[Column]:
+    x, y = _where_both(first, second)
+    terms = x, y, f"{x} * v{first}", f"{y} * v{second}", f"v{first} * v{second}"
+    return [F.expr(f"count({x})"), *(F.expr(f"sum({term})") for term in terms)]
+
+
+def _moments(first: int, second: int) -> list[Column]:
+    x, y = map(F.expr, _where_both(first, second))
+    # Rounding can leave a constant column a tiny variance, so its extremes decide.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return [F.count(x), F.when(both_vary, pearson)]
+
+
+def _where_both(first: int, second: int) -> tuple[str, str]:
+    return f"if(v{second} IS NULL, NULL, v{first})", f"if(v{first} IS NULL, NULL, v{second})"
+
+
+def _aggregate(df: DataFrame, wanted: Mapping[Pair, list[Column]]) -> dict[Pair, tuple]:
+    values = iter(df.agg(*(column for own in wanted.values() for column in own)).collect()[0])
+    return {pair: tuple(islice(values, len(own))) for pair, own in wanted.items()}

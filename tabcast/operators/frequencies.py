@@ -28,6 +28,10 @@ SORT_LIMIT = 500_000
 _MAX_BUCKETS = 512
 _STATISTICS_BYTES = 80
 
+# A bracket reaches three times the sketch's rank error to either side of its quantile.
+_SKETCH_ACCURACY = 1000
+_BRACKET = 3 / _SKETCH_ACCURACY
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -153,6 +157,52 @@ class Frequencies:
         return self._store(kept.union(collapsed), self.keys)
 
 
+def bracketed_summary(values: DataFrame, key: str) -> DataFrame:
+    """``Frequencies.summary`` of the ``value`` of a few large groups, with a far smaller shuffle.
+
+    A first pass sketches a narrow bracket around each quartile. The second moves every value
+    outside the brackets to the edge of one, which changes no rank inside them, and counts what is
+    left: about 2% of the distinct values. Moments and extremes are taken before that move, so all
+    results are exact.
+    """
+    shares = [share + side * _BRACKET for share in QUARTILES.values() for side in (-1, 1)]
+    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("edges")
+    # In a smaller group, the two ranks around a quartile may lie outside its bracket.
+    is_large = (F.count("value") >= 2 * _SKETCH_ACCURACY).alias("is_large")
+    brackets = materialize(values.groupBy(key).agg(sketch, is_large))
+
+    value, edges = F.col("value"), F.col("edges")
+    moved = F.when(~F.col("is_large") | value.isNull(), value)
+    for low in reversed(range(0, len(shares), 2)):
+        moved = moved.when(value >= edges[low], F.least(value, edges[low + 1]))
+    centre = edges[len(shares) // 2]
+    cells = materialize(
+        values.join(broadcast_if_small(brackets), key)
+        .groupBy(key, moved.otherwise(edges[0]).alias("moved"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.max(centre).alias("centre"),
+            F.sum(value - centre).alias("offsets"),
+            F.sum((value - centre) * (value - centre)).alias("squares"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+    )
+    count = F.sum(F.when(F.col("moved").isNotNull(), F.col("weight")).otherwise(0))
+    drift = F.try_divide(F.sum("offsets"), count)
+    squares = F.sum("squares") - count * drift * drift
+    moments = cells.groupBy(key).agg(
+        count.alias("non_null_count"),
+        (F.sum("weight") - count).alias("null_count"),
+        (F.max("centre") + drift).alias("mean_value"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("std_value"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+    )
+    quartiles = Frequencies.count(cells, "moved", [key], "weight").quantiles(QUARTILES)
+    return moments.join(quartiles, key, "left")
+
+
 def _with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``rank_end``, the weight up to and including the row, and the group's ``rank_total``."""
     group = Window.partitionBy(*keys).orderBy("value")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,23 @@ def group_mean_ci(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
+def pooled_mean_ci(
+    parts: DataFrame, keys: Sequence[str], rows: str, total: str, variance: str
+) -> DataFrame:
+    """``group_mean_ci`` from the count, sum and population variance of a few parts per group."""
+    group, count = Window.partitionBy(*keys), F.sum(rows)
+    shift = F.col(total) / F.col(rows) - F.sum(total).over(group) / count.over(group)
+    scattered = parts.withColumn("scatter", F.col(rows) * (F.col(variance) + shift * shift))
+    mean = F.sum(total) / count
+    margin = _NORMAL_95 * F.sqrt(F.try_divide(F.sum("scatter"), count - 1) / count)
+    return scattered.groupBy(*keys).agg(
+        count.alias("row_count"),
+        mean.alias("mean_value"),
+        (mean - margin).alias("ci_low"),
+        (mean + margin).alias("ci_high"),
+    )
+
+
 def group_mean_bootstrap(
     df: DataFrame, keys: Sequence[str], column: str, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:

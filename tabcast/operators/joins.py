@@ -47,7 +47,8 @@ def look_up_where(df: DataFrame, needed: Column, table: DataFrame, on: Sequence[
         matches = [F.when(needed, F.col(name)) == F.col(other) for name, other in renamed.items()]
         found = df.join(F.broadcast(table.withColumnsRenamed(renamed)), matches, "left")
         return found.select(*df.columns, *added)
-    found = df.filter(needed).join(table, list(on), "left").select(*df.columns, *added)
+    found = df.filter(needed).join(table.hint("merge"), list(on), "left")
+    found = found.select(*df.columns, *added)
     return found.unionByName(df.filter(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 

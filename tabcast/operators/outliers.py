@@ -12,19 +12,31 @@ from tabcast.operators.measures import Measures, aggregate_each, named_columns,
 def sigma_bounds(df: DataFrame, measures: Measures, deviations: float = 3.0) -> DataFrame:
     """Per measure, the mean minus and plus some sample deviations, beside the true extremes."""
 
-    def bounds(value: Column) -> dict[str, Column]:
-        mean, deviation = F.avg(value), F.stddev_samp(value)
+    def summary(value: Column) -> dict[str, Column]:
         return {
-            "value_count": F.count(value),
-            "mean_value": mean,
-            "std_value": deviation,
-            "lower_bound": mean - deviations * deviation,
-            "upper_bound": mean + deviations * deviation,
+            "non_null_count": F.count(value),
+            "mean_value": F.avg(value),
+            "std_value": F.stddev_samp(value),
             "min_value": F.min(value).cast("double"),
             "max_value": F.max(value).cast("double"),
         }
 
-    return aggregate_each(df, measures, "measure", bounds)
+    return bounds_of_profile(aggregate_each(df, measures, "column_name", summary), deviations)
+
+
+def bounds_of_profile(profile: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """``sigma_bounds`` of the columns that a numeric profile has already summed up."""
+    mean, margin = F.col("mean_value"), deviations * F.col("std_value")
+    return profile.select(
+        F.col("column_name").alias("measure"),
+        F.col("non_null_count").alias("value_count"),
+        "mean_value",
+        "std_value",
+        (mean - margin).alias("lower_bound"),
+        (mean + margin).alias("upper_bound"),
+        "min_value",
+        "max_value",
+    )
 
 
 def sigma_outliers(df: DataFrame, measures: Measures, deviations: float = 3.0) -> DataFrame:

@@ -1,11 +1,11 @@
 """First looks at a table: shape, types, missing values, summaries and distinct values.
 
-Each profile reads its table once, however many columns it covers.
+The number of passes over a table does not depend on how many columns a profile covers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tabcast.functions.values import all_present
-from tabcast.operators.frequencies import QUARTILES, Frequencies
+from tabcast.operators.frequencies import QUARTILES, Frequencies, bracketed_summary
 from tabcast.operators.measures import aggregate_each, stack_measures
 from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import literal_table
@@ -51,8 +51,26 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_info`` and a numeric summary for every column of any number of tables.
 
     The summary has the mean, sample deviation, extremes and exact quartiles. It is null for
-    columns that are not numeric.
+    columns that are not numeric. The tables are read twice, and only the values close to a quartile
+    are shuffled, so columns may hold as many distinct values as rows.
     """
+    return _profile(tables, lambda values: bracketed_summary(values, "column_no"))
+
+
+def describe_numeric(df: DataFrame) -> DataFrame:
+    """One row per column with its missing values and, if it is numeric, its summary.
+
+    The table is read once and its distinct values are shuffled, which suits columns that repeat.
+    """
+    profile = _profile(
+        {"table": df}, lambda values: Frequencies.count(values, "value", ["column_no"]).summary()
+    )
+    return profile.select("column_name", "non_null_count", "null_count", *NUMERIC_SUMMARY)
+
+
+def _profile(
+    tables: Mapping[str, DataFrame], summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     # Columns go by number until the end: a number is a cheaper key per value than two names.
     catalog, stacked = [], []
     for table_name, df in tables.items():
@@ -62,15 +80,15 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         for position, field in enumerate(df.schema):
             place = (len(catalog), table_name, field.name, position, len(df.schema))
             catalog.append((*place, field.dataType.simpleString(), _is_numeric(field)))
-    counts = Frequencies.count(reduce(DataFrame.union, stacked), "value", ["column_no"])
+    summary = summarize(reduce(DataFrame.union, stacked))
     columns = literal_table(
-        counts.table.sparkSession,
+        summary.sparkSession,
         catalog,
         "column_no int, table_name string, column_name string, column_position bigint, "
         "column_count bigint, data_type string, is_numeric boolean",
     )
     return (
-        columns.join(counts.summary(), "column_no", "left")
+        columns.join(summary, "column_no", "left")
         .fillna(0, ["non_null_count", "null_count"])
         .select(
             "table_name",
@@ -86,12 +104,6 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame) -> DataFrame:
-    """One row per column with its missing values and, if it is numeric, its summary."""
-    profile = profile_tables({"table": df})
-    return profile.select("column_name", "non_null_count", "null_count", *NUMERIC_SUMMARY)
-
-
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: how many values, how many distinct, and the commonest, the lowest on a tie."""
     counts = _as_text(df, columns).dropna().groupBy("column_name", "value_text").count()

@@ -11,6 +11,7 @@ It does, because the joins then see fewer rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ PRICE_LIMIT = 100_000
 COUNT_LIMIT = 1_000
 SHOP_ITEM = ("shop_id", "item_id")
 MONTH_SHOP_ITEM = ("date_block_num", *SHOP_ITEM)
+NAMES = ("shop_name", "item_name", "item_category_name")
 
 CLEAN_COLUMNS = (
     "sale_date",
@@ -35,6 +37,8 @@ CLEAN_COLUMNS = (
     "revenue",
 )
 
+_LISTS = ("shops", "item_catalog", "item_categories")
+
 
 @dataclass(frozen=True)
 class SalesTables:
@@ -46,14 +50,14 @@ class SalesTables:
     categories: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> SalesTables:
-        """Read the four tables by their declared schemas."""
-        return cls(
-            read_as_stored(spark, data_dir, "daily_sales"),
-            read_table(spark, data_dir, "shops"),
-            read_table(spark, data_dir, "item_catalog"),
-            read_table(spark, data_dir, "item_categories"),
-        )
+    def read(cls, spark: SparkSession, data_dir: str, names: Collection[str] = ()) -> SalesTables:
+        """Read the four tables: of the lists their ids, and only the wanted ones of ``NAMES``.
+
+        Names make up most of a list's size, which decides whether it can be broadcast.
+        """
+        unwanted = [name for name in NAMES if name not in names]
+        lists = (read_table(spark, data_dir, name).drop(*unwanted) for name in _LISTS)
+        return cls(read_as_stored(spark, data_dir, "daily_sales"), *lists)
 
     def listed(self, df: DataFrame) -> DataFrame:
         """The rows whose shop, item and category are listed, with the columns of those lists."""

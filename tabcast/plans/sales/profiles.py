@@ -16,7 +16,13 @@ from tabcast.operators.measures import stack_measures
 from tabcast.operators.outliers import sigma_bounds, sigma_outliers
 from tabcast.operators.ranking import head
 from tabcast.plans.registry import job
-from tabcast.plans.sales.preparation import MONTH_SHOP_ITEM, PRICE_LIMIT, SHOP_ITEM, SalesTables
+from tabcast.plans.sales.preparation import (
+    MONTH_SHOP_ITEM,
+    NAMES,
+    PRICE_LIMIT,
+    SHOP_ITEM,
+    SalesTables,
+)
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.tables import read_table
 
@@ -51,7 +57,7 @@ def sales_inputs_profile(
 @job
 def joined_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and numeric summaries of the listed sales."""
-    return profiling.describe_numeric(SalesTables.read(spark, data_dir).joined())
+    return profiling.describe_numeric(SalesTables.read(spark, data_dir, NAMES).joined())
 
 
 @job
@@ -121,5 +127,5 @@ def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed pairs that have sales, so that names are attached once per pair, not per row."""
-    tables = SalesTables.read(spark, data_dir)
+    tables = SalesTables.read(spark, data_dir, NAMES)
     return tables.listed(tables.sales.select(*SHOP_ITEM).distinct())

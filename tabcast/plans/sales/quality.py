@@ -16,6 +16,7 @@ from tabcast.plans.sales.preparation import (
     CLEAN_COLUMNS,
     COUNT_LIMIT,
     MONTH_SHOP_ITEM,
+    NAMES,
     PRICE_LIMIT,
     SHOP_ITEM,
     SalesTables,
@@ -31,13 +32,13 @@ FIRST_YEAR = 2021
 @job
 def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed sales row with its shop, item and category attached."""
-    return SalesTables.read(spark, data_dir).joined()
+    return SalesTables.read(spark, data_dir, NAMES).joined()
 
 
 @job
 def negative_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed rows with a negative price or count, once for each ``reason``."""
-    tables = SalesTables.read(spark, data_dir)
+    tables = SalesTables.read(spark, data_dir, ["shop_name", "item_category_name"])
     reasons = {
         "negative_price": F.col("item_price") < 0,
         "negative_count": F.col("item_cnt_day") < 0,

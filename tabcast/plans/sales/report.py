@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcast.operators.broadcasting import fits_broadcast
 from tabcast.operators.correlation import corr_matrix
+from tabcast.operators.intervals import pooled_mean_ci
+from tabcast.operators.joins import natural_star_join, union_by_name
 from tabcast.operators.measures import group_sum, stack_measures
-from tabcast.operators.outliers import sigma_bounds
+from tabcast.operators.outliers import bounds_of_profile
 from tabcast.operators.profiling import describe_numeric
 from tabcast.operators.ranking import flag_maximum
 from tabcast.plans.registry import job
-from tabcast.plans.sales.preparation import SalesTables, mend, trim
+from tabcast.plans.sales.preparation import NAMES, SalesTables, mend, trim
 from tabcast.plans.sales.profiles import outlier_measures
-from tabcast.plans.sales.revenue import calendar_counts, seller_means
+from tabcast.plans.sales.revenue import INTERVAL_NAMES, calendar_counts
+from tabcast.session import concurrently
 from tabcast.sources.outputs import Outputs
-from tabcast.sources.scratch import temporary_table
+from tabcast.sources.scratch import materialize, temporary_table
+
+# Where the two columns that mending changes keep their given values.
+_GIVEN = {"item_price": "given_price", "item_cnt_day": "given_count"}
+_MENDED_PREFIX = "mended_"
 
 
 @job
@@ -26,39 +35,80 @@ def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Delivers ``profile`` and ``correlations`` of the listed sales, ``outlier_bounds``,
     ``revenue_totals`` of all three scopes, ``calendar_counts`` and ``seller_means``.
     """
-    tables = SalesTables.read(spark, data_dir)
-    outputs = Outputs(spark, out_dir)
-    if fits_broadcast(tables.items):
-        totals = _write_sections(outputs, tables.joined(), tables.mended())
-    else:
-        # The join to the catalog shuffles the sales, so it is done once for all sections.
-        with temporary_table(tables.joined()) as joined:
-            totals = _write_sections(outputs, joined, mend(joined))
+    totals = write_report(SalesTables.read(spark, data_dir, NAMES), Outputs(spark, out_dir))
     return totals.filter("is_best").drop("is_best")
 
 
-def _write_sections(outputs: Outputs, joined: DataFrame, mended: DataFrame) -> DataFrame:
-    """Deliver all sections, and return the stored revenue totals."""
-    clean = trim(mended)
-    sections = outputs.write_tables(
-        {
-            "profile": lambda: describe_numeric(joined),
-            "correlations": lambda: corr_matrix(joined),
-            "outlier_bounds": lambda: sigma_bounds(mended, outlier_measures()),
-            "revenue_totals": lambda: _totals_by_scope(clean),
-            "calendar_counts": lambda: calendar_counts(clean),
-            "seller_means": lambda: seller_means(clean),
-        }
+def write_report(tables: SalesTables, outputs: Outputs) -> DataFrame:
+    """Deliver all sections, and return the stored revenue totals.
+
+    The sales are scanned five times: twice to repair prices, and once each for the profile with the
+    bounds, for the correlations, and for all figures of revenue.
+    """
+    copies = {given: F.col(name) for name, given in _GIVEN.items()}
+    mended = tables.listed(mend(tables.sales.withColumns(copies)))
+    if fits_broadcast(tables.items):
+        return _write_sections(outputs, tables, mended)
+    # The join to the catalog shuffles the sales, so it is done once for all sections.
+    with temporary_table(mended) as stored:
+        return _write_sections(outputs, tables, stored)
+
+
+def _write_sections(outputs: Outputs, tables: SalesTables, mended: DataFrame) -> DataFrame:
+    measures = {_MENDED_PREFIX + name: value for name, value in outlier_measures().items()}
+    restored = {name: F.col(given) for name, given in _GIVEN.items()}
+    rows = mended.withColumns(measures).withColumns(restored).drop(*_GIVEN.values())
+    passes = {
+        "profile": partial(_write_profile, outputs, rows),
+        "pairs": lambda: outputs.write_table("correlations", corr_matrix(rows.drop(*measures))),
+        "revenue": partial(_write_revenue, outputs, tables, trim(mended)),
+    }
+    return concurrently(outputs.spark, passes)["revenue"]
+
+
+def _write_profile(outputs: Outputs, rows: DataFrame) -> None:
+    profile, name = materialize(describe_numeric(rows)), F.col("column_name")
+    is_mended = name.startswith(_MENDED_PREFIX)
+    plain_name = F.replace(name, F.lit(_MENDED_PREFIX))
+    bounds = bounds_of_profile(profile.filter(is_mended).withColumn("column_name", plain_name))
+    given = profile.filter(~is_mended)
+    outputs.write_tables({"profile": lambda: given, "outlier_bounds": lambda: bounds})
+
+
+def _write_revenue(outputs: Outputs, tables: SalesTables, clean: DataFrame) -> DataFrame:
+    month, shop, category = "date_block_num", "shop_id", "item_category_id"
+    grains = [[month, shop], [month, category], ["sale_date"]]
+    cells = materialize(
+        clean.groupingSets(grains, month, shop, category, "sale_date").agg(
+            F.count("*").alias("sales_rows"),
+            F.sum("revenue").alias("revenue"),
+            F.var_pop("revenue").alias("variance"),
+        )
     )
-    return sections["revenue_totals"]
+    sections = {
+        "revenue_totals": lambda: _totals_by_scope(cells, tables),
+        "calendar_counts": lambda: calendar_counts(cells),
+        "seller_means": lambda: _seller_means(cells),
+    }
+    return outputs.write_tables(sections)["revenue_totals"]
 
 
-def _totals_by_scope(clean: DataFrame) -> DataFrame:
+def _totals_by_scope(cells: DataFrame, tables: SalesTables) -> DataFrame:
     """Monthly revenue of the chain, each shop and each category, with each scope's best marked."""
-    scopes = {"month": F.lit("all"), "shop": "shop_name", "category": "item_category_name"}
-    finest = clean.groupBy("date_block_num", "shop_name", "item_category_name").agg(
-        F.sum("revenue").alias("revenue")
-    )
-    scoped = stack_measures(finest, scopes, "scope", "group_name", ["date_block_num", "revenue"])
+    by_shop = natural_star_join(cells, [tables.shops])
+    by_category = natural_star_join(cells, [tables.categories])
+    scopes = {
+        "month": by_shop.withColumn("group_name", F.lit("all")),
+        "shop": by_shop.withColumnRenamed("shop_name", "group_name"),
+        "category": by_category.withColumnRenamed("item_category_name", "group_name"),
+    }
+    scoped = union_by_name(scopes, "scope")
     totals = group_sum(scoped, ["scope", "date_block_num", "group_name"], ["revenue"])
     return flag_maximum(totals, "revenue", within=["scope"])
+
+
+def _seller_means(cells: DataFrame) -> DataFrame:
+    sellers = {"category": "item_category_id", "shop": "shop_id"}
+    keys, moments = ["scope", "group_id"], ["sales_rows", "revenue", "variance"]
+    parts = stack_measures(cells, sellers, *keys, moments).filter(F.col("group_id").isNotNull())
+    return pooled_mean_ci(parts, keys, *moments).withColumnsRenamed(INTERVAL_NAMES)

@@ -15,8 +15,9 @@ from tabcast.operators.ranking import flag_maximum, top_group, top_group_rows
 from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import CLEAN_COLUMNS, MONTH_SHOP_ITEM, SalesTables
 
+INTERVAL_NAMES = {"row_count": "sales_rows", "mean_value": "mean_revenue"}
+
 _SELLER = ["scope", "group_id"]
-_INTERVAL_NAMES = {"row_count": "sales_rows", "mean_value": "mean_revenue"}
 
 
 @job
@@ -26,33 +27,33 @@ def monthly_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.select(*MONTH_SHOP_ITEM, "item_cnt_month", "revenue")
 
 
-def revenue_totals(monthly: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+def revenue_totals(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:
     """Revenue and rows per month and the given name columns, with the best group marked."""
-    totals = group_sum(monthly, ["date_block_num", *names], ["revenue", "sales_rows"])
-    return flag_maximum(totals, "revenue")
+    clean = SalesTables.read(spark, data_dir, names).clean()
+    sums = {"revenue": "revenue", "sales_rows": F.lit(1)}
+    return flag_maximum(group_sum(clean, ["date_block_num", *names], sums), "revenue")
 
 
 @job
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month, with the best month marked."""
-    return revenue_totals(SalesTables.read(spark, data_dir).monthly())
+    return revenue_totals(spark, data_dir)
 
 
 @job
 def shop_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and shop name, with the best pair marked. Shops of one name merge."""
-    return revenue_totals(SalesTables.read(spark, data_dir).monthly(), ["shop_name"])
+    return revenue_totals(spark, data_dir, ["shop_name"])
 
 
 @job
 def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and category name, with the best pair marked."""
-    return revenue_totals(SalesTables.read(spark, data_dir).monthly(), ["item_category_name"])
+    return revenue_totals(spark, data_dir, ["item_category_name"])
 
 
-def calendar_counts(clean: DataFrame) -> DataFrame:
-    """Rows per year, month of the year and day of the month, among those with a valid date."""
-    days = group_sum(clean, ["sale_date"], {"sales_rows": F.lit(1)})
+def calendar_counts(days: DataFrame) -> DataFrame:
+    """The ``sales_rows`` of each valid ``sale_date``, per year, month of the year and day."""
     dated = days.withColumn("date", parse_date("sale_date"))
     parts = stack_measures(dated, date_parts("date"), "calendar_unit", "unit_value", ["sales_rows"])
     return group_sum(parts, ["calendar_unit", "unit_value"], ["sales_rows"])
@@ -61,25 +62,22 @@ def calendar_counts(clean: DataFrame) -> DataFrame:
 @job
 def sales_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales rows per year, month of the year and day of the month."""
-    return calendar_counts(SalesTables.read(spark, data_dir).clean())
-
-
-def seller_means(clean: DataFrame) -> DataFrame:
-    """Mean revenue per row of each category and each shop, with a 95% normal interval."""
-    return group_mean_ci(_by_seller(clean), _SELLER, "revenue").withColumnsRenamed(_INTERVAL_NAMES)
+    clean = SalesTables.read(spark, data_dir).clean()
+    return calendar_counts(group_sum(clean, ["sale_date"], {"sales_rows": F.lit(1)}))
 
 
 @job
 def mean_revenue_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean revenue per clean row of each category and each shop, with a 95% normal interval."""
-    return seller_means(SalesTables.read(spark, data_dir).clean())
+    rows = _by_seller(SalesTables.read(spark, data_dir).clean())
+    return group_mean_ci(rows, _SELLER, "revenue").withColumnsRenamed(INTERVAL_NAMES)
 
 
 @job
 def mean_revenue_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean revenue per clean row of each category and each shop, with a 95% bootstrap interval."""
     rows = _by_seller(SalesTables.read(spark, data_dir).clean())
-    return group_mean_bootstrap(rows, _SELLER, "revenue").withColumnsRenamed(_INTERVAL_NAMES)
+    return group_mean_bootstrap(rows, _SELLER, "revenue").withColumnsRenamed(INTERVAL_NAMES)
 
 
 @job
@@ -94,7 +92,7 @@ def best_seller_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the month with the highest revenue."""
     tables = SalesTables.read(spark, data_dir)
-    best = top_group(tables.monthly(), ["date_block_num"], "revenue")
+    best = top_group(tables.clean(), ["date_block_num"], "revenue")
     # Cleaning never looks across months, so the others need not even be read.
     is_best = F.col("date_block_num").isin([row.date_block_num for row in best.collect()])
     return replace(tables, sales=tables.sales.filter(is_best)).clean().select(*CLEAN_COLUMNS)

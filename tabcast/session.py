@@ -26,6 +26,8 @@ SETTINGS = {
     # A job runs many similar stages. These two let them share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A correlation matrix takes six sums per pair of columns in one aggregate.
+    "spark.sql.codegen.maxFields": "200",
     # Recording the Python call site of every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

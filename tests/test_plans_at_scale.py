@@ -1,21 +1,25 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabcast.operators.broadcasting import LIMIT_SETTING, fits_broadcast
 from tabcast.operators.cleaning import drop_rows, patch_cells, repair_from_peers
+from tabcast.operators.correlation import corr_matrix
 from tabcast.operators.frequencies import Frequencies
 from tabcast.operators.imputation import impute_by_group
 from tabcast.operators.joins import natural_star_join, restrict_to_domain
 from tabcast.operators.ranking import top_group_rows
 from tabcast.plans.forecasting import history
 from tabcast.plans.passengers import evaluation, features
-from tabcast.plans.sales import quality, revenue
-from tabcast.plans.sales.preparation import SalesTables
-from tests.support import NO_BROADCAST, executed_plan, sample_data, settings
+from tabcast.plans.sales import quality, report, revenue
+from tabcast.plans.sales.preparation import NAMES, SalesTables
+from tabcast.sources.outputs import Outputs
+from tabcast.sources.scratch import materialize
+from tests.support import NO_BROADCAST, executed_plan, sample_data, settings, write_data
 
 
 @pytest.fixture
@@ -37,6 +41,50 @@ def test_the_broadcast_check_measures_bytes_not_rows(spark):
         assert not fits_broadcast(few)
 
 
+def test_a_small_file_of_long_names_is_broadcast_only_without_them(spark, tmp_path):
+    data_dir = write_data(
+        tmp_path,
+        daily_sales=[(None, 0, 1, 2, 3.0, 4.0)],
+        shops=[(1, "shop")],
+        item_catalog=[(item, "long name " * 200, 3) for item in range(2000)],
+        item_categories=[(3, "category")],
+    )
+    assert (tmp_path / "item_catalog.parquet").stat().st_size < 50_000
+    with settings(spark, {LIMIT_SETTING: "1000000"}):
+        with_names = executed_plan(quality.sales_star_join(spark, data_dir))
+        with_ids = executed_plan(revenue.monthly_item_rollup(spark, data_dir))
+    assert "SortMergeJoin [item_id" in with_names and "BroadcastHashJoin [item_id" not in with_names
+    assert "BroadcastHashJoin [item_id" in with_ids and "SortMergeJoin" not in with_ids
+
+
+def test_correlations_take_one_aggregate_and_multiply_no_rows(spark, data_dir, monkeypatch):
+    joined, plans = SalesTables.read(spark, data_dir).joined(), []
+    collect = type(joined).collect
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(type(joined), "collect", recording)
+    corr_matrix(joined)
+    [whole_pass] = [plan for plan in plans if "CollectLimit" not in plan]
+    assert not re.search("Generate|Expand|hashpartitioning", whole_pass)
+
+
+def test_the_report_scans_the_sales_five_times(spark, data_dir, tmp_path):
+    tables, rows_read = SalesTables.read(spark, data_dir, NAMES), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    sales = materialize(tables.sales.repartition(8))
+    counted = replace(tables, sales=sales.mapInArrow(counting, sales.schema))
+    report.write_report(counted, Outputs(spark, tmp_path))
+    assert rows_read.value // sales.count() == 5
+
+
 def test_cleaning_shuffles_no_sales_row_while_the_lists_are_small(spark, data_dir):
     assert shuffles(executed_plan(SalesTables.read(spark, data_dir).clean())) == 0
 

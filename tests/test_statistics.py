@@ -104,6 +104,29 @@ def test_correlation_skips_incomplete_pairs_and_constant_columns(table):
     assert found["a", "c"] == [4, None]
 
 
+def test_correlation_holds_for_large_ids_and_for_rows_far_from_the_first(table, random):
+    steps = random.integers(0, 1000, 400)
+    noisy = steps + random.normal(0, 200, 400)
+    late = [None] * 200 + (noisy[200:] + 1e9).tolist()
+    rows = zip((steps + 2**40).tolist(), noisy, late, [2**40] * 400)
+    matrix = corr_matrix(table("id bigint, x double, late double, same bigint", rows))
+    found = {(a, b): pearson for a, b, _, pearson in matrix.collect()}
+    assert found["id", "x"] == pytest.approx(np.corrcoef(steps, noisy)[0, 1], rel=1e-12)
+    assert found["id", "late"] == pytest.approx(np.corrcoef(steps[200:], noisy[200:])[0, 1])
+    assert found["same", "x"] is found["same", "same"] is None
+
+
+def test_profiles_stay_exact_when_only_the_values_near_quartiles_are_kept(table, random):
+    spread = random.lognormal(0, 3, 20_002)
+    columns = {"spread": spread, "hot": np.where(spread < 2, 0, spread), "id": spread // 1 + 2**40}
+    df = table("spread double, hot double, id double", [*zip(*columns.values()), (None,) * 3])
+    for row in profiling.profile_tables({"t": df.repartition(5)}).collect():
+        values = columns[row.column_name]
+        expected = [values.mean(), values.std(ddof=1), *np.percentile(values, range(0, 101, 25))]
+        assert [row[name] for name in profiling.NUMERIC_SUMMARY] == pytest.approx(expected, 1e-10)
+        assert (row.non_null_count, row.null_count) == (20_002, 1)
+
+
 def test_distinct_estimates_are_close_and_skip_null_members(spark):
     number = F.col("id")
     rows = spark.range(300_000).select(number % 7, F.nullif(number % 3, F.lit(0)), number)
