@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -93,7 +94,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     job = build(stream, *tables, arguments.out, **parameters)
     if arguments.follow:
         job.start()
-        spark.streams.awaitAnyTermination()
+        job.spark.streams.awaitAnyTermination()
     else:
         job.catch_up().show()
 
@@ -108,18 +109,33 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return local_session(arguments.cores) if arguments.cores else build_session()
 
 
-def _tunable(job: Callable) -> dict[str, int | float | str]:
-    """The parameters that can be given as text, with their defaults."""
-    parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if isinstance(p.default, int | float | str)}
+def _defaults(job: Callable) -> dict[str, object]:
+    return {name: p.default for name, p in inspect.signature(job).parameters.items()}
+
+
+def _tunable(job: Callable) -> dict[str, object]:
+    """What can be given as text, with its default. A field of settings is ``settings.field``."""
+    found = {}
+    for name, default in _defaults(job).items():
+        if is_dataclass(default):
+            found |= {f"{name}.{field}": value for field, value in asdict(default).items()}
+        elif isinstance(default, int | float | str):
+            found[name] = default
+        elif isinstance(default, tuple) and all(isinstance(part, str) for part in default):
+            found[name] = default
+    return found
 
 
 def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     defaults, chosen = _tunable(job), {}
     for assignment in assignments:
-        name, _, text = assignment.partition("=")
+        key, _, text = assignment.partition("=")
+        name, _, field = key.partition(".")
         try:
-            chosen[name] = type(defaults[name])(text)
+            kind = type(defaults[key])
+            value = tuple(text.split(",")) if kind is tuple else kind(text)
+            settings = chosen.get(name, _defaults(job)[name])
+            chosen[name] = replace(settings, **{field: value}) if field else value
         except (KeyError, ValueError):
             raise SystemExit(f"Cannot set {assignment}; the parameters are {defaults}") from None
     return chosen

@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcast.functions.values import all_present, weighted_sum
+from tabcast.operators.metrics import mean_squared_errors
 from tabcast.sources.scratch import materialize
 
+_MOST_ROUNDS = 10_000
+_TOLERANCE = 1e-7
+
 
 @dataclass(frozen=True)
 class Subgroup:
@@ -63,28 +67,33 @@ def tune_blend(
 ) -> list[ScoredBlend]:
     """The given weights and then each improvement on them, by squared error against ``label``.
 
-    An attempt rebalances the members of each subgroup and then the subgroups, keeping all weights
-    non-negative. It costs one pass over the rows that have the label and all forecasts. Tuning
-    ends early at the first attempt that does not score better.
+    An attempt rebalances the weights within and between the subgroups, keeping them non-negative,
+    and costs one pass over the rows that have the label and all forecasts. The first finds the best
+    weights for the plain mean. The others allow for its absolute value, and end with the first that
+    does not score better.
     """
-    candidate = normalized(subgroups)
-    columns = [label, *model_weights(candidate)]
-    rows = materialize(df.select(*columns).filter(all_present(columns)))
-    history: list[ScoredBlend] = []
-    for _ in range(attempts + 1):
-        weights = model_weights(candidate)
-        scored_rows, products = _error_products(rows, label, weights)
-        if not scored_rows:
-            return [ScoredBlend(candidate, 0, None)]
-        vector = np.array(list(weights.values()))
-        rmse = math.sqrt(max(vector @ products @ vector, 0.0))
-        if history and rmse >= history[-1].rmse:
+    start = normalized(subgroups)
+    models = list(model_weights(start))
+    rows = materialize(df.select(label, *models).filter(all_present([label, *models])))
+    history = [score_blend(rows, label, start)]
+    for attempt in range(attempts if history[0].scored_rows else 0):
+        best = history[-1]
+        mirrored = weighted_sum(model_weights(best.subgroups)) < 0 if attempt else F.lit(False)
+        products = _error_products(rows, label, models, mirrored)
+        candidate = score_blend(rows, label, _rebalance(best.subgroups, models, products))
+        if candidate.rmse < best.rmse * (1 - _TOLERANCE):
+            history.append(candidate)
+        elif attempt:
             break
-        history.append(ScoredBlend(candidate, scored_rows, rmse))
-        candidate = _improve(candidate, list(weights), products)
     return history
 
 
+def score_blend(df: DataFrame, label: str, subgroups: Sequence[Subgroup]) -> ScoredBlend:
+    """How the blend does on the rows that have the label and all its forecasts."""
+    errors = mean_squared_errors(df, label, {"blend": weighted_blend(subgroups)}).first()
+    return ScoredBlend(subgroups, errors.scored_rows, errors.rmse)
+
+
 def _shares(weights: Sequence[float]) -> list[float]:
     if min(weights) < 0 or sum(weights) == 0:
         raise ValueError(f"Weights must be non-negative and not all zero, got {weights}")
@@ -92,49 +101,50 @@ def _shares(weights: Sequence[float]) -> list[float]:
 
 
 def _error_products(
-    rows: DataFrame, label: str, weights: Mapping[str, float]
-) -> tuple[int, np.ndarray]:
-    """The row count, and the mean product of the errors of every two models.
+    rows: DataFrame, label: str, models: Sequence[str], mirrored: Column
+) -> np.ndarray:
+    """The mean product of the errors of every two models, with the ``mirrored`` rows negated.
 
     For weights ``w`` that add up to 1, ``w @ products @ w`` is the blend's mean squared error.
-    Where the current blend is negative the forecasts are mirrored, as its absolute value does.
     """
-    mirrored = rows.withColumn("sign", F.when(weighted_sum(weights) < 0, -1.0).otherwise(1.0))
-    errors = mirrored.select(
-        [(F.col("sign") * F.col(name) - F.col(label)).alias(name) for name in weights]
+    signed = rows.withColumn("sign", F.when(mirrored, -1.0).otherwise(1.0))
+    errors = signed.select(
+        [(F.col("sign") * F.col(name) - F.col(label)).alias(name) for name in models]
     )
-    upper = np.triu_indices(len(weights))
-    columns = [F.col(name) for name in weights]
-    sums = [F.sum(columns[first] * columns[second]) for first, second in zip(*upper)]
-    count, *totals = errors.agg(F.count("*"), *sums).first()
-    products = np.zeros((len(weights), len(weights)))
-    if count:
-        products[upper] = products.T[upper] = np.array(totals) / count
-    return count, products
+    upper = np.triu_indices(len(models))
+    means = [F.avg(F.col(models[a]) * F.col(models[b])) for a, b in zip(*upper)]
+    products = np.zeros((len(models), len(models)))
+    products[upper] = products.T[upper] = errors.agg(*means).first()
+    return products
 
 
-def _improve(
+def _rebalance(
     subgroups: Sequence[Subgroup], models: list[str], products: np.ndarray
 ) -> list[Subgroup]:
-    """Shift weight between every two members of a subgroup, then between every two subgroups."""
-    outer = np.array([group.weight for group in subgroups])
-    inner = np.array([[group.members.get(name, 0.0) for name in models] for group in subgroups])
-
-    def shift(shares: np.ndarray, gains: int, gives: int, direction: np.ndarray) -> None:
-        """Move the amount that lowers the error most; the blend then moves along ``direction``."""
-        curvature = direction @ products @ direction
-        if curvature > 0:
-            best = -(direction @ products @ (outer @ inner)) / curvature
-            amount = np.clip(best, -shares[gains], shares[gives])
-            shares[[gains, gives]] += amount, -amount
-
-    unit = np.eye(len(models))
-    for number, group in enumerate(subgroups):
-        for gains, gives in combinations(map(models.index, group.members), 2):
-            shift(inner[number], gains, gives, outer[number] * (unit[gains] - unit[gives]))
-    for gains, gives in combinations(range(len(subgroups)), 2):
-        shift(outer, gains, gives, inner[gains] - inner[gives])
-    return [
-        Subgroup(weight, {name: shares[models.index(name)] for name in group.members})
-        for weight, shares, group in zip(outer.tolist(), inner.tolist(), subgroups)
-    ]
+    """Shift weight between two members at a time, round by round, until the error is at its least.
+
+    A round takes the pairs within each subgroup, and then those that span two.
+    """
+    slots = [(number, name) for number, group in enumerate(subgroups) for name in group.members]
+    owners = np.array([number for number, _ in slots])
+    places = [models.index(name) for _, name in slots]
+    products = products[np.ix_(places, places)]
+    shares = np.array([subgroups[n].weight * subgroups[n].members[name] for n, name in slots])
+    pairs = sorted(combinations(range(len(slots)), 2), key=lambda p: owners[p[0]] != owners[p[1]])
+    for _ in range(_MOST_ROUNDS):
+        slopes = products @ shares
+        # The error is convex, so it can fall by at most twice this difference.
+        if shares @ slopes - slopes.min() <= _TOLERANCE * (shares @ slopes):
+            break
+        for gains, gives in pairs:
+            change = products[gains] - products[gives]
+            if (curvature := change[gains] - change[gives]) > 0:
+                amount = min(max(-(change @ shares) / curvature, -shares[gains]), shares[gives])
+                shares[gains] += amount
+                shares[gives] -= amount
+
+    def regrouped(group: Subgroup, own: np.ndarray) -> Subgroup:
+        members = dict(zip(group.members, own.tolist())) if own.any() else group.members
+        return Subgroup(float(own.sum()), members)
+
+    return normalized([regrouped(group, shares[owners == n]) for n, group in enumerate(subgroups)])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tabcast.functions.bins import right_closed_bin
 from tabcast.operators.profiling import min_max
 
+MAX_LEVELS = 10_000
+
 
 def cut_equal_width(df: DataFrame, columns: Mapping[str, str], bins: int = 5) -> DataFrame:
     """Add, for each column and under its mapped name, its bin among equal right-closed bins."""
@@ -47,7 +49,7 @@ class Indicator:
 
 
 def fit_indicators(
-    df: DataFrame, columns: Sequence[str], drop_first: bool = True, max_levels: int = 10_000
+    df: DataFrame, columns: Sequence[str], drop_first: bool = True, max_levels: int = MAX_LEVELS
 ) -> list[Indicator]:
     """An indicator for each observed level of the columns, found in one pass.
 

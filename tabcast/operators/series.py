@@ -17,16 +17,24 @@ def period_columns(periods: Sequence[int]) -> list[str]:
 
 
 def pivot_sum(
-    df: DataFrame, keys: Sequence[str], period: str, value: str, periods: Sequence[int]
+    df: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    value: str,
+    periods: Sequence[int],
+    aggregate: str = "sum",
 ) -> DataFrame:
     """One row per key seen in these periods, with a column for the sum of each; 0 if empty.
 
+    ``aggregate`` may name another Spark aggregate of one column, such as ``mean`` or ``max``.
     The periods are given, not discovered. That saves a pass, and a period without any rows still
     gets its column, so it cannot shift the lags.
     """
+    if not aggregate.isidentifier():
+        raise ValueError(f"Not the name of an aggregate: {aggregate!r}")
     # Filtered sums take one shuffle in generated code. ``pivot`` takes two and is far slower.
     sums = [
-        F.expr(f"coalesce(sum(value) FILTER (WHERE period = {number:d}), 0) AS `{name}`")
+        F.expr(f"coalesce({aggregate}(value) FILTER (WHERE period = {number:d}), 0) AS `{name}`")
         for number, name in zip(periods, period_columns(periods))
     ]
     return (

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, groupby
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcast.operators.blending import Subgroup, model_weights, tune_blend, weighted_blend
+from tabcast.operators.blending import (
+    ScoredBlend,
+    Subgroup,
+    model_weights,
+    score_blend,
+    tune_blend,
+    weighted_blend,
+)
 from tabcast.operators.correlation import corr_matrix, mean_correlation
 from tabcast.operators.joins import attach_predictions, left_join_fill
 from tabcast.operators.measures import group_sum
@@ -19,6 +28,7 @@ from tabcast.plans.registry import job
 from tabcast.plans.sales.preparation import SHOP_ITEM
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.schemas import OUTSIDE_MODELS
+from tabcast.sources.scratch import materialize
 from tabcast.sources.tables import literal_table, read_table
 
 # The standing blend: four subgroups of the first ten models, with hand-tuned weights.
@@ -35,6 +45,8 @@ SUBGROUP_SIZES = (4, 2, 2)
 # Means of correlations that agree at this many decimals tie, so rounding cannot decide a rank.
 _TIE_DECIMALS = 9
 
+_ERRORS = "scored_keys bigint, start_rmse double, rmse double"
+
 
 def read_members(spark: SparkSession, data_dir: str, subgroups: Sequence[Subgroup]) -> DataFrame:
     """``id`` and the forecasts of the blend's models, in order of their numbers."""
@@ -109,23 +121,83 @@ def blend_submission(
 def blend_weight_tuning(
     spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH, attempts: int = 4
 ) -> DataFrame:
-    """Calibrate the blend's weights against the latest month, attempt by attempt.
+    """Calibrate the blend's weights against the latest month.
+
+    One row per model, with the error before and after. ``subgroups_of`` turns the rows into the
+    ``subgroups`` of a blend.
+    """
+    scored = _scored_keys(spark, data_dir, last_month)
+    return weight_table(spark, tune_blend(scored, "actual", STANDING_BLEND, attempts))
+
+
+@job
+def tuned_blend_submission(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    last_month: int = LAST_MONTH,
+    attempts: int = 4,
+) -> DataFrame:
+    """Calibrate the blend on the latest month and submit it with the calibrated weights.
 
-    One row per attempt and model. Attempt 0 is the standing blend, and each later one has a lower
-    ``rmse``. ``weight`` is the model's share of the whole blend.
+    Delivers the ``weights``, the ``submission`` made from them, and the ``holdout_error`` that a
+    trial calibration has on the fifth of the keys that it did not see.
     """
-    actuals = keys_with_actuals(spark, data_dir, last_month)
-    scored = actuals.join(read_members(spark, data_dir, STANDING_BLEND), "id")
+    scored = materialize(_scored_keys(spark, data_dir, last_month))
+    held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+
+    def calibrate(rows: DataFrame) -> list[ScoredBlend]:
+        return tune_blend(rows, "actual", STANDING_BLEND, attempts)
+
+    def holdout_error() -> DataFrame:
+        blends = STANDING_BLEND, calibrate(scored.filter(~held_out))[-1].subgroups
+        start, trial = (score_blend(scored.filter(held_out), "actual", own) for own in blends)
+        return literal_table(spark, [(start.scored_rows, start.rmse, trial.rmse)], _ERRORS)
+
+    outputs = Outputs(spark, out_dir)
+    stored = outputs.write_tables(
+        {"weights": lambda: weight_table(spark, calibrate(scored)), "holdout_error": holdout_error}
+    )
+    subgroups = subgroups_of(stored["weights"])
+    forecasts = read_members(spark, data_dir, subgroups)
+    blended = forecasts.withColumn("item_cnt_month", weighted_blend(subgroups))
+    return write_submission(outputs, blended)
+
+
+@job
+def model_forecast_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outside model, the first earlier one that it equals wherever both have a value."""
+    forecasts = read_table(spark, data_dir, "model_forecasts")
+    pairs = list(combinations(OUTSIDE_MODELS, 2))
+    # The number of rows that a pair shares, or null if it has none or differs in one.
+    shared = [F.expr(f"if(every({a} = {b}), count({a} = {b}), NULL)") for a, b in pairs]
+    originals = {}
+    for (original, copy), count in zip(pairs, forecasts.agg(*shared).first()):
+        if count:
+            originals.setdefault(copy, (original, count))
+    rows = [(model, *originals.get(model, (None, None))) for model in OUTSIDE_MODELS]
+    return literal_table(spark, rows, "model_name string, copy_of string, shared_rows bigint")
+
+
+def weight_table(spark: SparkSession, history: Sequence[ScoredBlend]) -> DataFrame:
+    """The last weights of a calibration, a row per model, beside its first and last error."""
+    start, tuned = history[0], history[-1]
     rows = [
-        (attempt_no, number, model, group.weight, share, group.weight * share)
-        + (blend.scored_rows, blend.rmse)
-        for attempt_no, blend in enumerate(tune_blend(scored, "actual", STANDING_BLEND, attempts))
-        for number, group in enumerate(blend.subgroups, 1)
+        (model, letter, share, group.weight, tuned.scored_rows, start.rmse, tuned.rmse)
+        for letter, group in zip(ascii_uppercase, tuned.subgroups)
         for model, share in group.members.items()
     ]
-    return literal_table(
-        spark,
-        rows,
-        "attempt_no bigint, subgroup bigint, model_name string, subgroup_weight double, "
-        "member_weight double, weight double, scored_keys bigint, rmse double",
-    )
+    weights = "model_name string, subgroup string, inner_weight double, subgroup_weight double"
+    return literal_table(spark, rows, f"{weights}, {_ERRORS}")
+
+
+def subgroups_of(weights: DataFrame) -> list[Subgroup]:
+    """The blend that a ``weight_table`` describes."""
+    rows = weights.select("subgroup", "subgroup_weight", "model_name", "inner_weight").collect()
+    groups = groupby(sorted(rows), key=lambda row: row[:2])
+    return [Subgroup(weight, dict(row[2:] for row in own)) for (_, weight), own in groups]
+
+
+def _scored_keys(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
+    actuals = keys_with_actuals(spark, data_dir, month)
+    return actuals.join(read_members(spark, data_dir, STANDING_BLEND), "id")

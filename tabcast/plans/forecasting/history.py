@@ -30,12 +30,12 @@ def key_series(keys: DataFrame, sales: DataFrame, last_month: int) -> DataFrame:
 
 @job
 def monthly_count_pivot(
-    spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH
+    spark: SparkSession, data_dir: str, last_month: int = LAST_MONTH, aggregate: str = "sum"
 ) -> DataFrame:
     """One row per shop and item that has sales, with a column of net units for each month."""
     sales = read_table(spark, data_dir, "daily_sales")
     months = months_through(last_month)
-    return series.pivot_sum(sales, SHOP_ITEM, "date_block_num", "item_cnt_day", months)
+    return series.pivot_sum(sales, SHOP_ITEM, "date_block_num", "item_cnt_day", months, aggregate)
 
 
 @job

@@ -105,3 +105,19 @@ FROM (
     FROM {table("model_forecasts")}
 )
 """
+
+MODEL_FORECAST_COPIES = f"""
+WITH forecasts AS (
+    SELECT id, name[7:]::INT AS number, value
+    FROM (UNPIVOT {table("model_forecasts")} ON COLUMNS(* EXCLUDE id) INTO NAME name VALUE value)
+), identical AS (
+    SELECT later.number, earlier.number AS original, count(*) AS shared_rows
+    FROM forecasts earlier JOIN forecasts later USING (id)
+    WHERE earlier.number < later.number
+    GROUP BY ALL HAVING bool_and(earlier.value = later.value)
+)
+SELECT 'model_' || number AS model_name, 'model_' || min(original) AS copy_of,
+    arg_min(shared_rows, original) AS shared_rows
+FROM range({len(OUTSIDE_MODELS)}) AS models(number) LEFT JOIN identical USING (number)
+GROUP BY number
+"""

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tabcast.functions.bins import cut_fixed
 from tabcast.functions.values import all_present, map_values
 from tabcast.operators.batching import shuffle_batches
-from tabcast.operators.encoding import Indicator, cut_equal_width, fit_indicators, one_hot
+from tabcast.operators.encoding import (
+    MAX_LEVELS,
+    Indicator,
+    cut_equal_width,
+    fit_indicators,
+    one_hot,
+)
 from tabcast.operators.joins import union_by_name
 from tabcast.plans.passengers.preparation import read_filled_passengers
 from tabcast.plans.registry import job
@@ -56,11 +62,11 @@ def with_band_codes(passengers: DataFrame) -> DataFrame:
     return passengers.withColumns(codes)
 
 
-def encode_passengers(filled: DataFrame) -> EncodedPassengers:
+def encode_passengers(filled: DataFrame, max_levels: int = MAX_LEVELS) -> EncodedPassengers:
     """Band and encode filled passengers, with levels learned from all of them together."""
     kept = ("split", "passenger_id", "survived", *_KEPT_AS_NUMBERS, *_ENCODED)
     banded = materialize(with_band_codes(filled).select(*kept))
-    indicators = fit_indicators(banded, _ENCODED)
+    indicators = fit_indicators(banded, _ENCODED, max_levels=max_levels)
     return EncodedPassengers(one_hot(banded, indicators).drop(*_ENCODED), indicators)
 
 
@@ -86,12 +92,14 @@ def passenger_bin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_one_hot(
+    spark: SparkSession, data_dir: str, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Encode the test passengers with levels learned in training; a row per indicator."""
     train = read_table(spark, data_dir, "passengers_train")
     cells = [
         F.struct(F.lit(each.name).alias("indicator"), each.is_set().alias("is_set"))
-        for each in fit_indicators(train, ["pclass", "sibsp", "embarked"])
+        for each in fit_indicators(train, ["pclass", "sibsp", "embarked"], max_levels=max_levels)
     ]
     encoded = F.array(*cells).cast("array<struct<indicator: string, is_set: bigint>>")
     return read_table(spark, data_dir, "passengers_test").select("passenger_id", F.inline(encoded))
@@ -99,14 +107,14 @@ def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def passenger_feature_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
 ) -> DataFrame:
     """Build model-ready tables of encoded features, and list each passenger's set indicators.
 
     Delivers ``train_features`` and ``test_features`` with the same columns, the ``train_labels``,
     and ``indicators``, which says what level each indicator column stands for.
     """
-    encoded = encode_passengers(read_filled_passengers(spark, data_dir))
+    encoded = encode_passengers(read_filled_passengers(spark, data_dir), max_levels)
     train, test = (encoded.table.filter(F.col("split") == name) for name in ("train", "test"))
     legend = [(each.column, each.source, str(each.level)) for each in encoded.indicators]
     stored = Outputs(spark, out_dir).write_tables(

@@ -7,6 +7,7 @@ passenger who lacks a feature keeps their row, with a null score.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcast.functions.values import score_to_class
-from tabcast.models.base import Fit, predict
+from tabcast.models.base import Fit, complete_rows, predict
 from tabcast.models.linear import fit_logistic
 from tabcast.models.networks import DenseLayer, fit_network, score_network
+from tabcast.operators.encoding import MAX_LEVELS
 from tabcast.operators.metrics import accuracy, confusion_counts
 from tabcast.plans.passengers.features import (
     PLAIN_FEATURES,
@@ -26,8 +28,10 @@ from tabcast.plans.passengers.features import (
 )
 from tabcast.plans.passengers.preparation import read_filled_passengers, read_labels
 from tabcast.plans.registry import job
+from tabcast.session import concurrently
 from tabcast.sources.outputs import Outputs
-from tabcast.sources.tables import read_table
+from tabcast.sources.scratch import materialize
+from tabcast.sources.tables import literal_table, read_table
 
 HIDDEN_UNITS = (122, 32)
 
@@ -40,6 +44,14 @@ def fit_survival_model(train: DataFrame) -> Fit:
     return fit_logistic(with_plain_features(train), PLAIN_FEATURES, "survived")
 
 
+def keep_survival_network(train: DataFrame, outputs: Outputs) -> PipelineModel:
+    """Train the dense network, and deliver it as ``model`` with its ``training_history``."""
+    fit = fit_network(with_plain_features(train), PLAIN_FEATURES, "survived", HIDDEN_UNITS)
+    history = fit.history(outputs.spark, "step_no", "log_loss", first_step=0)
+    outputs.write_table("training_history", history)
+    return outputs.write_model("model", fit.model)
+
+
 def score_passengers(model: PipelineModel, passengers: DataFrame) -> DataFrame:
     """Add the ``score`` of a model of the plain features, and the class ``survived_pre``."""
     scored = predict(model, with_plain_features(passengers), "score")
@@ -64,17 +76,21 @@ def classifier_training_history(spark: SparkSession, data_dir: str) -> DataFrame
 def survival_network_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train a dense network, deliver it as ``model``, and score the training passengers with it."""
+    """Train a dense network and score the training passengers with it.
+
+    Delivers the ``model`` and its ``training_history``.
+    """
     train = read_table(spark, data_dir, "passengers_train")
-    fit = fit_network(with_plain_features(train), PLAIN_FEATURES, "survived", HIDDEN_UNITS)
-    model = Outputs(spark, out_dir).write_model("model", fit.model)
+    model = keep_survival_network(train, Outputs(spark, out_dir))
     return score_passengers(model, train).select("passenger_id", "survived", "score")
 
 
 @job
-def survival_encoded_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_encoded_fit(
+    spark: SparkSession, data_dir: str, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Train on the filled, banded and encoded features, and score all passengers."""
-    encoded = encode_passengers(read_filled_passengers(spark, data_dir))
+    encoded = encode_passengers(read_filled_passengers(spark, data_dir), max_levels)
     train = encoded.table.filter(F.col("split") == "train")
     model = fit_logistic(train, encoded.features, "survived", _INDICATOR_PENALTY).model
     return predict(model, encoded.table, "score").select("split", "passenger_id", "score")
@@ -114,11 +130,70 @@ def survival_prediction(
     unscored rows are those left out of training.
     """
     train = read_table(spark, data_dir, "passengers_train")
-    test = read_table(spark, data_dir, "passengers_test")
-    labels = read_labels(spark, data_dir)
     model = fit_survival_model(train).model
+    outputs = Outputs(spark, out_dir)
+    in_training = accuracy(score_passengers(model, train), "survived", "score")
+    writes = {
+        "accuracy": partial(outputs.write_table, "training_accuracy", in_training),
+        "scores": partial(_deliver_predictions, model, data_dir, outputs),
+    }
+    return concurrently(spark, writes)["scores"]
+
 
+@job
+def survival_network_prediction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str = ""
+) -> DataFrame:
+    """Train and save the dense network, and score the test passengers from what was saved.
+
+    Delivers the ``model`` and its ``training_history``, and ``scores``, ``predictions``,
+    ``agreement`` and ``scoring_coverage`` as ``survival_prediction`` does. With the ``out_dir`` of
+    an earlier fit as ``model_dir``, that network scores and no training passenger is read.
+    """
     outputs = Outputs(spark, out_dir)
+    if model_dir:
+        model = Outputs(spark, model_dir).model("model")
+    else:
+        model = keep_survival_network(read_table(spark, data_dir, "passengers_train"), outputs)
+    return _deliver_predictions(model, data_dir, outputs)
+
+
+@job
+def survival_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Measure the logistic model on each fold of passenger ids, fitted to the other folds.
+
+    ``baseline_accuracy`` is that of always guessing the other folds' commoner label, 0 on a tie.
+    """
+    train = with_plain_features(read_table(spark, data_dir, "passengers_train"))
+    usable = complete_rows(train, ["passenger_id", *PLAIN_FEATURES, "survived"])
+    fold = F.pmod("passenger_id", F.lit(folds))
+    rows = materialize(usable.filter(F.col("survived").isin(0, 1)))
+    tallies = rows.groupBy(fold).agg(F.count("*"), F.sum("survived")).collect()
+    everyone, survivors = (sum(tally[place] for tally in tallies) for place in (1, 2))
+
+    def measure(number: int, held_out: int, survived: int) -> tuple:
+        others = everyone - held_out
+        if not others:
+            return number, 0, held_out, None, None, None
+        model = fit_logistic(rows.filter(fold != number), PLAIN_FEATURES, "survived").model
+        scored = predict(model, rows.filter(fold == number), "score")
+        found = accuracy(scored, "survived", "score").first()
+        guessed = survived if 2 * (survivors - survived) > others else held_out - survived
+        return number, others, held_out, found.accuracy, found.mse, guessed / held_out
+
+    results = concurrently(spark, {str(tally[0]): partial(measure, *tally) for tally in tallies})
+    return literal_table(
+        spark,
+        results.values(),
+        "fold_no bigint, training_rows bigint, holdout_rows bigint, "
+        "accuracy double, mse double, baseline_accuracy double",
+    )
+
+
+def _deliver_predictions(model: PipelineModel, data_dir: str, outputs: Outputs) -> DataFrame:
+    """Score the test passengers, deliver that beside their labels, and return the stored scores."""
+    test = read_table(outputs.spark, data_dir, "passengers_test")
+    labels = read_labels(outputs.spark, data_dir)
     labelled = score_passengers(model, test).join(labels, "passenger_id", "left")
     scores = outputs.write_table(
         "scores", labelled.select("passenger_id", "survived", "score", "survived_pre")
@@ -129,9 +204,6 @@ def survival_prediction(
         {
             "agreement": lambda: confusion_counts(predictions, "survived", "survived_pre"),
             "scoring_coverage": lambda: scores.agg(F.count("score").alias("scored_rows"), unscored),
-            "training_accuracy": lambda: accuracy(
-                score_passengers(model, train), "survived", "score"
-            ),
         }
     )
     return scores

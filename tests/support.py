@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,7 +23,9 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", LIMIT_SETTING: "-1
 
 
 def sample_data(scale: str) -> str:
-    """The folder with the sample tables of this scale."""
+    """The folder with the sample tables of this scale. Without any, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder with the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -30,6 +30,14 @@ def test_run_puts_the_files_of_a_job_beside_its_result(spark, folders):
     assert Outputs(spark, folders[-1]).has("catalog")
 
 
+def test_settings_and_lists_can_be_set(spark, folders):
+    chosen = ["settings.trees=2", "settings.depth=1", "features=item_id,item_category_id"]
+    main(["run", "boosted_forecast_submission", *folders, *(f"--set={each}" for each in chosen)])
+    binner, _, trees = Outputs(spark, folders[-1]).model("model").stages
+    assert binner.getInputCols() == ["item_id", "item_category_id"]
+    assert (trees.getNumTrees, trees.getMaxDepth()) == (2, 1)
+
+
 @pytest.mark.parametrize("assignment", ["evry=40", "every=often"])
 def test_a_wrong_parameter_is_refused(folders, assignment):
     with pytest.raises(SystemExit, match=f"Cannot set {assignment}"):

@@ -1,5 +1,6 @@
 """The forecasting jobs that fit a model, and the files that forecasting jobs deliver."""
 
+from itertools import product
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -7,8 +8,10 @@ import numpy as np
 import pytest
 
 from tabcast.models import lstm
+from tabcast.models.base import feature_columns
 from tabcast.models.boosting import BoostingSettings
 from tabcast.models.recurrent import RecurrentSettings
+from tabcast.operators.blending import normalized
 from tabcast.plans.forecasting import blend, boosted, monthly_run, sequence, sql, submission
 from tabcast.sources import filesystem
 from tabcast.sources.outputs import Outputs
@@ -74,6 +77,27 @@ def test_a_sequence_submission_covers_every_key(spark, awkward_data, out, job):
     assert out.table("date_report").first().invalid_dates > 0
 
 
+def test_the_sequence_forecast_is_least_squares_on_the_raw_series(spark, tmp_path, out):
+    series = np.random.default_rng(3).poisson(4, (80, 6)).astype(float)
+    series[0, 2], series[1, 5], series[2, 3], series[3, 5] = -6, -2, 300, 45
+    sales = [(None, month, 1, key, 1.0, units) for (key, month), units in np.ndenumerate(series)]
+    data_dir = write_data(tmp_path, daily_sales=sales, forecast_keys=[(n, 1, n) for n in range(80)])
+    result = sequence.sequence_forecast_submission(spark, data_dir, out.out_dir, last_month=5)
+    weights, [squares], *_ = np.linalg.lstsq(np.c_[series[:, :5], np.ones(80)], series[:, 5])
+    expected = (np.c_[series[:, 1:], np.ones(80)] @ weights).clip(0, 20)
+    assert [units for _, units in rows_of(result)] == pytest.approx(expected)
+    assert out.table("training_error").first().mse == pytest.approx(squares / 80)
+
+
+def test_the_sequence_forecast_follows_the_latest_month_without_repeating_it(spark):
+    data_dir = sample_data("sf0.01")
+    keys = run_sql(sql.FORECAST_KEY_HISTORY, data_dir).to_pandas()
+    keys = keys.merge(sequence.sequence_forecast_submission(spark, data_dir).toPandas())
+    assert 0.5 <= keys.item_cnt_month.corr(keys.m_33.clip(0, 20)) < 0.99
+    never_sold = keys[(keys.filter(regex="^m_") == 0).all(axis=1)]
+    assert len(never_sold) > 100 and never_sold.item_cnt_month.nunique() == 1
+
+
 def test_dropped_rows_stay_out_of_the_series(spark, tmp_path):
     data_dir = write_data(
         tmp_path,
@@ -101,21 +125,46 @@ def test_the_boosted_forecast_beats_the_training_mean_on_the_held_out_month(spar
     assert np.mean((result.forecast - result.actual) ** 2) < np.mean((mean - result.actual) ** 2)
 
 
-def test_the_boosted_history_falls_below_the_variance(spark, awkward_data):
+def test_the_boosted_history_has_a_hundred_errors_that_never_rise(spark, awkward_data):
     units = run_sql(sql.BOOSTED_TRAINING_TABLE, awkward_data)["item_cnt_month"].to_numpy()
-    history = rows_of(boosted.boosted_training_history(spark, awkward_data, FEW_TREES))
-    assert [(trees, rows) for trees, _, rows in history] == [(n, len(units)) for n in (1, 2, 3)]
-    assert units.var() > history[0][1] > history[1][1] > history[2][1]
+    trees, errors, rows = zip(*rows_of(boosted.boosted_training_history(spark, awkward_data)))
+    assert (list(trees), set(rows)) == (list(range(1, 101)), {len(units)})
+    assert (np.diff(errors) <= 0).all() and units.var() > errors[0] > errors[1] > errors[-1]
 
 
-def test_the_boosted_submission_covers_the_listed_keys(spark, awkward_data, out):
-    listed = run_sql(sql.FORECAST_KEYS_ENRICHED, awkward_data)["id"].to_pylist()
+def test_the_boosted_submission_covers_the_listed_keys_and_beats_the_mean(spark, awkward_data, out):
+    keys = run_sql(sql.FORECAST_KEYS_ENRICHED, awkward_data).to_pandas()
     forecasts = boosted.boosted_forecast_submission(spark, awkward_data, out.out_dir, FEW_TREES)
-    result = rows_of(forecasts)
-    assert [key for key, _ in result] == sorted(listed)
-    assert np.isfinite([units for _, units in result]).all()
+    result = forecasts.toDF("id", "forecast").toPandas()
+    assert sorted(result.id) == sorted(keys.id) and np.isfinite(result.forecast).all()
+    monthly = run_sql(sql.BOOSTED_TRAINING_TABLE, awkward_data).to_pandas()
+    sold = monthly.merge(keys.drop(columns="item_cnt_month")).merge(result)
+    assert np.mean((sold.forecast - sold.item_cnt_month) ** 2) < sold.item_cnt_month.var(ddof=0)
     assert submission_headers(out) == {"ID,item_cnt_month"}
     assert out.table("key_coverage").count() == 3
+    again = boosted.forecast_units(out.model("model"), boosted.read_inputs(spark, awkward_data)[1])
+    assert rows_of(again) == rows_of(forecasts)
+
+
+def test_features_of_the_month_before_come_from_its_clean_sales(spark, table, tmp_path):
+    sales = [(None, 4, 1, 2, price, units) for price, units in [(2, 1), (4, -5), (-1, 2), (9, 1e4)]]
+    tables, _ = boosted.read_inputs(spark, write_data(tmp_path, daily_sales=sales))
+    rows = table("date_block_num bigint, shop_id bigint, item_id bigint", [(4, 1, 2), (5, 1, 2)])
+    found = boosted.with_features(rows, tables, list(boosted.PREVIOUS_MONTH))
+    assert rows_of(found) == [(4, 1, 2, 0, 0), (5, 1, 2, 3, pytest.approx(11 / 3))]
+
+
+def test_feature_selection_submits_with_the_best_list(spark, empty_data, out):
+    data_dir = sample_data("sf0.01")
+    select = boosted.boosted_feature_selection
+    result = select(spark, data_dir, out.out_dir, settings=FEW_TREES).toPandas()
+    errors = ((result.forecast - result.actual) ** 2).groupby(result.feature_set).mean()
+    assert dict(result.groupby("feature_set").mse.max()) == pytest.approx(dict(errors))
+    assert set(result[result.is_best].feature_set) == {errors.idxmin()} == {"history"}
+    assert tuple(feature_columns(out.model("model"))) == boosted.FEATURE_SETS["history"]
+    submitted = spark.read.csv(out.path("submission"), header=True).dropna()
+    assert submitted.count() == run_sql(sql.FORECAST_KEYS_ENRICHED, data_dir).num_rows
+    assert select(spark, empty_data, feature_sets={"shop": ["shop_id"]}).collect() == []
 
 
 def test_the_export_reports_unmatched_ids(spark, tmp_path, out):
@@ -139,12 +188,43 @@ def test_the_blend_delivers_its_evidence(spark, awkward_data, out):
     assert submission_headers(out) == {"ID,item_cnt_month"}
 
 
-def test_each_tuning_attempt_scores_better(spark):
-    result = blend.blend_weight_tuning(spark, sample_data("sf0.001")).toPandas()
-    attempts = result.groupby("attempt_no").agg({"rmse": "first", "weight": "sum"})
-    assert len(attempts) > 1 and (np.diff(attempts.rmse) < 0).all()
-    assert list(attempts.weight) == pytest.approx([1] * len(attempts))
-    assert result.weight.min() >= 0
+def test_tuned_weights_are_the_best_and_feed_the_submission(spark, out):
+    data_dir, models = sample_data("sf0.001"), [f"model_{n}" for n in range(10)]
+    forecasts = run_sql("FROM model_forecasts", data_dir).to_pandas()
+    keys = forecasts.merge(run_sql(sql.FORECAST_KEY_HISTORY, data_dir).to_pandas())
+    keys = keys.dropna(subset=models)
+    values, actual = keys[models].to_numpy(), keys.m_33.to_numpy()
+    candidates = []
+    for chosen in list(product([False, True], repeat=10))[1:]:
+        errors = values[:, chosen] - actual[:, None]
+        weights = np.linalg.solve(errors.T @ errors, np.ones(sum(chosen)))
+        if weights.min() >= 0:
+            candidates.append(values[:, chosen] @ weights / weights.sum())
+
+    def rmse(blended):
+        return np.sqrt(np.mean((blended - actual) ** 2))
+
+    submitted = blend.tuned_blend_submission(spark, data_dir, out.out_dir)
+    tuning = blend.blend_weight_tuning(spark, data_dir)
+    tuned = tuning.toPandas().set_index("model_name").loc[models]
+    assert tuned[["inner_weight", "subgroup_weight"]].min(axis=None) >= 0
+    assert list(tuned.groupby("subgroup").inner_weight.sum()[[*"ABCD"]]) == pytest.approx([1] * 4)
+    reached = rmse(np.abs(values @ (tuned.inner_weight * tuned.subgroup_weight)))
+    assert list(tuned.rmse) == pytest.approx([reached] * 10)
+    assert set(tuned.scored_keys) == {len(keys)}
+    assert reached <= min(1.0001 * rmse(np.abs(min(candidates, key=rmse))), tuned.start_rmse.min())
+
+    by_hand = blend.blend_submission(spark, data_dir, subgroups=blend.subgroups_of(tuning))
+    assert dict(submitted.collect()) == pytest.approx(dict(by_hand.collect()), abs=1e-4)
+    assert 0 < out.table("holdout_error").first().scored_keys < len(keys) / 3
+    assert submission_headers(out) == {"ID,item_cnt_month"}
+
+
+def test_without_scored_keys_the_standing_weights_stay(spark, empty_data):
+    tuning = blend.blend_weight_tuning(spark, empty_data)
+    assert set(rows_of(tuning, "scored_keys", "start_rmse", "rmse")) == {(0, None, None)}
+    assert blend.subgroups_of(tuning) == normalized(blend.STANDING_BLEND)
+    assert blend.tuned_blend_submission(spark, empty_data).collect() == []
 
 
 class TestMonthlyRun:
@@ -183,7 +263,12 @@ class TestMonthlyRun:
         monkeypatch.setattr(sequence, "key_windows", MagicMock(side_effect=AssertionError))
         resumed = self.run(out, awkward_data)
         assert [row[:2] for row in resumed] == stored
-        assert self.run(out, "no inputs are read any more") == resumed
+        assert self.run(out, awkward_data) == resumed
+
+        same = {"data_dir": awkward_data, "out_dir": out.out_dir, "settings": FEW_TREES}
+        for change in ({"data_dir": "other"}, {"last_month": 32}, {"settings": BoostingSettings()}):
+            with pytest.raises(ValueError, match="holds a run with"):
+                monthly_run.monthly_forecast_run(out.spark, **same | change)
 
     def test_forecasts_zero_without_any_sales(self, tmp_path, out):
         data_dir = write_data(

@@ -1,14 +1,16 @@
 """The passenger jobs that fit a model, and the files that passenger jobs deliver."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from tabcast.plans.deliveries.csv_feeds import passenger_csv_ingest
 from tabcast.plans.passengers import evaluation, exploration, features, sql, survival
 from tabcast.sources.outputs import Outputs
 from tabcast.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows, rows_of, run_sql, sample_data
+from tests.support import assert_same_rows, rows_of, run_sql, sample_data, write_data
 
 
 @pytest.fixture
@@ -59,6 +61,59 @@ def test_the_network_learns_and_is_kept(spark, out):
     assert out.model("model").stages[-1].getLayers() == [6, 122, 32, 2]
 
 
+def test_the_saved_network_scores_alone_and_keeps_its_history(spark, out, tmp_path):
+    data_dir = sample_data("sf0.001")
+    trained = survival.survival_network_prediction(spark, data_dir, out.out_dir)
+    assert_beats_the_commoner_label(by_passenger(trained).score, by_passenger(trained).survived)
+    losses = [loss for _, loss in rows_of(out.table("training_history"), "step_no", "log_loss")]
+    assert len(losses) > 2 and losses == sorted(losses, reverse=True)
+    assert out.table("agreement").first().agreement > 0.6
+
+    for name in ("passengers_test", "passenger_labels"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    alone = survival.survival_network_prediction(spark, str(tmp_path), model_dir=out.out_dir)
+    assert rows_of(alone) == rows_of(trained)
+
+
+def test_each_fold_is_measured_by_the_best_model_of_the_others(spark, awkward_data):
+    train = model_inputs(awkward_data, "train").query("is_complete and label in (0, 1)")
+    inputs = train[list(features.PLAIN_FEATURES)].assign(intercept=1).to_numpy()
+    labels, expected = train.label.to_numpy(), []
+    for fold in range(5):
+        held, weights = train.index % 5 == fold, np.zeros(7)
+        for _ in range(25):
+            chance = 1 / (1 + np.exp(-inputs @ weights))
+            curvature = inputs.T * (chance * (1 - chance) * ~held) @ inputs
+            weights += np.linalg.solve(curvature, inputs.T @ ((labels - chance) * ~held))
+        guess = labels[~held].mean() > 0.5
+        measures = (chance > 0.5) == labels, (chance - labels) ** 2, labels == guess
+        expected.append((fold, sum(~held), sum(held), *(each[held].mean() for each in measures)))
+    found = rows_of(survival.survival_holdout_accuracy(spark, awkward_data))
+    np.testing.assert_allclose(found, expected, atol=1e-6)
+
+
+def test_a_lone_fold_cannot_be_measured(spark, tmp_path):
+    # A made-up passenger.
+    only = (-1, 1, 3, "Doe, Mr. J", "male", 30.0, 0, 0, "1", 7.0, None, "S")
+    found = survival.survival_holdout_accuracy(spark, write_data(tmp_path, passengers_train=[only]))
+    assert rows_of(found) == [(4, 0, 1, None, None, None)]
+
+
+def test_the_limit_on_levels_is_a_parameter(spark, awkward_data):
+    with pytest.raises(ValueError, match="more than 3 levels"):
+        features.passenger_one_hot(spark, awkward_data, max_levels=3)
+
+
+def test_the_quarantine_says_where_each_bad_passenger_line_stood(spark, tmp_path, out):
+    # Made-up lines, the last one deliberately cut off.
+    texts = ["header", '7,3,"Doe, Mr. J",male,,0,0,007,7.25,,Q', '8,3,"Roe, Mrs']
+    lines = [(10 + no, "test", "b.csv", no, text) for no, text in enumerate(texts, 1)]
+    passenger_csv_ingest(spark, write_data(tmp_path / "in", csv_lines=lines), out.out_dir)
+    assert rows_of(out.table("accepted"), "passenger_id", "passenger_name") == [(7, "Doe, Mr. J")]
+    found = rows_of(out.table("quarantine"), "file_name", "line_no", "line_text")
+    assert found == [("b.csv", 3, texts[2])]
+
+
 def test_the_encoded_model_holds_up_on_the_test_passengers(spark):
     data_dir = sample_data("sf0.001")
     labels = run_sql(sql.PASSENGER_UNION, data_dir).to_pandas()
