@@ -16,8 +16,7 @@ from tabcast.llm.queries import BYTE_TOKENIZER, TOXIC_FROM, read_corpus_table, t
 from tabcast.llm.secret_scan import SecretLedger
 from tabcast.llm.simhash import drop_near_duplicates
 from tabcast.llm.tokenizer_files import tokenizer_file
-from tabcast.sources.outputs import Outputs
-from tabcast.sources.scratch import scratch_path
+from tabcast.sources.outputs import Outputs, default_out_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +58,9 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's documents, and return the packed pieces.
 
     Each stage's result is stored as Parquet under its name and read back for the next, in
-    ``out_dir`` or else in the session's shared folder.
+    ``out_dir`` or else in the folder ``corpus`` under the session's output root.
     """
-    outputs = Outputs(spark, out_dir or scratch_path(spark, "corpus"))
+    outputs = Outputs(spark, out_dir or default_out_dir(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = outputs.write_table(name, stage(spark, docs, sf_dir))
