@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabcast.llm.frames import ROW, salted_lookup, unwrap, wrap
 from tabcast.operators.broadcasting import fits_broadcast
+from tabcast.operators.joins import prune_to_keys
 from tabcast.sources import filesystem
 from tabcast.sources.scratch import materialize, scratch_path
 
@@ -115,8 +116,8 @@ class SecretLedger:
         pairs = unseen.agg(F.sum(F.array_size(rules))).first()[0]
         if not pairs:
             return 0
-        if fits_broadcast(unseen):
-            blobs = blobs.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
+        if filesystem.exists(self.spark, self.path):
+            blobs = prune_to_keys(blobs, unseen, ["blob"])
         work = blobs.dropDuplicates(["blob"]).join(unseen, "blob").withColumn("rules", rules)
         entries = work.mapInArrow(partial(_scan, self.rules), _ENTRY_TYPE)
         entries.write.mode("append").parquet(self.path)
