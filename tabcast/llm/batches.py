@@ -49,6 +49,8 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     firsts = np.flatnonzero(np.diff(slots, prepend=-1))
     for start, end in pairwise([*firsts, len(texts)]):
         yield texts[start:end]
+    # Spark keeps idle workers alive, and Arrow's allocator would hold on to their peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
