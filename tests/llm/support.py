@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
+from tabcast.llm.tokenizer_files import FOLDER_VARIABLE
 from tests.support import sample_data
 
 DOCS = "doc_id bigint, text string"
 
+NEEDS_TOKENIZERS = pytest.mark.skipif(
+    FOLDER_VARIABLE not in os.environ, reason=f"Set {FOLDER_VARIABLE} to the tokenizers' folder"
+)
+
 # Deliberately awkward texts, made up for the tests.
 ODD_TEXTS = [
     None,

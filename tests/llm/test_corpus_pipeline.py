@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from tabcast.llm.secret_scan import RULES
 from tabcast.sources.outputs import Outputs
-from tests.llm.support import ODD_TEXTS, sample_rows
+from tests.llm.support import NEEDS_TOKENIZERS, ODD_TEXTS, sample_rows
 from tests.support import sample_data
 
+pytestmark = NEEDS_TOKENIZERS
+
 
 def write_corpus(folder, documents, labels):
     for name, rows in {"documents": documents, "labels": labels}.items():

@@ -12,9 +12,19 @@ from tabcast.llm.packing import assemble_sequences, document_pieces, pack_pieces
 from tabcast.llm.queries import BYTE_TOKENIZER, packed_pieces
 from tabcast.llm.token_ids import token_ids
 from tabcast.llm.tokenizer_files import tokenizer_file
-from tests.llm.support import DOCS, ODD_TEXTS, ids_of, jumbled_texts, mixed_texts, sample_rows
+from tests.llm.support import (
+    DOCS,
+    NEEDS_TOKENIZERS,
+    ODD_TEXTS,
+    ids_of,
+    jumbled_texts,
+    mixed_texts,
+    sample_rows,
+)
 from tests.support import rows_of, sample_data
 
+pytestmark = NEEDS_TOKENIZERS
+
 
 def library_ids(texts, name=BYTE_TOKENIZER):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
