@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -81,7 +82,9 @@ def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     own = spark.newSession()
     for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        # Spark refuses the settings of the context, which both sessions share anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
     own.conf.set("spark.sql.shuffle.partitions", str(partitions))
     stream.createGlobalTempView(view)
     try:

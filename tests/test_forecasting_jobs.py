@@ -13,6 +13,7 @@ from tabcast.models.boosting import BoostingSettings
 from tabcast.models.recurrent import RecurrentSettings
 from tabcast.operators.blending import normalized
 from tabcast.plans.forecasting import blend, boosted, monthly_run, sequence, sql, submission
+from tabcast.plans.forecasting.history import monthly_count_pivot
 from tabcast.sources import filesystem
 from tabcast.sources.outputs import Outputs
 from tests.awkward import awkward_tables
@@ -98,6 +99,11 @@ def test_the_sequence_forecast_follows_the_latest_month_without_repeating_it(spa
     assert len(never_sold) > 100 and never_sold.item_cnt_month.nunique() == 1
 
 
+def test_the_pivot_takes_another_aggregate(spark, tmp_path):
+    data_dir = write_data(tmp_path, daily_sales=[(None, 1, 7, 8, 1.0, units) for units in (2, 5)])
+    assert rows_of(monthly_count_pivot(spark, data_dir, 1, "max")) == [(7, 8, 0, 5)]
+
+
 def test_dropped_rows_stay_out_of_the_series(spark, tmp_path):
     data_dir = write_data(
         tmp_path,

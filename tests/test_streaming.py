@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabcast.operators.broadcasting import LIMIT_SETTING
 from tabcast.plans.passengers.survival import fit_survival_model, score_passengers
 from tabcast.sources.tables import read_table
-from tabcast.streaming.jobs import read_table_stream
+from tabcast.streaming.jobs import read_table_stream, with_state_partitions
 from tabcast.streaming.passengers import score_arriving_passengers
 from tabcast.streaming.sales import collect_unusual_sales, track_forecast_inputs, track_shop_revenue
 from tests.awkward import awkward_tables
-from tests.support import rows_of, write_rows
+from tests.support import rows_of, settings, write_rows
 
 TABLES = awkward_tables()
 SALES = [
@@ -141,3 +142,14 @@ def test_a_file_without_a_column_is_refused_until_corrected(spark, static, tmp_p
     assert rows_of(job().result()) == []
     pq.write_table(sound, file)
     assert rows_of(job().catch_up()) == [(key, 2, 5.0)]
+
+
+def test_a_stream_of_its_own_keeps_the_callers_settings(spark, tmp_path):
+    sales = read_table_stream(spark, tmp_path, "daily_sales")
+    guard = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    chosen = {"spark.checkpoint.dir": str(tmp_path), LIMIT_SETTING: "123"}
+    with settings(spark, {guard: "false"}), settings(spark, chosen):
+        with settings(spark, {guard: "true"}):
+            own = with_state_partitions(sales, 3).sparkSession.conf
+    assert (own.get(LIMIT_SETTING), own.get("spark.sql.shuffle.partitions")) == ("123", "3")
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
