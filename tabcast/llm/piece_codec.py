@@ -128,12 +128,12 @@ class _Encoder:
 
     def _compatible(self, left: str, right: str) -> bool:
         """Whether merging their joined text gives these two again. ``left`` is empty at a start."""
-        verdict = self._checked.get((left, right))
-        if verdict is None:
-            verdict = self._merge(left + right) == ([left, right] if left else [right])
+        fits = self._checked.get((left, right))
+        if fits is None:
+            fits = self._merge(left + right) == ([left, right] if left else [right])
             if len(self._checked) < _REMEMBERED_PAIRS:
-                self._checked[left, right] = verdict
-        return verdict
+                self._checked[left, right] = fits
+        return fits
 
     def _merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scored piece, leftmost first, while any do."""
