@@ -4,11 +4,15 @@ A vector's code holds the signs of its coordinates after a random rotation, and
 factor is the cosine between the vector and the corner of the cube that the code stands for. The
 error of an estimate has a known distribution whatever the data. See Gao and Long, "RaBitQ:
 quantizing high-dimensional vectors with a theoretical error bound" (2024).
+
+Two codes under independent rotations have independent errors. Their product is thus unbiased too,
+and a pair can be judged with neither vector at hand.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -16,6 +20,13 @@ import numpy as np
 _LEAST_BITS = 256
 _WIDEST_BAND = 40
 _MOST_BANDS = 4096
+_ROWS_AT_ONCE = 256
+
+# Estimates are taken in single precision, so the bound leaves this much room for rounding.
+_ROUNDING = 1e-4
+
+Coded = tuple[np.ndarray, np.ndarray]
+"""The packed codes of some vectors, and their correction factors."""
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -34,7 +45,7 @@ class Quantizer:
         basis, triangle = np.linalg.qr(draws)
         self._rotation = basis * np.sign(np.diag(triangle))
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, units: np.ndarray) -> Coded:
         """The packed codes and the correction factors of unit vectors."""
         rotated = units @ self._rotation.T
         return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
@@ -49,9 +60,16 @@ class Quantizer:
 
         It falls short with a probability of at most ``risk``.
         """
+        return cosine - math.sqrt(1 - cosine**2) * self.errors(factors, risk)
+
+    def errors(self, factors: np.ndarray, risk: float) -> np.ndarray:
+        """For each code, how far an estimate may fall short per unit of the partner's length.
+
+        Only the partner's part at right angles to the coded vector counts. A greater shortfall has
+        a probability of at most ``risk``.
+        """
         slopes = np.sqrt(np.maximum(1 - factors**2, 0)) / factors
-        reach = math.sqrt(-2 * math.log(risk) * (1 - cosine**2) / (self.bits - 1))
-        return cosine - reach * slopes
+        return slopes * math.sqrt(-2 * math.log(risk) / (self.bits - 1))
 
     def plan_bands(self, tiles: float, cosine: float, risk: float) -> tuple[int, int]:
         """The number and width of the bands of code bits that search this many tiles cheapest.
@@ -80,3 +98,33 @@ class Quantizer:
         for place in (places.T * self.bits).astype(int):
             keys = keys << 1 | bits[:, place]
         return keys
+
+
+class PairQuantizer:
+    """Two independent rotations: one codes the ``left`` vector of a pair, one the ``right``."""
+
+    def __init__(self, dimension: int, seed: int):
+        self.left, self.right = Quantizer(dimension, 2 * seed), Quantizer(dimension, 2 * seed + 1)
+
+    def undecided(
+        self, left: Coded, right: Coded, cosine: float, risk: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of the pairs that may reach the cosine, for a few left vectors at a time.
+
+        A pair that reaches it is left out with a probability of at most ``risk``. Half of that is
+        spent on the left estimator's product with the true right vector, and half on estimating
+        that product from the right code.
+        """
+        (left_codes, left_factors), (right_codes, right_factors) = left, right
+        lefts = self.left.estimators(left_codes, left_factors)
+        floors = self.left.lowest_estimates(left_factors, cosine, risk / 2)
+        across = np.sqrt(np.maximum((lefts**2).sum(axis=1) - np.maximum(floors, 0) ** 2, 0))
+        rights = self.right.estimators(right_codes, right_factors)
+        errors = self.right.errors(right_factors, risk / 2)
+        # With one more coordinate, the product is the estimate plus the right code's allowance.
+        lefts = np.column_stack([lefts, across]).astype(np.float32)
+        rights = np.column_stack([rights, errors]).astype(np.float32)
+        for start in range(0, len(lefts), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            rows, columns = np.nonzero(lefts[some] @ rights.T >= floors[some, None] - _ROUNDING)
+            yield start + rows, columns

@@ -1,9 +1,11 @@
 """Near-duplicate embeddings: groups of vectors that a high cosine links.
 
-Copies are searched once. Each distinct vector gets a binary code and a correction factor, which
-are stored with it. A search task takes two tiles of bounded size, estimates their cosines from the
-codes of one, and recomputes exactly only the pairs that the confidence bound cannot rule out. It
-returns a count and a spanning link per vector, never the pairs, so dense groups stay cheap to ship.
+Copies are searched once. Each distinct vector is stored with a binary code and a correction factor
+for either side of a pair. The search then works on pairs of tiles of bounded size, in two passes.
+The first ships codes alone: it estimates the cosines and finds the vectors that are in a pair which
+the confidence bound cannot rule out. The second fetches just those vectors and recomputes their
+undecided pairs exactly. Both return one row per vector, never the pairs, so dense groups stay cheap
+to ship.
 
 Where it saves work, a label's vectors first go into buckets by bands of their code bits, which
 keeps the search below quadratic. Every bucket is cut into as many tiles as it needs.
@@ -21,16 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcast.llm.batches import as_bytes
-from tabcast.llm.binary_codes import Quantizer, unit_rows
+from tabcast.llm.binary_codes import Coded, PairQuantizer, unit_rows
 from tabcast.llm.components import Forest, smallest_reachable
 from tabcast.llm.frames import salted_lookup
 from tabcast.sources.scratch import materialize
 
 _FOUND = "node bigint, root bigint, partners bigint"
-_ROWS_AT_ONCE = 256
-
-# Estimates are taken in single precision, so the bound leaves this much room for rounding.
-_ROUNDING = 1e-4
+_CODED = "left_code binary, left_factor double, right_code binary, right_factor double"
+_CODE_COLUMNS = ("left_code", "left_factor", "right_code", "right_factor")
+_TILE_PAIR = ("bucket", "left", "right")
 
 
 def embedding_groups(
@@ -64,8 +65,7 @@ def embedding_groups(
     rows = vectors.select(F.col(id_col), F.col(vector_col), label).toDF("id", "vector", "label")
     rows = rows.withColumn("content", F.when(_is_usable(), _digest("label", "vector")))
     coded = materialize(_distinct_coded(rows, search))
-    tile_pairs = _tile_pairs(coded, search).groupBy("bucket", "left", "right")
-    found = materialize(tile_pairs.applyInArrow(lambda tiles: search.compare(tiles), _FOUND))
+    found = materialize(_linked(coded, search))
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
@@ -94,20 +94,30 @@ def _digest(*columns: Column | str) -> Column:
 
 
 def _distinct_coded(rows: DataFrame, search: _Search) -> DataFrame:
-    """Each distinct vector of a label, with its number of copies, its code and its factor."""
+    """Each distinct vector of a label, with its number of copies, its codes and its factors."""
     distinct = (
         rows.where(F.col("content").isNotNull())
         .groupBy("content", _digest("label", F.array_size("vector")).alias("family"), "vector")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    encode = F.arrow_udf(lambda values: search.encode(values), "code binary, factor double")
+    encode = F.arrow_udf(lambda values: search.encode(values), _CODED)
     coded = distinct.withColumns({"node": F.monotonically_increasing_id(), "q": encode("vector")})
-    return coded.select("*", "q.*").drop("q")
+    return coded.select("*", F.array_size("vector").alias("dimension"), "q.*").drop("q")
+
+
+def _linked(coded: DataFrame, search: _Search) -> DataFrame:
+    """For each tile pair, its linked vectors with their ``partners`` and a ``root`` among them."""
+    tiles = _tile_pairs(coded, search)
+    undecided = tiles.groupBy(*_TILE_PAIR).applyInArrow(
+        lambda pair: search.screen(pair), tiles.schema
+    )
+    fetched = undecided.join(coded.select("node", "copies", "vector"), "node")
+    return fetched.groupBy(*_TILE_PAIR).applyInArrow(lambda pair: search.compare(pair), _FOUND)
 
 
 def _tile_pairs(coded: DataFrame, search: _Search) -> DataFrame:
-    """Each vector once for every pair of tiles, ``left`` and ``right``, that it takes part in."""
-    codes = coded.select("node", "family", "code", F.array_size("vector").alias("dimension"))
+    """Each vector's codes once for every pair of tiles, ``left`` and ``right``, that it is in."""
+    codes = coded.select("node", "family", "left_code", "dimension")
     banded = _with_size(codes, "family").mapInArrow(
         search.assign_bands, "node bigint, family binary, band bigint, width bigint, key bigint"
     )
@@ -116,7 +126,7 @@ def _tile_pairs(coded: DataFrame, search: _Search) -> DataFrame:
     tiles = F.ceil(F.col("size") / search.tile_size)
     tiled = placed.where(F.col("size") > 1).withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     return (
-        tiled.join(coded.select("node", "copies", "vector", "code", "factor"), "node")
+        tiled.join(coded.select("node", "dimension", *_CODE_COLUMNS), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")})
         .drop("size", "other")
@@ -135,22 +145,24 @@ class _Search:
     risk: float
     tile_size: int
     seed: int
-    quantizers: dict[int, Quantizer] = field(default_factory=dict, compare=False)
+    quantizers: dict[int, PairQuantizer] = field(default_factory=dict, compare=False)
 
-    def quantizer(self, dimension: int) -> Quantizer:
+    def quantizer(self, dimension: int) -> PairQuantizer:
         if dimension not in self.quantizers:
-            self.quantizers[dimension] = Quantizer(dimension, self.seed)
+            self.quantizers[dimension] = PairQuantizer(dimension, self.seed)
         return self.quantizers[dimension]
 
     def encode(self, vectors: pa.Array) -> pa.Array:
         dimensions = pc.list_value_length(vectors).to_numpy()
-        codes, factors = np.empty(len(vectors), object), np.empty(len(vectors))
+        codes, factors = np.empty((2, len(vectors)), object), np.empty((2, len(vectors)))
         for dimension in np.unique(dimensions).tolist():
             rows = np.flatnonzero(dimensions == dimension)
-            packed, factors[rows] = self.quantizer(dimension).encode(_units(vectors.take(rows)))
-            codes[rows] = np.array([code.tobytes() for code in packed], object)
-        fields = [pa.array(codes, pa.binary()), pa.array(factors)]
-        return pa.StructArray.from_arrays(fields, ["code", "factor"])
+            units, pair = _units(vectors.take(rows)), self.quantizer(dimension)
+            for side, quantizer in enumerate((pair.left, pair.right)):
+                packed, factors[side, rows] = quantizer.encode(units)
+                codes[side, rows] = np.array([code.tobytes() for code in packed], object)
+        left, right = (pa.array(side, pa.binary()) for side in codes)
+        return pa.StructArray.from_arrays([left, factors[0], right, factors[1]], _CODE_COLUMNS)
 
     def assign_bands(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,58 +170,80 @@ class _Search:
             kinds = np.stack([batch["dimension"].to_numpy(), scales], axis=1)
             for dimension, scale in np.unique(kinds, axis=0).tolist():
                 rows = batch.filter((kinds == (dimension, scale)).all(axis=1))
-                quantizer = self.quantizer(dimension)
+                quantizer, codes = self.quantizer(dimension).left, _codes(rows["left_code"])
                 tiles = 2**scale / self.tile_size
                 count, width = quantizer.plan_bands(tiles, self.threshold, self.risk)
-                for band, keys in enumerate(quantizer.band_keys(_codes(rows), count, width).T):
+                for band, keys in enumerate(quantizer.band_keys(codes, count, width).T):
                     columns = {"node": rows["node"], "family": rows["family"]}
                     columns |= {"band": np.full(len(rows), band)}
                     columns |= {"width": np.full(len(rows), width), "key": keys}
                     yield pa.record_batch(columns)
 
+    def screen(self, tiles: pa.Table) -> pa.Table:
+        """The rows of a tile pair whose codes leave a link possible."""
+        rows = _in_order(tiles)
+        undecided = np.zeros(len(rows), bool)
+        for left, right in self._undecided_pairs(rows):
+            undecided[left] = undecided[right] = True
+        return pa.table(rows.filter(undecided))
+
     def compare(self, tiles: pa.Table) -> pa.Table:
         """For each linked vector of a tile pair, the rows it links with and one of its group."""
-        [rows] = tiles.sort_by("tile").combine_chunks().to_batches()
-        quantizer = self.quantizer(len(rows["vector"][0]))
+        rows = _in_order(tiles)
         copies, nodes = rows["copies"].to_numpy(), rows["node"].to_numpy()
-        band, width = rows["band"][0].as_py(), rows["width"][0].as_py()
-        earlier_keys = quantizer.band_keys(_codes(rows), band, width).T
+        units = _units(rows["vector"])
         partners, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
-        for left, right in self._linked_pairs(rows, quantizer):
-            # A pair counts only in the first band on which it agrees.
-            for keys in earlier_keys:
-                new = keys[left] != keys[right]
-                left, right = left[new], right[new]
+        for left, right in self._undecided_pairs(rows):
+            linked = _cosines(units, left, right) >= self.threshold
+            left, right = left[linked], right[linked]
             np.add.at(partners, left, copies[right])
             np.add.at(partners, right, copies[left])
             forest.link(left, right)
         found = pa.table({"node": nodes, "root": nodes[forest.roots], "partners": partners})
         return found.filter(partners > 0)
 
-    def _linked_pairs(
-        self, rows: pa.RecordBatch, quantizer: Quantizer
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        tile = rows["tile"].to_numpy()
-        lefts = np.flatnonzero(tile == rows["left"][0].as_py())
-        rights = np.flatnonzero(tile == rows["right"][0].as_py())
-        units, codes, factors = _units(rows["vector"]), _codes(rows), rows["factor"].to_numpy()
-        probes = units[rights].T.astype(np.float32)
-        lowest = quantizer.lowest_estimates(factors, self.threshold, self.risk) - _ROUNDING
-        for start in range(0, len(lefts), _ROWS_AT_ONCE):
-            some = lefts[start : start + _ROWS_AT_ONCE]
-            estimates = quantizer.estimators(codes[some], factors[some]).astype(np.float32) @ probes
-            undecided = (estimates >= lowest[some, None]) & (some[:, None] < rights)
-            in_left, in_right = undecided.any(axis=1), undecided.any(axis=0)
-            left, right = some[in_left], rights[in_right]
-            exact = units[left] @ units[right].T
-            linked = np.nonzero(undecided[np.ix_(in_left, in_right)] & (exact >= self.threshold))
-            if len(linked[0]):
-                yield left[linked[0]], right[linked[1]]
+    def _undecided_pairs(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that the codes cannot rule out. Each is found in one tile pair alone."""
+        [shared] = rows.slice(0, 1).to_pylist()
+        quantizer, tile = self.quantizer(shared["dimension"]), rows["tile"].to_numpy()
+        lefts, rights = (np.flatnonzero(tile == shared[side]) for side in ("left", "right"))
+        if not len(lefts) or not len(rights):
+            return
+        sides = _coded(rows, "left", lefts), _coded(rows, "right", rights)
+        codes = _codes(rows["left_code"])
+        earlier_keys = quantizer.left.band_keys(codes, shared["band"], shared["width"]).T
+        for in_left, in_right in quantizer.undecided(*sides, self.threshold, self.risk):
+            left, right = lefts[in_left], rights[in_right]
+            left, right = left[left < right], right[left < right]
+            # A pair counts only in the first band on which it agrees.
+            for keys in earlier_keys:
+                new = keys[left] != keys[right]
+                left, right = left[new], right[new]
+            if len(left):
+                yield left, right
+
+
+def _in_order(tiles: pa.Table) -> pa.RecordBatch:
+    """The rows in a fixed order, so that both passes put the same vector of a pair on the left."""
+    ordered = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
+    [rows] = ordered.combine_chunks().to_batches()
+    return rows
+
+
+def _cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact cosines of these pairs, by one product of the vectors that occur in them."""
+    lefts, in_lefts = np.unique(left, return_inverse=True)
+    rights, in_rights = np.unique(right, return_inverse=True)
+    return (units[lefts] @ units[rights].T)[in_lefts, in_rights]
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
     return unit_rows(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
-def _codes(rows: pa.RecordBatch) -> np.ndarray:
-    return as_bytes(rows["code"])[0].reshape(len(rows), -1)
+def _codes(values: pa.Array) -> np.ndarray:
+    return as_bytes(values)[0].reshape(len(values), -1)
+
+
+def _coded(rows: pa.RecordBatch, side: str, chosen: np.ndarray) -> Coded:
+    return _codes(rows[f"{side}_code"])[chosen], rows[f"{side}_factor"].to_numpy()[chosen]

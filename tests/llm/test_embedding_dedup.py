@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabcast.llm import sql
-from tabcast.llm.binary_codes import Quantizer, unit_rows
+from tabcast.llm.binary_codes import PairQuantizer, Quantizer, unit_rows
 from tabcast.llm.embedding_dedup import embedding_groups
 from tabcast.llm.queries import embedding_duplicates
 from tests.llm.support import smallest_linked
@@ -102,3 +102,35 @@ def test_the_bound_rules_out_unrelated_pairs():
     estimates = quantizer.estimators(codes, factors) @ units.T
     undecided = estimates >= quantizer.lowest_estimates(factors, 0.93, 1e-6)[:, None]
     assert np.array_equal(undecided, np.eye(500))
+
+
+def undecided_pairs(quantizer, left, right, cosine, risk):
+    coded = quantizer.left.encode(left), quantizer.right.encode(right)
+    return {pair for found in quantizer.undecided(*coded, cosine, risk) for pair in zip(*found)}
+
+
+@pytest.mark.parametrize("cosine", [0.02, 0.5, 0.93, 1.0])
+def test_two_codes_estimate_without_bias_and_keep_a_pair_at_the_threshold(cosine):
+    left, right = np.zeros((2, 1, 16))
+    left[0, 0], right[0, :2] = 1, (cosine, np.sqrt(1 - cosine**2))
+    estimates, kept = [], []
+    for seed in range(500):
+        quantizer = PairQuantizer(16, seed)
+        [a] = quantizer.left.estimators(*quantizer.left.encode(left))
+        [b] = quantizer.right.estimators(*quantizer.right.encode(right))
+        estimates.append(a @ b)
+        kept.append(len(undecided_pairs(quantizer, left, right, cosine, risk=0.05)))
+    assert np.mean(estimates) == pytest.approx(cosine, abs=4 * np.std(estimates) / np.sqrt(500))
+    assert np.mean(kept) >= 0.95
+
+
+def test_codes_alone_rule_out_nearly_all_unrelated_pairs():
+    units = unit_rows(np.random.default_rng(0).standard_normal((1000, 64)))
+    pairs = undecided_pairs(PairQuantizer(64, 0), units, units, 0.93, risk=1e-6)
+    assert pairs >= {(n, n) for n in range(1000)} and len(pairs) < 1020
+
+
+def test_tiles_that_no_vector_falls_into_do_no_harm(table):
+    vectors, labels = clustered(12, 1, centres=2)
+    found = embedding_groups(as_table(table, vectors, labels), tile_size=1)
+    assert rows_of(found) == brute_force(vectors, labels)
