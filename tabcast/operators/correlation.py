@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations_with_replacement, islice
 from statistics import median_low
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ Pair = tuple[int, int]
 
 _CENTRING_ROWS = 101
 
+# With more columns, the aggregate has too many sums to run as one piece of generated code.
+_MOST_AGGREGATED_COLUMNS = 7
+
 # A spread below this share of the raw sum of squares has lost too many digits to cancellation.
 _LEAST_SPREAD = 1e-4
 
@@ -29,15 +34,15 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
     One ungrouped aggregate takes six sums per pair, of values centred on a typical one. A pair
     whose rows lie too far from those centres for the sums to be accurate is measured again, with
-    running moments. So the centres affect only the time.
+    running moments. So the centres affect only the time. For a wide table, each task takes the
+    same sums as matrix products.
     """
     columns = list(columns or numeric_columns(df))
     doubles = [F.col(name).cast("double").alias(f"v{n}") for n, name in enumerate(columns)]
     numbers = df.select(doubles)
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     found, doubtful = {}, []
-    for pair, sums in _aggregate(_centred(numbers), {pair: _sums(*pair) for pair in pairs}).items():
-        count, x, y, xx, yy, xy = sums
+    for pair, (count, x, y, xx, yy, xy) in _pair_sums(_centred(numbers), pairs).items():
         if count < 2 or not xx or not yy:
             found[pair] = count, None
             continue
@@ -75,6 +80,33 @@ def _centred(numbers: DataFrame) -> DataFrame:
     return numbers.select([(F.col(name) - centre(name)).alias(name) for name in numbers.columns])
 
 
+def _pair_sums(centred: DataFrame, pairs: list[Pair]) -> dict[Pair, tuple]:
+    """Each pair's number of rows, and its sums of either value, either square and the product."""
+    width = len(centred.columns)
+    if width <= _MOST_AGGREGATED_COLUMNS:
+        return _aggregate(centred, {pair: _sums(*pair) for pair in pairs})
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums, squares, products = np.zeros((4, width, width))
+        for batch in batches:
+            present = np.array([np.asarray(column.is_valid()) for column in batch.columns], float)
+            values = np.array([column.fill_null(0).to_numpy() for column in batch.columns])
+            counts += present @ present.T
+            sums += values @ present.T
+            squares += values**2 @ present.T
+            products += values @ values.T
+        a, b = np.transpose(pairs)
+        totals = {"pair": np.arange(len(pairs)), "n": counts[a, b].astype(np.int64)}
+        totals |= {"x": sums[a, b], "y": sums[b, a], "xx": squares[a, b], "yy": squares[b, a]}
+        yield pa.record_batch(totals | {"xy": products[a, b]})
+
+    by_task = centred.mapInArrow(
+        multiply, "pair bigint, n bigint, x double, y double, xx double, yy double, xy double"
+    )
+    totals = by_task.groupBy("pair").sum(*by_task.columns[1:]).collect()
+    return dict.fromkeys(pairs, (0,) * 6) | {pairs[row.pair]: row[1:] for row in totals}
+
+
 def _sums(first: int, second: int) -> list[Column]:
     x, y = _where_both(first, second)
     terms = x, y, f"{x} * v{first}", f"{y} * v{second}", f"v{first} * v{second}"

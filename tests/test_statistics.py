@@ -104,6 +104,19 @@ def test_correlation_skips_incomplete_pairs_and_constant_columns(table):
     assert found["a", "c"] == [4, None]
 
 
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_correlations_of_a_wide_table_with_gaps_match_pandas(table, random, count):
+    values = random.normal(size=(count, 1)) + random.normal(size=(count, 12))
+    values[:, 0], values[:, 1] = 0.1, 2**40 + 1e6 * values[:, 1]
+    gaps = random.random(values.shape) < np.linspace(0, 1, 12)
+    schema = ", ".join(f"c{n:02d} double" for n in range(12))
+    wide = table(schema, np.where(gaps, None, values).tolist()).repartition(3)
+    found = corr_matrix(wide).orderBy("column_a", "column_b").toPandas()
+    expected = wide.toPandas().astype(float).corr().to_numpy()
+    np.testing.assert_allclose(found.correlation.astype(float), expected.ravel(), atol=1e-9)
+    assert list(found.pair_rows) == list(((1 - gaps).T @ (1 - gaps)).ravel())
+
+
 def test_correlation_holds_for_large_ids_and_for_rows_far_from_the_first(table, random):
     steps = random.integers(0, 1000, 400)
     noisy = steps + random.normal(0, 200, 400)
