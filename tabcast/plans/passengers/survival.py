@@ -121,17 +121,23 @@ def network_batch_scoring(
 
 @job
 def survival_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, classifier: str = "logistic"
 ) -> DataFrame:
     """Train the classifier, score the test passengers and compare with their stand-in labels.
 
     Delivers the ``scores``, the ``predictions`` as CSV, the ``agreement`` that the CSV shows when
     read back, the test passengers' ``scoring_coverage``, and the ``training_accuracy``, whose
-    unscored rows are those left out of training.
+    unscored rows are those left out of training. The ``classifier`` is ``logistic`` or
+    ``network``; the latter also delivers its ``model`` and ``training_history``.
     """
     train = read_table(spark, data_dir, "passengers_train")
-    model = fit_survival_model(train).model
     outputs = Outputs(spark, out_dir)
+    if classifier == "logistic":
+        model = fit_survival_model(train).model
+    elif classifier == "network":
+        model = keep_survival_network(train, outputs)
+    else:
+        raise ValueError(f"The classifier must be 'logistic' or 'network', not {classifier!r}")
     in_training = accuracy(score_passengers(model, train), "survived", "score")
     writes = {
         "accuracy": partial(outputs.write_table, "training_accuracy", in_training),

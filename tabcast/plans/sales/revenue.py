@@ -21,10 +21,19 @@ _SELLER = ["scope", "group_id"]
 
 
 @job
-def monthly_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean units and revenue per month, shop and item. Idle months get no row."""
-    monthly = SalesTables.read(spark, data_dir).monthly()
-    return monthly.select(*MONTH_SHOP_ITEM, "item_cnt_month", "revenue")
+def monthly_item_rollup(spark: SparkSession, data_dir: str, aggregate: str = "sum") -> DataFrame:
+    """Clean units and revenue per month, shop and item. Idle months get no row.
+
+    ``aggregate`` may name another Spark aggregate of the clean rows, such as ``mean`` or ``max``.
+    """
+    tables = SalesTables.read(spark, data_dir)
+    if aggregate == "sum":
+        return tables.monthly().select(*MONTH_SHOP_ITEM, "item_cnt_month", "revenue")
+    groups = tables.clean().dropna(subset=MONTH_SHOP_ITEM).groupBy(*MONTH_SHOP_ITEM)
+    return groups.agg(
+        F.call_function(aggregate, "item_cnt_day").alias("item_cnt_month"),
+        F.call_function(aggregate, "revenue").alias("revenue"),
+    )
 
 
 def revenue_totals(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:

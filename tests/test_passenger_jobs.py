@@ -75,6 +75,16 @@ def test_the_saved_network_scores_alone_and_keeps_its_history(spark, out, tmp_pa
     assert rows_of(alone) == rows_of(trained)
 
 
+def test_the_prediction_job_takes_the_chosen_classifier(spark, out):
+    data_dir = sample_data("sf0.001")
+    scored = by_passenger(survival.survival_prediction(spark, data_dir, out.out_dir, "network"))
+    assert_beats_the_commoner_label(scored.score, scored.survived)
+    assert out.model("model").stages[-1].getLayers() == [6, 122, 32, 2]
+    assert out.table("training_accuracy").first().accuracy > 0.6
+    with pytest.raises(ValueError, match="classifier"):
+        survival.survival_prediction(spark, data_dir, out.out_dir, "forest")
+
+
 def test_each_fold_is_measured_by_the_best_model_of_the_others(spark, awkward_data):
     train = model_inputs(awkward_data, "train").query("is_complete and label in (0, 1)")
     inputs = train[list(features.PLAIN_FEATURES)].assign(intercept=1).to_numpy()

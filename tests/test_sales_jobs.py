@@ -19,6 +19,22 @@ def out(spark, tmp_path):
     return Outputs(spark, tmp_path / "out")
 
 
+@pytest.mark.parametrize(
+    "aggregate, expected", [("sum", (6, 70)), ("mean", (2, 70 / 3)), ("max", (4, 40))]
+)
+def test_the_rollup_takes_the_chosen_aggregate_of_clean_rows(spark, tmp_path, aggregate, expected):
+    days = [(0, 10.0, 4.0), (0, -1.0, 2.0), (0, 20.0, -3.0), (0, None, 1.0), (None, 5.0, 1.0)]
+    data_dir = write_data(
+        tmp_path,
+        daily_sales=[("01.01.2021", month, 1, 2, price, units) for month, price, units in days],
+        shops=[(1, "shop")],
+        item_catalog=[(2, "item", 3)],
+        item_categories=[(3, "category")],
+    )
+    found = rows_of(revenue.monthly_item_rollup(spark, data_dir, aggregate))
+    assert found == [pytest.approx((0, 1, 2, *expected))]
+
+
 def test_the_report_delivers_every_section(spark, awkward_data, out):
     report.sales_report(spark, awkward_data, out.out_dir)
     sections = {
