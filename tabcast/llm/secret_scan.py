@@ -142,11 +142,10 @@ class SecretLedger:
 
     def _joined(self, versions: DataFrame, text_col: str) -> DataFrame:
         self.scan(versions, text_col)
-        current = F.filter("found", lambda finding: finding.rule.isin(list(self.rules)))
-        hits = self._entries().withColumn("found", current).where(F.array_size("found") > 0)
-        merged = F.array_distinct(F.flatten(F.collect_set("found")))
+        entries = self._entries().select("blob", F.explode("found").alias("finding"))
+        current = entries.where(F.col("finding.rule").isin(list(self.rules))).groupBy("blob")
         # As text, the findings have a size that the broadcast check can measure.
-        hits = materialize(hits.groupBy("blob").agg(F.to_json(merged).alias("found")))
+        hits = materialize(current.agg(F.to_json(F.collect_set("finding")).alias("found")))
         rows = wrap(versions, blob=_address(F.coalesce(text_col, F.lit(""))))
         if fits_broadcast(hits):
             rows = rows.join(F.broadcast(hits), "blob", "left")
@@ -177,18 +176,22 @@ class SecretLedger:
 
 
 def _masked(text: Column, findings: Column, mask: str) -> Column:
-    def step(done: Column, finding: Column) -> Column:
-        before = text.substr(done.end + 1, finding.start - done.end)
-        masked = F.when(finding.start >= done.end, F.concat(done.text, before, F.lit(mask)))
-        end = F.greatest(done.end, finding.end)
-        return F.struct(masked.otherwise(done.text).alias("text"), end.alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, text.substr(done.end + 1, F.length(text)))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    masked = F.aggregate(findings, start, step, finish)
-    return F.when(F.array_size(findings) > 0, masked).otherwise(text)
+    """One walk through each text that has findings. ``substr`` would rescan it for each of them."""
+
+    def hide(whole: str, spans: list[dict]) -> str:
+        parts, done = [], 0
+        for span in spans:
+            if span["start"] >= done:
+                parts += whole[done : span["start"]], mask
+            done = max(done, span["end"])
+        return "".join([*parts, whole[done:]])
+
+    @F.arrow_udf("string")
+    def hide_all(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = ((whole.as_py(), spans.as_py()) for whole, spans in zip(texts, found))
+        return pa.array([whole and hide(whole, spans) for whole, spans in rows], pa.string())
+
+    return F.coalesce(hide_all(F.when(F.array_size(findings) > 0, text), findings), text)
 
 
 def _address(text: Column) -> Column:

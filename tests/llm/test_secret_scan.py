@@ -63,6 +63,11 @@ def test_secrets_are_masked_and_odd_texts_stay(spark, table, joins):
         assert rows_of(masked) == sorted(expected, key=lambda row: row[0])
 
 
+def test_a_long_dump_of_secrets_is_masked_whole(spark, table):
+    dump = table(DOCS, [(1, f"é {HEX}\n" * 100_000)])
+    assert SecretLedger(spark).redacted(dump).first().text == "é [SECRET]\n" * 100_000
+
+
 def test_only_unseen_pairs_of_a_text_and_a_rule_are_scanned(spark, table, tmp_path):
     history = [("a", 1, f"token={HEX}"), ("a", 2, "removed"), (None, 1, f"token={HEX}")]
     ledger = SecretLedger(spark, tmp_path / "ledger")
