@@ -97,9 +97,11 @@ def remove_repeated_chunks(
         return rows.join(listed, same, "left").select(ROW, numbers)
 
     chunks = chunking.chunks(text)
-    hashes = F.transform(chunks, _chunk_hash)
+    # A row is located before it is exploded, or its whole text would be hashed for every chunk.
     unique = (
-        rows.select(*located, F.posexplode(hashes).alias("number", "hash"))
+        rows.select(*located, F.transform(chunks, _chunk_hash).alias("hashes"))
+        .select(*identity, F.posexplode_outer("hashes").alias("number", "hash"))
+        .where(F.col("number").isNotNull())
         .groupBy("hash")
         .agg(F.count("*").alias("seen"), *[F.min(c).alias(c) for c in ("id", "digest", "number")])
         .where(F.col("seen") == 1)

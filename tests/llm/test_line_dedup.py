@@ -74,6 +74,11 @@ def test_a_shifted_passage_stays_once_and_own_lines_stay(table):
     assert all(removed >= 30 and text.count("own") == n for n, text, removed in later)
 
 
+def test_a_text_of_very_many_lines_matches_a_plain_walk(table):
+    rows = [(1, "\n".join(f"line {n % 150_000} of a long list" for n in range(200_000)))]
+    assert rows_of(remove_repeated_chunks(table(DOCS, rows))) == plain_dedup(rows)
+
+
 def test_equal_hashes_alone_remove_nothing(table, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_hash", lambda lines: F.array_size(lines))
     assert rows_of(remove_repeated_chunks(table(DOCS, planted()))) == plain_dedup(planted())
