@@ -160,8 +160,9 @@ def _joined_fingerprints(
         return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
     texts = docs.select(F.explode(F.array(*columns.values())).alias("text")).fillna("").distinct()
-    each_term = F.explode_outer(text_udf(lambda: term_lists, "array<bigint>")("text"))
-    terms = materialize(texts.select(address(F.col("text")).alias("key"), each_term.alias("term")))
+    each_term = text_udf(lambda: term_lists, "array<bigint>")("text").alias("terms")
+    addressed = texts.select(address(F.col("text")).alias("key"), each_term)
+    terms = materialize(addressed.select("key", F.explode_outer("terms").alias("term")))
     marked = salted_lookup(terms, lexicon.withColumn("listed", F.col("term")), "term", "key")
     listed = F.collect_list("listed")
     used = F.when(F.array_size(listed) > 0, listed).otherwise(F.collect_list("term"))

@@ -48,6 +48,13 @@ def test_a_joined_lexicon_gives_the_same_fingerprints(spark, docs, lexicon):
         assert rows_of(with_fingerprints(both, lexicon, columns)) == broadcast
 
 
+def test_a_joined_lexicon_takes_a_text_of_very_many_terms(spark, table, lexicon):
+    long = table(DOCS, [(1, " ".join(f"term{n}" for n in range(200_000)))])
+    broadcast = rows_of(with_fingerprints(long, lexicon), "fingerprint")
+    with settings(spark, NO_BROADCAST):
+        assert rows_of(with_fingerprints(long, lexicon), "fingerprint") == broadcast
+
+
 def test_likeness_falls_with_the_share_of_changed_words(table, docs):
     texts = {row["text"]: None for row in sample_rows("documents")}
     words = [text.split() for text in texts if len(set(text.split())) > 100]
