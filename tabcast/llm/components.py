@@ -2,7 +2,8 @@
 
 A task that finds links first reduces them to a spanning forest, so a dense group costs one link
 per member. Spark then contracts the graph until no link is left, after Łącki, Mirrokni and
-Włodarczyk, "Connected components at scale via local contractions" (2018).
+Włodarczyk, "Connected components at scale via local contractions" (2018). Each pass counts the
+links of every node, and salts those of the hubs before it joins on them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcast.llm.frames import salted_lookup
+from tabcast.llm.hot_keys import ROWS_PER_SHARE, HotKeys
 from tabcast.sources.scratch import materialize, temporary_table
 
 
@@ -36,23 +38,28 @@ class Forest:
                 self.roots = higher
 
 
-def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def smallest_reachable(
+    nodes: DataFrame, links: DataFrame, hub_links: int = ROWS_PER_SHARE
+) -> DataFrame:
     """``nodes`` with ``component_id``: the smallest ``id`` that links lead to, or the node's own.
 
     ``nodes`` has a unique bigint ``node`` and an ``id``. ``links`` has the nodes ``a`` and ``b``;
     their order, repeats and loops do not matter. The number of passes grows with the logarithm of
-    a component's size, whatever its shape.
+    a component's size, whatever its shape. A node's links are joined in shares of about
+    ``hub_links``, which has no effect on the result.
     """
     with ExitStack() as tables:
         edges = tables.enter_context(temporary_table(_simplified(links)))
         contractions = []
         while not edges.isEmpty():
-            labels = tables.enter_context(temporary_table(_labels(edges, len(contractions))))
-            edges = tables.enter_context(temporary_table(_contracted(edges, labels)))
+            labels, hubs = _labels(edges, len(contractions), hub_links)
+            labels = tables.enter_context(temporary_table(labels))
+            edges = tables.enter_context(temporary_table(_contracted(edges, labels, hubs)))
             contractions.append(labels)
         if not contractions:
             return nodes.withColumn("component_id", F.col("id"))
-        members = materialize(_composed(contractions).join(nodes.select("node", "id"), "node"))
+        final = _composed(contractions, hub_links)
+        members = materialize(final.join(nodes.select("node", "id"), "node"))
     smallest = members.groupBy("label").agg(F.min("id").alias("component_id"))
     linked = salted_lookup(members, smallest, "label", "node").select("node", "component_id")
     joined = nodes.join(linked, "node", "left")
@@ -64,25 +71,30 @@ def _simplified(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _labels(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node at most two links away that comes first in a seeded order."""
+def _labels(edges: DataFrame, seed: int, hub_links: int) -> tuple[DataFrame, HotKeys]:
+    """For each node, the first in a seeded order of those at most two links away; and the hubs."""
     first = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    nearest = around.toDF("neighbour", "label").groupBy("neighbour").agg(first)
-    # Adaptive execution splits a hub's links only if the other side is stored, not aggregated.
-    return around.join(materialize(nearest), "neighbour").groupBy("node").agg(first)
-
-
-def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    half = edges.join(labels.toDF("a", "new_a"), "a")
-    whole = half.join(labels.toDF("b", "new_b"), "b")
+    nearest = around.toDF("node", "label").groupBy("node").agg(first, F.count("*").alias("ends"))
+    nearest = materialize(nearest)
+    hubs = HotKeys.among(nearest.select("node", F.expr("ends DIV 2")), hub_links)
+    offers = nearest.select(F.col("node").alias("neighbour"), "label")
+    # A node's pairs with itself are all alike, so no salt could spread them.
+    others = around.where(F.col("node") != F.col("neighbour"))
+    return hubs.lookup(others, offers, "neighbour", "node").groupBy("node").agg(first), hubs
+
+
+def _contracted(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    half = hubs.lookup(edges, labels.toDF("a", "new_a"), "a", "b")
+    whole = hubs.lookup(half, labels.toDF("b", "new_b"), "b", "a")
     return _simplified(whole.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
 
-def _composed(contractions: list[DataFrame]) -> DataFrame:
+def _composed(contractions: list[DataFrame], hub_links: int) -> DataFrame:
     """The last label of each original node, worked out from the smallest table backwards."""
     *earlier, final = contractions
     for labels in reversed(earlier):
-        later = labels.join(final.toDF("label", "final"), "label", "left")
+        crowded = HotKeys.among(labels.groupBy("label").count(), hub_links)
+        later = crowded.lookup(labels, final.toDF("label", "final"), "label", "node")
         final = later.select("node", F.coalesce("final", "label").alias("label"))
     return final

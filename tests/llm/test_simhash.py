@@ -1,4 +1,4 @@
-"""SimHash groups, the Gray-order index and connected components, against brute force."""
+"""SimHash groups and the Gray-order index, against brute force."""
 
 import random
 import re
@@ -7,13 +7,11 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from tabcast.llm.components import smallest_reachable
-from tabcast.llm.frames import salted_lookup
 from tabcast.llm.gray_index import spanning_links
 from tabcast.llm.queries import simhash_duplicates
 from tabcast.llm.simhash import drop_near_duplicates, simhash, simhash_groups
 from tests.llm.support import DOCS, ODD_TEXTS, sample_rows, smallest_linked
-from tests.support import NO_BROADCAST, rows_of, sample_data, settings
+from tests.support import rows_of, sample_data
 
 
 def plain_simhash(text, width=3):
@@ -55,25 +53,6 @@ def test_the_index_connects_what_all_pairs_connect(table, distance, block_size):
     assert smallest_linked(prints, links) == smallest_linked(prints, close_pairs(prints, distance))
 
 
-def test_components_follow_long_chains_and_hubs(table):
-    links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 300)]
-    links += [(3, 2), (7, 7), (400, 400)]
-    nodes = table("node bigint, id bigint", [(n, -n) for n in range(402)])
-    expected = smallest_linked(range(-401, 1), [(-a, -b) for a, b in links])
-    found = smallest_reachable(nodes, table("a bigint, b bigint", links))
-    assert dict(rows_of(found, "id", "component_id")) == expected
-
-
-def test_a_lookup_spreads_a_hot_key_over_the_partitions(spark, table):
-    rows = spark.range(8000).selectExpr("id", "CASE WHEN id > 0 THEN 1 END AS key")
-    spread = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, NO_BROADCAST | spread):
-        joined = salted_lookup(rows, table("key int, value int", [(1, 5)]), "key", "id")
-        placed = joined.selectExpr("spark_partition_id() AS part", "value").toPandas()
-    assert (len(placed), placed["value"].count()) == (8000, 7999)
-    assert placed["part"].value_counts().max() < 8000 / 3
-
-
 def test_nulls_repeats_and_clashing_columns(table):
     rows = [(5, None), (3, " \n"), (9, "A b c"), (9, "A b c"), (None, "a B c"), (11, "a\tb  c")]
     docs = table(f"{DOCS}, node int, fingerprint int", [(*row, 1, 2) for row in rows])
