@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabcast.llm.batches import text_udf
 from tabcast.llm.components import smallest_reachable
-from tabcast.llm.frames import salted_lookup
+from tabcast.llm.frames import ROW, salted_lookup, unwrap, wrap
 from tabcast.llm.gray_index import BLOCK_SIZE, spanning_links
 from tabcast.sources.scratch import materialize
 
@@ -54,9 +54,7 @@ def simhash_groups(
     """
     prints = docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("node"))
     prints = materialize(prints)
-    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("id")))
-    links = spanning_links(nodes.select("node"), max_distance, block_size)
-    components = smallest_reachable(nodes, links).drop("id")
+    components = _components(prints, max_distance, block_size).drop("id")
     return salted_lookup(prints, components, "node", "id").select(
         F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id"
     )
@@ -70,14 +68,28 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id is the smallest of a group of ``simhash_groups``.
+    """Exactly one row of ``docs``, unchanged, for each group of ``simhash_groups``.
 
-    Rows that share an id stay or go together, and rows with a null id stay.
+    It is the row with the smallest id. Null ids come last, and hashes of the content decide between
+    rows that share an id, so one of any repeated rows stays. Null and wordless texts are one group.
+    All columns are passed on, whatever their names, and an empty table gives an empty one. ``docs``
+    is read twice and must give the same rows both times.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = docs.join(firsts, docs[id_col] == firsts[id_col], "left_semi")
-    return kept.union(docs.where(F.col(id_col).isNull()))
+    doc_id, text = F.col(ROW)[id_col], F.col(ROW)[text_col]
+    order = doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("digest")
+    rows = wrap(docs).withColumn("id", F.struct(*order))
+    prints = rows.select("id", simhash(text, shingle_words).alias("node"))
+    components = _components(prints, max_distance, BLOCK_SIZE)
+    firsts = components.where(F.col("id") == F.col("component_id")).select("id")
+    # Repeated rows are merged before the shuffle, which the join then uses too.
+    once = rows.groupBy("id").agg(F.min_by(ROW, F.xxhash64(F.col(ROW).cast("string"))).alias(ROW))
+    return unwrap(once.join(firsts.hint("merge"), "id", "left_semi"), {})
+
+
+def _components(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Each distinct fingerprint ``node``, with its own smallest ``id`` and that of its group."""
+    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("id")))
+    return smallest_reachable(nodes, spanning_links(nodes.select("node"), max_distance, block_size))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

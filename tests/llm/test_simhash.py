@@ -60,8 +60,28 @@ def test_nulls_repeats_and_clashing_columns(table):
     assert groups == [(3, 3), (5, 3), (9, 9), (9, 9), (11, 9), (None, 9)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == [(3,), (9,), (9,), (None,)]
+    assert rows_of(kept, "doc_id") == [(3,), (9,)]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(table):
+    rows = [(1, "a b c"), (2, "a b c"), (2, "d e f"), (3, "g h i"), (3, "G h i"), (3, "j k l")]
+    rows += [(None, "m n o"), (None, "m n o"), (None, "p q r"), (None, "d e f")]
+    schema = f"{DOCS}, id int, row map<string,int>"
+    numbered = [(*row, number, {"k": 1}) for number, row in enumerate(rows)]
+    kept = drop_near_duplicates(table(schema, numbered))
+    found = rows_of(kept, "id", "doc_id", "text")
+    assert [(doc_id, text.lower()) for _, doc_id, text in found] == [
+        (1, "a b c"),
+        (2, "d e f"),
+        (3, "g h i"),
+        (3, "j k l"),
+        (None, "m n o"),
+        (None, "p q r"),
+    ]
+    reordered = drop_near_duplicates(table(schema, numbered[::-1]).repartition(3))
+    assert rows_of(reordered, "id", "doc_id", "text") == found
 
 
 def test_an_empty_table_has_no_groups(table):
     assert simhash_groups(table(DOCS, [])).collect() == []
+    assert drop_near_duplicates(table(DOCS, [])).collect() == []
