@@ -7,7 +7,8 @@ which some miss the change. See Kołcz, Chowdhury and Alspector, "Improved robus
 signature-based near-replica detection via lexicon randomization" (2004).
 
 Each subset here is a fixed share smaller than the one before. The large ones match near copies,
-and the small ones still match after long documents were edited heavily.
+and the small ones still match after long documents were edited heavily. How many of them match
+tells how much of their terms two documents share, whatever their length.
 """
 
 from __future__ import annotations
@@ -34,9 +35,12 @@ _TERM_CHARACTERS = r"\pL\pM\pN"
 
 @dataclass(frozen=True)
 class Subsets:
-    """``count`` subsets of the lexicon; number ``i`` holds a share of ``shrink ** i`` of it."""
+    """``count`` subsets of the lexicon; number ``i`` holds a share of ``shrink ** i`` of it.
 
-    count: int = 40
+    They can relate documents that differ in up to about ``shrink ** -count`` terms.
+    """
+
+    count: int = 64
     shrink: float = 0.84
     seed: int = 0
 
@@ -111,16 +115,17 @@ def with_fingerprints(
     return docs.withColumns({name: fingerprint(text) for name, text in columns.items()})
 
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal hashes among the places that either fingerprint fills; 1 if none does."""
+def likeness(left: Column | str, right: Column | str, subsets: Subsets = Subsets()) -> Column:
+    """From two fingerprints, an estimate of the Jaccard similarity of their lexicon terms.
 
-    def agreement(a: Column, b: Column) -> Column:
-        return F.when((a != "") | (b != ""), a == b)
-
-    places = F.zip_with(F.split(left, _SEPARATOR), F.split(right, _SEPARATOR), agreement)
-    filled = F.array_size(F.array_compact(places))
-    equal = F.array_size(F.filter(places, lambda agrees: agrees))
-    return F.when(filled == 0, 1.0).otherwise(equal / filled)
+    A subset matches if it is small enough to miss the ``d`` differing terms, yet large enough to
+    hold one of all ``u`` terms. About ``log(d / u) / log(shrink)`` subsets lie between those sizes,
+    so ``k`` matches give ``1 - shrink ** k``. Equal fingerprints give 1, also those of wordless
+    texts, and a null one gives null.
+    """
+    lefts, rights = F.split(left, _SEPARATOR), F.split(right, _SEPARATOR)
+    matches = F.filter(lefts, lambda own, place: (own != "") & (own == F.get(rights, place)))
+    return F.when(lefts == rights, 1.0).otherwise(1 - F.pow(subsets.shrink, F.array_size(matches)))
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,14 +1,14 @@
 """I-Match fingerprints against sets of words."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import regex
 import xxhash
 
-from tabcast.llm.imatch import fit_lexicon, likeness, with_fingerprints
+from tabcast.llm.imatch import Subsets, fit_lexicon, likeness, with_fingerprints
 from tests.llm.support import DOCS, mixed_texts, sample_rows
 from tests.support import NO_BROADCAST, rows_of, settings
 
@@ -55,7 +55,7 @@ def test_a_joined_lexicon_takes_a_text_of_very_many_terms(spark, table, lexicon)
         assert rows_of(with_fingerprints(long, lexicon), "fingerprint") == broadcast
 
 
-def test_likeness_falls_with_the_share_of_changed_words(table, docs):
+def test_likeness_follows_the_share_of_common_terms(table, docs):
     texts = {row["text"]: None for row in sample_rows("documents")}
     words = [text.split() for text in texts if len(set(text.split())) > 100]
     rows = []
@@ -64,17 +64,37 @@ def test_likeness_falls_with_the_share_of_changed_words(table, docs):
             cut = len(own) * changed // 100
             rows.append((changed, " ".join(own), " ".join(own[cut:][::-1] + other[:cut]) + " ..."))
     pairs = table("changed int, a string, b string", rows)
-    prints = with_fingerprints(pairs, fit_lexicon(docs), {"a": "a", "b": "b"})
+    lexicon = fit_lexicon(docs)
+    prints = with_fingerprints(pairs, lexicon, {"a": "a", "b": "b"})
     scored = prints.select("changed", likeness("a", "b").alias("near"))
-    same, close, edited, other = dict(rows_of(scored.groupBy("changed").avg("near"))).values()
-    assert same == 1 and close > 0.5 > edited > 0.1 and other < 0.02
+    estimates = dict(rows_of(scored.groupBy("changed").avg("near")))
+    band, exact = {term for term, _ in rows_of(lexicon)}, defaultdict(list)
+    for changed, *pair in rows:
+        a, b = (plain_terms(text) & band for text in pair)
+        exact[changed].append(len(a & b) / len(a | b))
+    assert estimates == pytest.approx({key: np.mean(exact[key]) for key in exact}, abs=0.04)
+    assert estimates[0] == 1 and estimates[2] > 0.9 > estimates[25] > 0.5
+    assert estimates[100] == pytest.approx(np.mean(exact[100]), abs=0.02)
+
+
+def test_likeness_does_not_depend_on_the_length(table):
+    def text(number, first, size):
+        return " ".join(f"t{number}x{at}" for at in range(first, first + size))
+
+    sizes = (40, 800, 8000)
+    rows = [(size, text(n, 0, size), text(n, size // 4, size)) for size in sizes for n in range(30)]
+    pairs = table("size int, text string, edited string", rows)
+    every_term = fit_lexicon(pairs.selectExpr("text || ' ' || edited AS text"), 0, math.inf)
+    prints = with_fingerprints(pairs, every_term, {"a": "text", "b": "edited"})
+    means = prints.select("size", likeness("a", "b").alias("near")).groupBy("size").avg("near")
+    assert dict(rows_of(means)) == pytest.approx(dict.fromkeys(sizes, 3 / 5), abs=0.1)
 
 
 def test_wordless_and_repeated_rows_are_alike(table):
     docs = table(f"{DOCS}, fingerprint int", [(None, None, 1), (1, "?!", 1), (1, "?!", 1)])
     prints = with_fingerprints(docs, fit_lexicon(docs))
     found = prints.select("fingerprint", likeness("fingerprint", "fingerprint"))
-    assert rows_of(found) == [("-" * 39, 1.0)] * 3
+    assert rows_of(found) == [("-" * (Subsets().count - 1), 1.0)] * 3
 
 
 def test_an_empty_table_has_no_lexicon(table):
