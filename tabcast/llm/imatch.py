@@ -123,9 +123,10 @@ def likeness(left: Column | str, right: Column | str, subsets: Subsets = Subsets
     so ``k`` matches give ``1 - shrink ** k``. Equal fingerprints give 1, also those of wordless
     texts, and a null one gives null.
     """
-    lefts, rights = F.split(left, _SEPARATOR), F.split(right, _SEPARATOR)
-    matches = F.filter(lefts, lambda own, place: (own != "") & (own == F.get(rights, place)))
-    return F.when(lefts == rights, 1.0).otherwise(1 - F.pow(subsets.shrink, F.array_size(matches)))
+    places = F.split(left, _SEPARATOR), F.split(right, _SEPARATOR)
+    matches = F.array_remove(F.zip_with(*places, lambda a, b: (a == b) & (a != "")), False)
+    estimate = 1 - F.pow(subsets.shrink, F.array_size(matches))
+    return F.when(F.isnotnull(left) & F.equal_null(left, right), 1.0).otherwise(estimate)
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
