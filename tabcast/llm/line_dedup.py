@@ -1,7 +1,8 @@
 """Removal of the multi-line chunks that a corpus repeats, with built-in functions alone.
 
-A rolling hash over the hashes of the last few lines decides where chunks end. The boundaries thus
-depend on nearby content only, and a passage is cut alike wherever it stands in a document.
+Every line starts a chunk, so chunks overlap and depend on nothing but their own lines. A repeated
+passage that is at least one chunk long is thus covered by repeated chunks from its first line to
+its last, wherever it stands in a document.
 
 A first pass counts chunk hashes and clears those that occur once. Only the other chunks are
 shuffled with their text and grouped by it, so nothing is removed on the word of a hash. Both steps
@@ -11,7 +12,6 @@ are aggregates that name the occurrence to keep; no step joins on a chunk, howev
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,44 +24,24 @@ _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks end.
-
-    The hash of the last ``window`` lines marks one line in ``divisor``, and a chunk ends at a
-    marked line that follows an unmarked one. So a chunk has at least two lines, and about four by
-    default. A stretch without such a line is cut every ``max_lines``.
-    """
+    """A chunk is any ``window`` lines in a row, which is the shortest passage that is removed."""
 
     window: int = 2
-    divisor: int = 2
-    max_lines: int = 8
 
     def __post_init__(self):
-        if self.window < 1 or self.divisor < 2 or self.max_lines < 2:
-            raise ValueError("Use a window of 1 or more, and a divisor and max_lines of 2 or more")
-
-    def chunks(self, text: Column) -> Column:
-        """The text as an array of chunks, each an array of lines."""
-
-        def cut(lines: Column) -> Column:
-            size = F.array_size(lines)
-            marks = let(F.transform(lines, lambda line: F.xxhash64(line)), self._marks)
-            starts = let(let(marks, _starts), lambda found: self._bounded(found, size))
-            return let(starts, lambda at: _between(at, size, lambda a, b: _part(lines, a, b)))
+        if self.window < 2:
+            raise ValueError(f"Use a window of 2 or more lines, not {self.window}")
 
-        return let(F.split(text, _LINE_BREAK), cut)
+    def chunks(self, lines: Column) -> Column:
+        """An array of chunks, each an array of lines. Chunk ``n`` starts at line ``n``."""
 
-    def _marks(self, hashes: Column) -> Column:
-        def is_marked(_: Column, line: Column) -> Column:
-            recent = [_rotated(F.get(hashes, line - age), age) for age in range(self.window)]
-            return F.pmod(reduce(lambda a, b: a.bitwiseXOR(b), recent), F.lit(self.divisor)) == 0
+        def chunk(start: Column) -> Column:
+            *leading, last = (F.get(lines, start + n) for n in range(self.window))
+            # The blank lines that follow a passage must not tell it from its copies.
+            return F.array(*leading, F.substring_index(last, "\n", 1))
 
-        return F.transform(hashes, is_marked)
-
-    def _bounded(self, starts: Column, size: Column) -> Column:
-        def steps(start: Column, end: Column) -> Column:
-            return F.sequence(start, F.greatest(start, end - 2), F.lit(self.max_lines))
-
-        return F.flatten(_between(starts, size, steps))
+        starts = F.filter(_positions(lines), lambda at: at + self.window <= F.array_size(lines))
+        return F.transform(starts, chunk)
 
 
 def remove_repeated_chunks(
@@ -74,9 +54,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row of ``docs`` without the chunks that came earlier, and how many lines it lost.
 
-    Of the chunks that are equal byte for byte, the first stays: that in the document with the
-    smallest id, and there the topmost. A copy of a whole document is left with an empty text. Blank
-    lines count as part of the line above them. All other bytes of a text stay as they are.
+    Of the chunks that are equal byte for byte, the first is that in the document with the smallest
+    id, and there the topmost. The lines of the others are removed, so the first occurrence of a
+    line always stays. A copy of a whole document is left with an empty text. Blank lines stay or go
+    with the line above them. All other bytes of a text stay as they are.
 
     Null, empty and one-line texts are returned unchanged. Fully repeated rows count as one document
     and all get its result. Other rows that share an id are ordered by a hash of their content, and
@@ -96,7 +77,8 @@ def remove_repeated_chunks(
         numbers = F.coalesce("found", F.array().cast("array<int>")).alias("numbers")
         return rows.join(listed, same, "left").select(ROW, numbers)
 
-    chunks = chunking.chunks(text)
+    lines = F.split(text, _LINE_BREAK)
+    chunks = let(lines, chunking.chunks)
     # A row is located before it is exploded, or its whole text would be hashed for every chunk.
     unique = (
         rows.select(*located, F.transform(chunks, _chunk_hash).alias("hashes"))
@@ -116,7 +98,8 @@ def remove_repeated_chunks(
         .agg(F.min(place).alias("place"))
         .select("place.*")
     )
-    cleaned = with_numbers(unique.unionByName(firsts)).withColumn("rest", let(chunks, _rest))
+    rest = let(lines, lambda own: _rest(own, chunking))
+    cleaned = with_numbers(unique.unionByName(firsts)).withColumn("rest", rest)
     results = {text_col: F.col("rest.text")}
     if count_col:
         results[count_col] = F.coalesce("rest.removed_lines", F.lit(0)).cast("bigint")
@@ -135,42 +118,43 @@ def _suspects(chunks: Column) -> Column:
         text = F.array_join(lines, "\n").cast("binary").alias("chunk")
         return F.struct(number.alias("number"), _chunk_hash(lines).alias("hash"), text)
 
-    every = F.transform(chunks, lambda _, number: number)
-    return F.transform(F.array_except(every, "numbers"), described)
+    return F.transform(F.array_except(_positions(chunks), "numbers"), described)
 
 
-def _rest(chunks: Column) -> Column:
-    """The text of the chunks among the row's ``numbers``, and how many lines that leaves out."""
-    lines = F.flatten(chunks)
-    chosen = F.flatten(F.transform("numbers", lambda number: F.get(chunks, number)))
+def _rest(lines: Column, chunking: Chunking) -> Column:
+    """The text of the lines that no repeated chunk covers, and how many lines that leaves out."""
+    covered = let(chunking.chunks(lines), lambda chunks: _repeated_lines(chunks, chunking.window))
+    chosen = F.transform(F.array_except(_positions(lines), covered), lambda at: F.get(lines, at))
 
     def summary(kept: Column) -> Column:
         removed = (F.array_size(lines) - F.array_size(kept)).alias("removed_lines")
         return F.struct(F.array_join(kept, "\n").alias("text"), removed)
 
-    return let(F.when(F.array_size(lines) > 1, chosen).otherwise(lines), summary)
+    return let(chosen, summary)
 
 
-def _starts(marks: Column) -> Column:
-    """The numbers of the lines that start a chunk. No line is left alone at either end."""
+def _repeated_lines(chunks: Column, window: int) -> Column:
+    """The positions of the lines in the chunks that are not among the row's ``numbers``.
 
-    def starts_chunk(line: Column) -> Column:
-        inner = line.between(2, F.array_size(marks) - 2)
-        return (line == 0) | (inner & F.get(marks, line - 1) & ~F.get(marks, line - 2))
+    A chunk that overlaps its own first occurrence loses only the lines beyond that.
+    """
 
-    return F.filter(F.transform(marks, lambda _, line: line), starts_chunk)
+    def overlapping(first: Column) -> Column:
+        spans = [_span(first + shift, first + window) for shift in range(1, window)]
+        return F.filter(F.array(*spans), lambda at: F.get(chunks, at.chunk) == F.get(chunks, first))
 
+    def covered(overlaps: Column) -> Column:
+        apart = F.array_except(_positions(chunks), F.concat("numbers", overlaps.chunk))
+        spans = F.concat(overlaps, F.transform(apart, lambda number: _span(number, number)))
+        return F.flatten(F.transform(spans, lambda at: F.sequence(at.start, at.chunk + window - 1)))
 
-def _between(starts: Column, size: Column, function) -> Column:
-    """``function`` of each start and the next one, which for the last is ``size``."""
-    return F.transform(starts, lambda at, n: function(at, F.coalesce(F.get(starts, n + 1), size)))
+    return let(F.flatten(F.transform("numbers", overlapping)), covered)
 
 
-def _part(lines: Column, start: Column, end: Column) -> Column:
-    # ``slice`` would copy the whole array for each chunk.
-    return F.transform(F.sequence(start, end - 1), lambda line: F.get(lines, line))
+def _span(chunk: Column, start: Column) -> Column:
+    """The lines from ``start`` to the end of the chunk with this number."""
+    return F.struct(chunk.alias("chunk"), start.alias("start"))
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    turned = F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
-    return F.coalesce(turned, F.lit(0))
+def _positions(values: Column) -> Column:
+    return F.transform(values, lambda _, position: position)

@@ -1,10 +1,9 @@
 """Repeated chunks of lines against a plain walk through the corpus."""
 
 import re
-from itertools import pairwise
+from itertools import product
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tabcast.llm import line_dedup
@@ -16,36 +15,16 @@ from tests.support import NO_BROADCAST, executed_plan, rows_of, sample_data, set
 PASSAGE = [f"shared line {n}" for n in range(40)]
 
 
-def plain_chunks(text, chunking):
-    lines = re.split(r"\n(?=[^\S\n]*\S)", text, flags=re.ASCII)
-    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-
-    def rotated(value, bits):
-        return (value << bits | value >> 64 - bits) % 2**64
-
-    rolling, marks = 0, []
-    for at, value in enumerate(hashes):
-        rolling = rotated(rolling, 1) ^ value
-        if at >= chunking.window:
-            rolling ^= rotated(hashes[at - chunking.window], chunking.window)
-        marks.append((rolling - 2**64 * (rolling >> 63)) % chunking.divisor == 0)
-    cuts = [at for at in range(2, len(lines) - 1) if marks[at - 1] and not marks[at - 2]]
-    spans = pairwise([0, *cuts, len(lines)])
-    starts = [at for a, b in spans for at in range(a, max(a + 1, b - 1), chunking.max_lines)]
-    return [tuple(lines[a:b]) for a, b in pairwise([*starts, len(lines)])]
-
-
 def plain_dedup(rows, chunking=Chunking()):
-    seen, results = set(), []
+    first_ends, results = {}, []
     for doc_id, text in sorted(rows):
-        kept, removed = [], 0
-        for chunk in plain_chunks(text or "", chunking):
-            if len(chunk) > 1 and chunk in seen:
-                removed += len(chunk)
-            else:
-                kept += chunk
-            seen.add(chunk)
-        results.append((doc_id, text and "\n".join(kept), removed))
+        lines, removed = re.split(r"\n(?=[^\S\n]*\S)", text or "", flags=re.ASCII), set()
+        for start, end in enumerate(range(chunking.window, len(lines) + 1)):
+            chunk = (*lines[start : end - 1], lines[end - 1].partition("\n")[0])
+            first_end = first_ends.setdefault(chunk, (doc_id, end))
+            removed.update(at for at in range(start, end) if (doc_id, at) >= first_end)
+        kept = [line for at, line in enumerate(lines) if at not in removed]
+        results.append((doc_id, text and "\n".join(kept), len(removed)))
     return results
 
 
@@ -56,7 +35,7 @@ def planted():
     return list(enumerate([*shifted, long, spaced, spaced, "same\n" * 50, *ODD_TEXTS * 2]))
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, divisor=5, max_lines=3)])
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3)])
 def test_planted_and_odd_texts_match_a_plain_walk(table, chunking):
     found = remove_repeated_chunks(table(DOCS, planted()), chunking)
     assert rows_of(found) == plain_dedup(planted(), chunking)
@@ -71,7 +50,30 @@ def test_a_shifted_passage_stays_once_and_own_lines_stay(table):
     rows = planted()[:6]
     first, *later = rows_of(remove_repeated_chunks(table(DOCS, rows)))
     assert first == (*rows[0], 0)
-    assert all(removed >= 30 and text.count("own") == n for n, text, removed in later)
+    assert all(removed == 40 and text.count("own") == n for n, text, removed in later)
+
+
+def test_short_passages_go_whole_wherever_they_stand(table):
+    rows, expected = [], []
+    for size, before, after in product(range(2, 9), range(5), range(3)):
+        doc_id, is_first = len(rows), before == after == 0
+        passage = [f"line {n} of {size}" for n in range(size)]
+        own = [f"own {doc_id}.{n}" for n in range(before + after)]
+        rows.append((doc_id, "\n".join([*own[:before], *passage, *own[before:]])))
+        expected.append((*rows[-1], 0) if is_first else (doc_id, "\n".join(own), size))
+    assert rows_of(remove_repeated_chunks(table(DOCS, rows))) == expected
+
+
+def test_blank_lines_single_lines_and_overlaps(table):
+    cases = [
+        ("a\nb\n\nc", "a\nb\n\nc", 0),
+        ("d\na\nb\ne", "d\ne", 2),
+        ("f\na\ng", "f\na\ng", 0),
+        ("x\nx\nx", "x\nx", 1),
+        ("y\ny\ny\ny\ny", "y\ny", 3),
+    ]
+    found = remove_repeated_chunks(table(DOCS, enumerate(text for text, *_ in cases)))
+    assert rows_of(found) == [(n, *case[1:]) for n, case in enumerate(cases)]
 
 
 def test_a_text_of_very_many_lines_matches_a_plain_walk(table):
