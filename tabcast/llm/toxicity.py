@@ -45,8 +45,12 @@ _SENTENCES_AT_ONCE = 1024
 # its evidence fades out over the given width.
 _FAINT, _FADE = 0.3, 0.05
 
-# Evidence counts in full up to about so many words, and by its density in longer documents.
-_READING_LENGTHS = np.array([100, 1000])
+# Evidence adds up within a window of so many words, and a text is judged by its worst windows. So
+# clean text around a toxic passage does not dilute it, and faint evidence far apart does not mount.
+_READING_LENGTHS = (100, 1000)
+
+# Evidence is summed in whole units, so that rounding does not depend on the other texts of a slice.
+_EVIDENCE_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -82,15 +86,14 @@ class SentenceMachine:
         return self.landmarks.project(words, self.coefficients).tolist()
 
     def evidence(self, memo: Memo, texts: pa.Array) -> np.ndarray:
-        """How far each text's sentences lie beyond the clean margin, at each reading length."""
+        """How far the sentences of each text's worst windows lie beyond the clean margin."""
         sentences = Sentences.of(texts)
         margins = self.bias + sentences.add_up(np.array(memo(sentences.words), float))
         neutral = np.clip(self.bias, -1, 0.5)
         beyond = np.maximum(margins - neutral, 0) / (1 - neutral)
         counted = beyond * sigmoid((beyond - _FAINT) / _FADE)
-        total = np.bincount(sentences.owners, counted, len(texts))
-        words = np.bincount(sentences.owners, np.diff(sentences.bounds), len(texts))
-        return np.log1p(total[:, None] / (1 + words[:, None] / _READING_LENGTHS))
+        worst = [_worst_windows(sentences, counted, size, len(texts)) for size in _READING_LENGTHS]
+        return np.log1p(np.column_stack(worst))
 
 
 @dataclass(frozen=True)
@@ -146,6 +149,19 @@ def fit_toxicity(
     return ToxicityModel(machine, *fit_linear(np.array(features), np.array(toxic), logistic, 0.1))
 
 
+def _worst_windows(sentences: Sentences, values: np.ndarray, words: int, texts: int) -> np.ndarray:
+    """Each text's highest sum of ``values`` over sentences that start within so many words.
+
+    Every sentence opens a window, so the windows overlap and cover the whole text.
+    """
+    starts, owners = sentences.bounds[:-1], sentences.owners
+    ends = np.minimum(starts.searchsorted(starts + words), owners.searchsorted(owners, "right"))
+    running = offsets_of(np.rint(values / _EVIDENCE_UNIT).astype(np.int64))
+    worst = np.zeros(texts, np.int64)
+    np.maximum.at(worst, owners, running[ends] - running[:-1])
+    return worst * _EVIDENCE_UNIT
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, bound: int, id_col: str, text_col: str, label_col: str
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +76,29 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark):
     assert cases[0, 1] < 0.01 * (cases[0, 1] + cases[0, 0])
 
 
-def test_disguised_insults_are_caught_and_odd_texts_are_not(spark, table):
+@pytest.fixture(scope="module")
+def model(spark):
     folder = sample_data("sf0.01")
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    model = fit_toxicity(docs, labels)
+    return fit_toxicity(docs, labels)
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_a_toxic_passage_is_caught_anywhere_in_a_long_clean_text(table, model, size):
+    clean = {row["doc_id"] for row in sample_rows("labels", "sf0.01") if row["toxic"] == 0}
+    texts = [row["text"] for row in sample_rows("documents", "sf0.01") if row["doc_id"] in clean]
+    words = list(islice(cycle("\n".join(texts).split(" ")), size))
+    # Insults made up for the test.
+    passage = "The idiot is a moron. That is stupid and worthless."
+    placed = [
+        "\n".join([" ".join(words[:at]), passage, " ".join(words[at:])])
+        for at in (0, size // 2, size)
+    ]
+    without, alone, *within = scores(table, model, [" ".join(words), passage, *placed])
+    assert without < TOXIC_FROM <= min(alone, *within)
+
+
+def test_disguised_insults_are_caught_and_odd_texts_are_not(table, model):
     # Insults made up for the test.
     disguised = [
         "The i.d.i.o.t is a m-o-r-o-n. That is S*T*U*P*I*D.",
