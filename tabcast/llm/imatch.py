@@ -9,6 +9,10 @@ signature-based near-replica detection via lexicon randomization" (2004).
 Each subset here is a fixed share smaller than the one before. The large ones match near copies,
 and the small ones still match after long documents were edited heavily. How many of them match
 tells how much of their terms two documents share, whatever their length.
+
+The band can miss most of a text, as when a large group of near copies makes its terms common. Such
+a text gets secondary hashes over all its terms. Two texts are compared by those if both have them,
+and otherwise by the band, so a text and its near copy are always compared over one lexicon.
 """
 
 from __future__ import annotations
@@ -30,8 +34,12 @@ from tabcast.operators.broadcasting import fits_broadcast
 from tabcast.sources.scratch import materialize
 
 _SEPARATOR = "-"
+_SECONDARY = "/"
 _TERM_CHARACTERS = r"\pL\pM\pN"
 
+# A text with a smaller share of its terms in the lexicon gets secondary hashes.
+_LEAST_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class Subsets:
@@ -44,8 +52,19 @@ class Subsets:
     shrink: float = 0.84
     seed: int = 0
 
-    def signatures(self, terms: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The fingerprints of documents whose sorted term hashes lie between the bounds."""
+    def fingerprints(self, terms: np.ndarray, listed: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """From runs of sorted term hashes, one per document, and which are in the lexicon."""
+        in_band = np.diff(offsets_of(listed)[offsets_of(sizes)])
+        used = listed | np.repeat(in_band == 0, sizes)
+        prints = self._signatures(terms[used], offsets_of(np.where(in_band, in_band, sizes)))
+        thin = in_band < _LEAST_SHARE * sizes
+        secondary = self._signatures(terms[np.repeat(thin, sizes)], offsets_of(sizes[thin]))
+        for number, hashes in zip(np.flatnonzero(thin), secondary, strict=True):
+            prints[number] += _SECONDARY + hashes
+        return pa.array(prints, pa.string())
+
+    def _signatures(self, terms: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The joined hashes of documents whose sorted term hashes lie between the bounds."""
         mixers = np.random.default_rng(self.seed).integers(2**64, size=self.count, dtype=np.uint64)
         terms, columns = terms.astype("<u8"), []
         for number, mixer in enumerate(mixers | 1):
@@ -54,7 +73,7 @@ class Subsets:
             data = terms[chosen].tobytes()
             edges = pairwise((terms.itemsize * np.searchsorted(chosen, bounds)).tolist())
             columns.append([xxhash.xxh64_hexdigest(data[a:b]) if a < b else "" for a, b in edges])
-        return pa.array(map(_SEPARATOR.join, zip(*columns)), pa.string())
+        return list(map(_SEPARATOR.join, zip(*columns)))
 
 
 def fit_lexicon(
@@ -67,12 +86,13 @@ def fit_lexicon(
     """The hashes, as ``term``, of the terms whose ``idf`` over all of ``docs`` is in the band.
 
     A term is a word in lower case without its punctuation. Its ``idf`` is the natural logarithm of
-    the number of rows over the number that hold it, so the default band keeps the terms of between
-    one document in 10 and one in 20,000. Repeated rows count each time, a null text counts as
+    the number of distinct texts over the number that hold it, so the default band keeps the terms
+    of between one text in 10 and one in 20,000. Copies of a text count once, a null text counts as
     empty, and an empty table gives an empty lexicon.
     """
-    counted = docs.select(text_col).mapInArrow(_count_documents, "term bigint, documents bigint")
-    idf = F.log(F.lit(docs.count()) / F.sum("documents")).alias("idf")
+    texts, total = _weighted_texts(docs.select(text_col).toDF("text").fillna(""))
+    counted = texts.mapInArrow(_count_documents, "term bigint, documents double")
+    idf = F.log(F.lit(total) / F.rint(F.sum("documents"))).alias("idf")
     terms = counted.groupBy("term").agg(idf)
     return materialize(terms.where(F.col("idf").between(min_idf, max_idf)))
 
@@ -88,6 +108,8 @@ def with_fingerprints(
     By default, ``fingerprint`` is that of ``text``. A fingerprint joins one hash per subset with
     hyphens, and leaves a place empty where the text has no term of that subset. A text without any
     term of the lexicon is hashed by all its terms instead, so that such texts are not all alike.
+    If the lexicon holds under a third of a text's terms, a slash and the hashes of all of them
+    follow.
 
     Equal texts, and so repeated rows, have equal fingerprints. A null or wordless text has only
     empty places. Other columns are passed on, except those named like the results. An empty table
@@ -102,10 +124,8 @@ def with_fingerprints(
     def of_slice(texts: pa.Array) -> pa.Array:
         hashes, owners, codes = _distinct_terms(texts)
         listed = np.searchsorted(shared.value, hashes, "right") > shared.value.searchsorted(hashes)
-        has_listed = np.bincount(owners[listed[codes]], minlength=len(texts)) > 0
-        used = listed[codes] | ~has_listed[owners]
-        bounds = offsets_of(np.bincount(owners[used], minlength=len(texts)))
-        return subsets.signatures(hashes[codes[used]], bounds)
+        sizes = np.bincount(owners, minlength=len(texts))
+        return subsets.fingerprints(hashes[codes], listed[codes], sizes)
 
     # Unlike iterator functions, several plain ones share a worker.
     @F.arrow_udf("string")
@@ -121,14 +141,34 @@ def likeness(left: Column | str, right: Column | str, subsets: Subsets = Subsets
     A subset matches if it is small enough to miss the ``d`` differing terms, yet large enough to
     hold one of all ``u`` terms. About ``log(d / u) / log(shrink)`` subsets lie between those sizes,
     so ``k`` matches give ``1 - shrink ** k``. Equal fingerprints give 1, also those of wordless
-    texts, and a null one gives null.
+    texts, and a null one gives null. If both have secondary hashes, the estimate is for all terms.
     """
-    places = F.split(left, _SEPARATOR), F.split(right, _SEPARATOR)
+    both = F.contains(left, F.lit(_SECONDARY)) & F.contains(right, F.lit(_SECONDARY))
+    part = F.when(both, 2).otherwise(1)
+    places = [F.split(F.split_part(x, F.lit(_SECONDARY), part), _SEPARATOR) for x in (left, right)]
     matches = F.array_remove(F.zip_with(*places, lambda a, b: (a == b) & (a != "")), False)
     estimate = 1 - F.pow(subsets.shrink, F.array_size(matches))
     return F.when(F.isnotnull(left) & F.equal_null(left, right), 1.0).otherwise(estimate)
 
 
+def _address(text: Column | str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def _weighted_texts(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts with a ``weight`` that sums to 1 over each one's copies, and how many differ.
+
+    Texts are shuffled only if those with copies are too many to broadcast their addresses.
+    """
+    copies = materialize(texts.groupBy(_address("text").alias("key")).count())
+    repeated = copies.where(F.col("count") > 1)
+    if not fits_broadcast(repeated):
+        return texts.distinct().withColumn("weight", F.lit(1.0)), copies.count()
+    joined = texts.join(F.broadcast(repeated), _address("text") == F.col("key"), "left")
+    weight = 1 / F.coalesce("count", F.lit(1))
+    return joined.select("text", weight.alias("weight")), copies.count()
+
+
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted term hashes of a slice, and its sorted distinct pairs of a text and a term."""
     words = Segments.tokens(texts).folded(_TERM_CHARACTERS)
@@ -141,9 +181,11 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in text_slices(batch[0]):
-            hashes, _, codes = _distinct_terms(texts)
-            counts = np.bincount(codes, minlength=len(hashes))
+        weights = batch["weight"].to_numpy()
+        for texts in text_slices(batch["text"]):
+            own, weights = np.split(weights, [len(texts)])
+            hashes, owners, codes = _distinct_terms(texts)
+            counts = np.bincount(codes, own[owners], len(hashes)).astype(np.float64)
             yield pa.record_batch({"term": hashes[counts > 0], "documents": counts[counts > 0]})
 
 
@@ -158,25 +200,21 @@ def _joined_fingerprints(
         return pa.ListArray.from_arrays(bounds, hashes[codes])
 
     @F.arrow_udf("string")
-    def signatures(terms: pa.Array) -> pa.Array:
-        bounds = offsets_of(terms.value_lengths().to_numpy())
-        return subsets.signatures(terms.flatten().to_numpy(), bounds)
-
-    def address(text: Column) -> Column:
-        return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    def fingerprint(terms: pa.Array) -> pa.Array:
+        hashes, listed = (part.to_numpy(zero_copy_only=False) for part in terms.flatten().flatten())
+        return subsets.fingerprints(hashes, listed, terms.value_lengths().to_numpy())
 
     texts = docs.select(F.explode(F.array(*columns.values())).alias("text")).fillna("").distinct()
     each_term = text_udf(lambda: term_lists, "array<bigint>")("text").alias("terms")
-    addressed = texts.select(address(F.col("text")).alias("key"), each_term)
+    addressed = texts.select(_address("text").alias("key"), each_term)
     terms = materialize(addressed.select("key", F.explode_outer("terms").alias("term")))
     marked = salted_lookup(terms, lexicon.withColumn("listed", F.col("term")), "term", "key")
-    listed = F.collect_list("listed")
-    used = F.when(F.array_size(listed) > 0, listed).otherwise(F.collect_list("term"))
-    grouped = marked.groupBy("key").agg(F.sort_array(used).alias("terms"))
-    prints = materialize(grouped.select("key", signatures("terms")))
+    entry = F.when(F.isnotnull("term"), F.struct("term", F.isnotnull("listed").alias("listed")))
+    grouped = marked.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("terms"))
+    prints = materialize(grouped.select("key", fingerprint("terms")))
     rows, results = wrap(docs), {}
     for number, (name, text) in enumerate(columns.items()):
-        keyed = rows.withColumn("key", address(F.col(ROW)[text]))
+        keyed = rows.withColumn("key", _address(F.col(ROW)[text]))
         values = prints.toDF("key", f"print_{number}")
         rows = salted_lookup(keyed, values, "key", F.col(ROW).cast("string"))
         results[name] = F.col(f"print_{number}")

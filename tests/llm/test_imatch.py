@@ -31,8 +31,9 @@ def lexicon(docs):
 
 def test_the_first_hash_covers_the_sorted_terms_of_the_band(docs, lexicon):
     terms = list(map(plain_terms, mixed_texts()))
-    holders = Counter(term for own in terms for term in own)
-    band = {term for term, count in holders.items() if 10 <= len(terms) / count <= 150}
+    distinct = {text or "" for text in mixed_texts()}
+    holders = Counter(term for text in distinct for term in plain_terms(text))
+    band = {term for term, count in holders.items() if 10 <= len(distinct) / count <= 150}
     assert {term for term, _ in rows_of(lexicon)} == band
     prints = rows_of(with_fingerprints(docs, lexicon), "doc_id", "fingerprint")
     for own, (_, fingerprint) in zip(terms, prints, strict=True):
@@ -40,6 +41,24 @@ def test_the_first_hash_covers_the_sorted_terms_of_the_band(docs, lexicon):
         assert fingerprint.split("-")[0] == (xxhash.xxh64_hexdigest(used) if own else "")
 
 
+def test_copies_do_not_change_the_lexicon(spark, table, docs):
+    texts = mixed_texts()
+    crowded = table(DOCS, enumerate([*texts, *[texts[-1]] * (len(texts) // 2)]))
+    expected = rows_of(fit_lexicon(docs))
+    assert rows_of(fit_lexicon(crowded)) == expected
+    with settings(spark, NO_BROADCAST):
+        assert rows_of(fit_lexicon(crowded)) == expected
+
+
+def test_one_more_word_changes_little_at_any_share_of_lexicon_terms(table):
+    common, rare = ([f"{kind}{n}" for n in range(100)] for kind in ("common", "rare"))
+    lexicon = table("term bigint", [(term,) for term in plain_terms(" ".join(rare))])
+    texts = [" ".join(common + rare[:n]) for n in range(100)]
+    pairs = table("a string, b string", zip(texts, texts[1:]))
+    prints = with_fingerprints(pairs, lexicon, {"a": "a", "b": "b"})
+    assert min(near for (near,) in prints.select(likeness("a", "b")).collect()) > 0.85
+
+
 def test_a_joined_lexicon_gives_the_same_fingerprints(spark, docs, lexicon):
     both = docs.selectExpr("*", "reverse(text) AS key", "1 AS first")
     columns = {"first": "text", "second": "key"}
