@@ -102,16 +102,16 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     order: int = 3,
-    max_nodes: int = 2_000_000,
+    max_nodes: int | None = None,
     *,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from every whole text that has a language.
 
-    The counts cover all those texts. ``max_nodes`` bounds the model that is sent to the tasks: the
-    languages share it equally, and one that has more nodes keeps its commonest, so that its rare
-    bytes are coded in shorter contexts.
+    The model holds the full counts of those texts, and must fit the memory of each task. To trade
+    exact code lengths for a smaller model, set ``max_nodes``: the languages share it equally, and
+    one that has more nodes keeps its commonest, so its rare bytes are coded in shorter contexts.
 
     Rows with a null language or a null or empty text teach nothing, and repeated rows count each
     time. Other columns are not read. An empty table gives a model that knows no language.
@@ -125,7 +125,7 @@ def fit_languages(
     suffixes = F.array(*[F.col("window").bitwiseAND(top - 1).bitwiseOR(top) for top in tops])
     nodes = totals.select("lang", F.explode(suffixes).alias("node"), "n")
     nodes = materialize(nodes.groupBy("lang", "node").agg(F.sum("n").alias("n")))
-    kept = _commonest(nodes, max_nodes).toArrow()
+    kept = (nodes if max_nodes is None else _commonest(nodes, max_nodes)).toArrow()
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.field("lang") == lang)

@@ -58,6 +58,15 @@ def test_code_lengths_equal_those_of_a_byte_by_byte_coder(labelled, order):
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
+def test_a_language_keeps_its_full_counts_among_many_others(table):
+    rich = "".join(np.random.default_rng(0).choice(list("abcdefghijklmnop"), 4000))
+    docs = table(LABELLED, [(rich, "a", 0), *(("x", f"b{n}", 0) for n in range(999))])
+    exact = pytest.approx(plain_code_length([rich], rich[:200], 3))
+    whole, pruned = fit_languages(docs), fit_languages(docs, max_nodes=2_000_000)
+    assert whole.code_lengths(pa.array([rich[:200]]))[0, 0] == exact
+    assert pruned.code_lengths(pa.array([rich[:200]]))[0, 0] != exact
+
+
 @pytest.mark.parametrize("max_nodes", [60, 10_000])
 def test_whole_and_pruned_trees_give_probabilities(labelled, max_nodes):
     tree = fit_languages(labelled, max_nodes=max_nodes).trees["en"]
