@@ -35,7 +35,7 @@ def plain_spans(text):
         (re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     return sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (matches, group, least) in enumerate(searches)
         for match in matches
         if len(match[group]) >= least
@@ -54,6 +54,19 @@ def test_the_sample_matches_plain_expressions(spark):
     assert rows_of(secret_findings(spark, sample_data("sf0.01"))) == sorted(expected)
 
 
+def test_an_assignment_is_reported_whole_and_judged_by_its_value(spark, table, tmp_path):
+    texts = [f'😀 Token = "{HEX}" {ACCESS}', "password=short", "db://ann:madeup@host", None]
+    table(DOCS, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,access:45:65"
+    digest, blank = (hashlib.sha256(spans.encode()).hexdigest() for spans in (listed, ""))
+    assert rows_of(secret_findings(spark, str(tmp_path))) == [
+        (0, 1, 1, 1, digest, listed),
+        (1, 0, 0, 0, blank, ""),
+        (2, 0, 0, 0, blank, "url_password:9:15"),
+        (3, 0, 0, 0, blank, ""),
+    ]
+
+
 @pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
 def test_secrets_are_masked_and_odd_texts_stay(spark, table, joins):
     rows = [(n, text, None, 1) for n, text in enumerate([*MASKED, *ODD_TEXTS])] * 2
