@@ -38,12 +38,13 @@ def row_bytes(df: DataFrame) -> Column:
     return size
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
     """Whether the table is within the limit. Unless it is plainly small, this scans it.
 
     Repeated text compresses without limit, so a table with text or arrays is always measured.
+    Every action on a join broadcasts anew, so ``copies`` that may be held at once share the limit.
     """
-    limit = broadcast_limit(df.sparkSession)
+    limit = broadcast_limit(df.sparkSession) // copies
     if limit < 0:
         return False
     if all(isinstance(field.dataType, _FIXED_WIDTH) for field in df.schema):
@@ -53,11 +54,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, copies: int = 1) -> DataFrame:
     """The table, marked for broadcast if it fits, and otherwise for a shuffle join.
 
     Unmarked, it would still be broadcast whenever its files look small. Pass an aggregate through
     ``materialize`` first. That saves computing it twice, and adaptive execution splits a hot key
     only where both sides of the join come straight from a shuffle.
     """
-    return df.hint("broadcast" if fits_broadcast(df) else "merge")
+    return df.hint("broadcast" if fits_broadcast(df, copies) else "merge")

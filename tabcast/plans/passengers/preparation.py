@@ -9,7 +9,7 @@ from tabcast.operators.broadcasting import broadcast_if_small, fits_broadcast
 from tabcast.operators.imputation import impute_by_group, impute_cascade, impute_median
 from tabcast.operators.joins import union_by_name
 from tabcast.plans.registry import job
-from tabcast.sources.scratch import materialize
+from tabcast.sources.scratch import scratch_table
 from tabcast.sources.tables import read_table
 
 AGE_PEERS = ("pclass", "sibsp", "parch", "embarked", "is_male")
@@ -17,13 +17,16 @@ AGE_PEERS = ("pclass", "sibsp", "parch", "embarked", "is_male")
 
 DEFAULT_PORT = "S"
 
+# A job passes over the passengers up to about this often, and each pass broadcasts its own labels.
+_PASSES = 16
+
 
 def combine_passengers(train: DataFrame, test: DataFrame, labels: DataFrame) -> DataFrame:
     """The training passengers, and the test passengers that have a row of stand-in labels.
 
     ``split`` names the source table. ``is_male`` replaces ``sex`` and is 1 for exactly ``male``.
     """
-    outcomes = broadcast_if_small(labels.select("passenger_id", "survived"))
+    outcomes = broadcast_if_small(labels.select("passenger_id", "survived"), _PASSES)
     labelled = test.join(outcomes, "passenger_id")
     return (
         union_by_name({"train": train, "test": labelled}, "split")
@@ -64,8 +67,8 @@ def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined passengers without their free text, ready to be passed over several times."""
     passengers = passenger_union(spark, data_dir).drop("passenger_name", "ticket", "cabin")
     # With too many labels to broadcast, each pass would shuffle for the join again.
-    is_cheap = fits_broadcast(read_labels(spark, data_dir))
-    return passengers if is_cheap else materialize(passengers)
+    is_cheap = fits_broadcast(read_labels(spark, data_dir), _PASSES)
+    return passengers if is_cheap else scratch_table(passengers, "passengers")
 
 
 def read_filled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

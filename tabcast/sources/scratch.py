@@ -48,6 +48,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a Parquet table that lasts as long as the shared folder.
+
+    It is far smaller than a checkpoint, and an action reads only the columns that it needs.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
     """The rows as a Parquet table that lasts as long as the block.
