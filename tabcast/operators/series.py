@@ -32,17 +32,19 @@ def pivot_sum(
     """
     if not aggregate.isidentifier():
         raise ValueError(f"Not the name of an aggregate: {aggregate!r}")
-    # Filtered sums take one shuffle in generated code. ``pivot`` takes two and is far slower.
-    sums = [
-        F.expr(f"coalesce({aggregate}(value) FILTER (WHERE period = {number:d}), 0) AS `{name}`")
-        for number, name in zip(periods, period_columns(periods))
-    ]
-    return (
+    cells = (
         df.filter(all_present(keys) & F.col(period).isin(*periods))
         .select(*keys, F.col(period).alias("period"), F.col(value).alias("value"))
-        .groupBy(*keys)
-        .agg(*sums)
+        .groupBy(*keys, "period")
+        .agg(F.expr(f"{aggregate}(value) AS value"))
     )
+    # Filtered aggregates run in generated code. ``pivot`` does not and is far slower.
+    columns = [
+        F.expr(f"coalesce(max(value) FILTER (WHERE period = {number:d}), 0) AS `{name}`")
+        for number, name in zip(periods, period_columns(periods))
+    ]
+    # Widening before this shuffle would have each task hold a wide row for most keys of the table.
+    return cells.repartition(*keys).groupBy(*keys).agg(*columns)
 
 
 def series_for_keys(

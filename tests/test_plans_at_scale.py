@@ -146,3 +146,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_the_join_must_shuffle(spar
     }
     with settings(spark, as_on_large_data):
         assert "skew=true" in executed_plan(join(rows, items))
+
+
+def test_a_pivot_widens_its_rows_only_after_the_last_shuffle(spark, tmp_path):
+    sales = [(None, month, 1, 2, 1.0, units) for month, units in [(0, 2), (0, -5), (1, None)]]
+    pivot = history.monthly_count_pivot(spark, write_data(tmp_path, daily_sales=sales))
+    plan = executed_plan(pivot)
+    assert plan.rindex("FILTER (WHERE") < plan.index("Exchange")
+    assert plan.rindex("Exchange") < plan.index("partial_sum")
+    assert pivot.collect() == [(1, 2, -3, *[0] * 33)]
