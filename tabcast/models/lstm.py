@@ -49,7 +49,7 @@ def initial_weights(units: int, seed: int) -> np.ndarray:
 def forecast(weights: np.ndarray, units: int, series: np.ndarray) -> np.ndarray:
     """The network's output for each row of ``series``."""
     named = tensors(weights, units)
-    distinct, row_of = np.unique(series, axis=0, return_inverse=True)
+    distinct, row_of = _distinct_rows(series)
     hidden = _run_layer(named, distinct)
     return (hidden @ named["output_kernel"] + named["output_bias"])[row_of, 0]
 
@@ -60,7 +60,7 @@ def loss_and_gradient(
     """The batch's mean squared error and its gradient. ``kept`` is the scaled dropout mask."""
     gradient = np.zeros_like(weights)
     named, slopes = tensors(weights, units), tensors(gradient, units)
-    distinct, row_of = np.unique(series, axis=0, return_inverse=True)
+    distinct, row_of = _distinct_rows(series)
     trace: list[tuple] = []
     outputs = _run_layer(named, distinct, trace)[row_of] * kept
     errors = outputs @ named["output_kernel"] + named["output_bias"] - labels[:, None]
@@ -69,50 +69,97 @@ def loss_and_gradient(
     slopes["output_kernel"] += outputs.T @ d_forecast
     slopes["output_bias"] += d_forecast.sum()
     d_hidden = np.zeros((len(distinct), units), weights.dtype)
-    np.add.at(d_hidden, row_of, d_forecast * named["output_kernel"].T * kept)
+    # NumPy scatters into a flat array several times faster than into rows.
+    places = (row_of[:, None] * units + np.arange(units)).ravel()
+    np.add.at(d_hidden.ravel(), places, (d_forecast * named["output_kernel"].T * kept).ravel())
     d_cell = np.zeros_like(d_hidden)
-    for values, parent, old_hidden, old_cell, gates, candidate, squashed in reversed(trace):
-        enter, forget, emit = np.hsplit(gates, 3)
-        d_cell += d_hidden * emit * (1 - squashed * squashed)
-        d_gates = np.hstack([d_cell * candidate, d_cell * old_cell, d_hidden * squashed])
-        d_sums = np.hstack([d_gates * gates * (1 - gates), d_cell * enter * (1 - candidate**2)])
+    while trace:
+        values, parent, old_hidden, old_cell, activations, squashed = trace.pop()
+        gates, (enter, forget, emit, candidate) = activations[:3], activations
+        d_cell += _through_tanh(d_hidden * emit, squashed)
+        d_blocks = np.empty_like(activations)
+        np.multiply(d_cell, candidate, out=d_blocks[0])
+        np.multiply(d_cell, old_cell, out=d_blocks[1])
+        np.multiply(d_hidden, squashed, out=d_blocks[2])
+        _through_tanh(np.multiply(d_cell, enter, out=d_blocks[3]), candidate)
+        d_cell *= forget
+        d_gates = d_blocks[:3]
+        d_gates *= gates
+        d_gates *= np.subtract(1, gates, out=gates)
+        d_sums = d_blocks.swapaxes(0, 1).reshape(len(values), -1)
         slopes["input_kernel"] += values @ d_sums
-        d_sums = _sum_by_parent(d_sums, parent)
+        d_sums, d_cell = _sum_by_parent(parent, d_sums, d_cell)
         slopes["gate_bias"] += d_sums.sum(axis=0)
         slopes["recurrent_kernel"] += old_hidden.T @ d_sums
         d_hidden = d_sums @ named["recurrent_kernel"].T
-        d_cell = _sum_by_parent(d_cell * forget, parent)
     return float(np.mean(errors * errors)), gradient
 
 
+def _distinct_rows(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct rows and each row's place in them, far faster than by ``np.unique``."""
+    order = np.lexsort(series.T[::-1])
+    ordered = series[order]
+    is_first = np.ones(len(series), bool)
+    is_first[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    row_of = np.empty_like(order)
+    row_of[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], row_of
+
+
 def _run_layer(
     named: dict[str, np.ndarray], distinct: np.ndarray, trace: list[tuple] | None = None
 ) -> np.ndarray:
-    """The last hidden state of each of the sorted, distinct series."""
+    """The last hidden state of each of the sorted, distinct series.
+
+    A step keeps each gate and the candidate in a block of its own and updates them in place, since
+    copies and sliced columns cost more than the arithmetic.
+    """
     units = len(named["recurrent_kernel"])
+    # A sigmoid is (1 + tanh(x / 2)) / 2. With the gates' weights halved, one tanh serves all four.
+    scale = np.repeat(np.float32([0.5, 0.5, 0.5, 1]), units)
+    recurrent_kernel, bias = named["recurrent_kernel"] * scale, named["gate_bias"] * scale
+    input_kernel = (named["input_kernel"] * scale).reshape(4, 1, units)
+    blocks = np.arange(4)[:, None]
     diverged = np.ones(distinct.shape, bool)
     diverged[1:] = np.logical_or.accumulate(distinct[1:] != distinct[:-1], axis=1)
+    parents = np.zeros(distinct.shape, int)
+    parents[:, 1:] = np.cumsum(diverged[:, :-1], axis=0) - 1
     hidden = cell = np.zeros((1, units), distinct.dtype)
-    state_of = np.zeros(len(distinct), int)
-    for column, is_new in zip(distinct.T, diverged.T):
-        values, parent, state_of = column[is_new], state_of[is_new], np.cumsum(is_new) - 1
-        old_hidden, old_cell = hidden, cell[parent]
-        sums = (hidden @ named["recurrent_kernel"] + named["gate_bias"])[parent]
-        sums += values[:, None] * named["input_kernel"]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * sums[:, : 3 * units])
-        candidate = np.tanh(sums[:, 3 * units :])
-        enter, forget, emit = np.hsplit(gates, 3)
-        cell = forget * old_cell + enter * candidate
+    for column, is_new, parent_of in zip(distinct.T, diverged.T, parents.T):
+        values, parent = column[is_new], parent_of[is_new]
+        old_hidden, old_cell = hidden, cell.take(parent, axis=0)
+        sums = hidden @ recurrent_kernel
+        sums += bias
+        activations = sums.reshape(-1, units).take(4 * parent + blocks, axis=0)
+        [fed] = values.nonzero()
+        activations[:, fed] += values[fed, None] * input_kernel
+        np.tanh(activations, out=activations)
+        gates, (enter, forget, emit, candidate) = activations[:3], activations
+        gates *= 0.5
+        gates += 0.5
+        cell = forget * old_cell
+        cell += enter * candidate
         squashed = np.tanh(cell)
         hidden = emit * squashed
         if trace is not None:
-            trace.append((values, parent, old_hidden, old_cell, gates, candidate, squashed))
+            trace.append((values, parent, old_hidden, old_cell, activations, squashed))
     return hidden
 
 
-def _sum_by_parent(slopes: np.ndarray, parent: np.ndarray) -> np.ndarray:
+def _through_tanh(slopes: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """Carry slopes back through a tanh that gave this output, in place."""
+    squares = output * output
+    slopes *= np.subtract(1, squares, out=squares)
+    return slopes
+
+
+def _sum_by_parent(parent: np.ndarray, *slopes: np.ndarray) -> list[np.ndarray]:
     """Add up the rows of each parent state. Parents are sorted, and most have a single row."""
-    is_first = np.diff(parent, prepend=-1) > 0
-    sums = slopes[is_first]
-    np.add.at(sums, parent[~is_first], slopes[~is_first])
+    is_first = np.ones(len(parent), bool)
+    is_first[1:] = parent[1:] != parent[:-1]
+    [others] = (~is_first).nonzero()
+    sums = [own.compress(is_first, axis=0) for own in slopes]
+    for row, target in zip(others.tolist(), parent[others].tolist()):
+        for total, own in zip(sums, slopes):
+            total[target] += own[row]
     return sums

@@ -1,5 +1,7 @@
 """The learners, against direct solutions and on rows held out from their training."""
 
+import cProfile
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -180,6 +182,12 @@ class TestMemoryLayer:
         slopes = [(evaluate(weights + by)[0] - evaluate(weights - by)[0]) / 2e-6 for by in nudges]
         assert evaluate(weights)[1] == pytest.approx(slopes, abs=1e-7)
 
+    def test_a_step_through_the_series_takes_few_calls(self, weights, random):
+        series, kept = random.poisson(0.2, (512, 33)).astype(float), np.ones((512, self.units))
+        with cProfile.Profile() as profile:
+            lstm.loss_and_gradient(weights, self.units, series, series[:, -1], kept)
+        assert sum(entry.callcount for entry in profile.getstats()) < 50 * 33
+
 
 def test_recurrent_training_depends_on_neither_partitions_nor_cores(examples, random, monkeypatch):
     df = examples(random.poisson(2, (300, 3)).astype(float))
