@@ -11,9 +11,12 @@ values so far, and each distinct beginning in a batch is computed once. This cha
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
+_CACHE_LINE_BYTES = 64
+
 
 def tensor_shapes(units: int) -> dict[str, tuple[int, int]]:
     """The network's tensors, in the order in which the flat vector holds them."""
@@ -72,26 +75,7 @@ def loss_and_gradient(
     # NumPy scatters into a flat array several times faster than into rows.
     places = (row_of[:, None] * units + np.arange(units)).ravel()
     np.add.at(d_hidden.ravel(), places, (d_forecast * named["output_kernel"].T * kept).ravel())
-    d_cell = np.zeros_like(d_hidden)
-    while trace:
-        values, parent, old_hidden, old_cell, activations, squashed = trace.pop()
-        gates, (enter, forget, emit, candidate) = activations[:3], activations
-        d_cell += _through_tanh(d_hidden * emit, squashed)
-        d_blocks = np.empty_like(activations)
-        np.multiply(d_cell, candidate, out=d_blocks[0])
-        np.multiply(d_cell, old_cell, out=d_blocks[1])
-        np.multiply(d_hidden, squashed, out=d_blocks[2])
-        _through_tanh(np.multiply(d_cell, enter, out=d_blocks[3]), candidate)
-        d_cell *= forget
-        d_gates = d_blocks[:3]
-        d_gates *= gates
-        d_gates *= np.subtract(1, gates, out=gates)
-        d_sums = d_blocks.swapaxes(0, 1).reshape(len(values), -1)
-        slopes["input_kernel"] += values @ d_sums
-        d_sums, d_cell = _sum_by_parent(parent, d_sums, d_cell)
-        slopes["gate_bias"] += d_sums.sum(axis=0)
-        slopes["recurrent_kernel"] += old_hidden.T @ d_sums
-        d_hidden = d_sums @ named["recurrent_kernel"].T
+    _run_back(named, trace, d_hidden, slopes)
     return float(np.mean(errors * errors)), gradient
 
 
@@ -112,54 +96,108 @@ def _run_layer(
     """The last hidden state of each of the sorted, distinct series.
 
     A step keeps each gate and the candidate in a block of its own and updates them in place, since
-    copies and sliced columns cost more than the arithmetic.
+    copies, fresh memory and sliced columns cost more than the arithmetic.
     """
     units = len(named["recurrent_kernel"])
     # A sigmoid is (1 + tanh(x / 2)) / 2. With the gates' weights halved, one tanh serves all four.
-    scale = np.repeat(np.float32([0.5, 0.5, 0.5, 1]), units)
-    recurrent_kernel, bias = named["recurrent_kernel"] * scale, named["gate_bias"] * scale
-    input_kernel = (named["input_kernel"] * scale).reshape(4, 1, units)
-    blocks = np.arange(4)[:, None]
+    scale = np.float32([0.5, 0.5, 0.5, 1])[:, None, None]
+    # A hidden state ends in a 1, so that its product with the kernel includes the bias.
+    kernel = _aligned((4, units + 1, units), np.result_type(distinct, named["gate_bias"]))
+    kernel[:] = _by_gate(np.vstack([named["recurrent_kernel"], named["gate_bias"]])) * scale
     diverged = np.ones(distinct.shape, bool)
     diverged[1:] = np.logical_or.accumulate(distinct[1:] != distinct[:-1], axis=1)
     parents = np.zeros(distinct.shape, int)
     parents[:, 1:] = np.cumsum(diverged[:, :-1], axis=0) - 1
-    hidden = cell = np.zeros((1, units), distinct.dtype)
-    for column, is_new, parent_of in zip(distinct.T, diverged.T, parents.T):
-        values, parent = column[is_new], parent_of[is_new]
-        old_hidden, old_cell = hidden, cell.take(parent, axis=0)
-        sums = hidden @ recurrent_kernel
-        sums += bias
-        activations = sums.reshape(-1, units).take(4 * parent + blocks, axis=0)
-        [fed] = values.nonzero()
-        activations[:, fed] += values[fed, None] * input_kernel
-        np.tanh(activations, out=activations)
-        gates, (enter, forget, emit, candidate) = activations[:3], activations
+    values, parents = distinct.T[diverged.T], parents.T[diverged.T]
+    # NumPy multiplies two columns far faster than one, so the values get a column of zeros.
+    inputs = np.column_stack([values, np.zeros_like(values)])
+    input_kernel = np.repeat(_by_gate(named["input_kernel"]) * scale, 2, axis=1)
+
+    # A trace needs room for every step. Without one, each step overwrites the last.
+    room = len(distinct if trace is None else values)
+    store = _aligned((6 * room + 5 * len(distinct), units), kernel.dtype)
+    cells, spare = np.split(store[6 * room :], [len(distinct)])
+    states = np.empty((room + 1, units + 1), kernel.dtype)
+    hidden = states[-1:]
+    cells[0], hidden[:], states[:, -1] = 0, 0, 1
+    for start, end in pairwise([0, *np.cumsum(diverged.sum(axis=0)).tolist()]):
+        rows, parent, place = end - start, parents[start:end], 0 if trace is None else start
+        blocks = store[6 * place : 6 * (place + rows)].reshape(6, rows, units)
+        if trace is not None:
+            trace.append((values[start:end], parent, hidden[:, :-1], blocks))
+        enter, forget, emit, candidate, old_cell, squashed = blocks
+        sums, gates, fed = blocks[:4], blocks[:3], spare[: 4 * rows].reshape(4, rows, units)
+        np.matmul(hidden.take(parent, axis=0), kernel, out=sums)
+        sums += np.matmul(inputs[start:end], input_kernel, out=fed)
+        np.tanh(sums, out=sums)
         gates *= 0.5
         gates += 0.5
-        cell = forget * old_cell
-        cell += enter * candidate
-        squashed = np.tanh(cell)
-        hidden = emit * squashed
-        if trace is not None:
-            trace.append((values, parent, old_hidden, old_cell, activations, squashed))
-    return hidden
+        # In its default mode, ``take`` would fill a copy of ``out`` first.
+        cells.take(parent, axis=0, out=old_cell, mode="clip")
+        cell, hidden = np.multiply(forget, old_cell, out=cells[:rows]), states[place : place + rows]
+        cell += np.multiply(enter, candidate, out=squashed)
+        hidden[:, :-1] = np.multiply(emit, np.tanh(cell, out=squashed), out=fed[0])
+    return hidden[:, :-1]
+
+
+def _run_back(
+    named: dict[str, np.ndarray], trace: list, d_hidden: np.ndarray, slopes: dict[str, np.ndarray]
+) -> None:
+    """Put the layer's gradient in ``slopes``, from that of its last states. Uses up the trace."""
+    rows, units = d_hidden.shape
+    d_kernel, d_step = _aligned((2, 4, units, units), d_hidden.dtype)
+    work, summed, carried = _aligned((3, 5 * rows, units), d_hidden.dtype)
+    d_input, d_carried = slopes["input_kernel"].reshape(4, units), carried[rows:]
+    d_kernel[:] = d_carried[:rows] = 0
+    for values, parent, old_hidden, blocks in reversed(trace):
+        enter, forget, emit, candidate, old_cell, squashed = blocks
+        rows, parents = len(parent), len(old_hidden)
+        d_blocks = work[: 5 * rows].reshape(5, rows, units)
+        gates, d_gates, d_cell = blocks[:3], d_blocks[:3], d_blocks[4]
+        np.multiply(d_hidden, squashed, out=d_blocks[2])
+        _through_tanh(np.multiply(d_hidden, emit, out=d_cell), squashed)
+        d_cell += d_carried[:rows]
+        np.multiply(d_cell, candidate, out=d_blocks[0])
+        np.multiply(d_cell, old_cell, out=d_blocks[1])
+        _through_tanh(np.multiply(d_cell, enter, out=d_blocks[3]), candidate)
+        d_cell *= forget
+        d_gates *= gates
+        d_gates *= np.subtract(1, gates, out=gates)
+        d_input += values @ d_blocks[:4]
+
+        totals = summed[: 5 * parents].reshape(parents, 5, units)
+        _sum_by_parent(parent, d_blocks.swapaxes(0, 1), totals)
+        d_sums, d_carried[:parents] = totals[:, :4].reshape(parents, -1), totals[:, 4]
+        slopes["gate_bias"] += np.add.reduce(d_sums)
+        d_kernel += np.matmul(old_hidden.T, _by_gate(d_sums), out=d_step)
+        d_hidden = np.matmul(d_sums, named["recurrent_kernel"].T, out=carried[:parents])
+    _by_gate(slopes["recurrent_kernel"])[:] = d_kernel
 
 
 def _through_tanh(slopes: np.ndarray, output: np.ndarray) -> np.ndarray:
-    """Carry slopes back through a tanh that gave this output, in place."""
-    squares = output * output
-    slopes *= np.subtract(1, squares, out=squares)
+    """Carry slopes back through a tanh that gave this output. Both are overwritten."""
+    output *= output
+    slopes *= np.subtract(1, output, out=output)
     return slopes
 
 
-def _sum_by_parent(parent: np.ndarray, *slopes: np.ndarray) -> list[np.ndarray]:
+def _sum_by_parent(parent: np.ndarray, slopes: np.ndarray, sums: np.ndarray) -> None:
     """Add up the rows of each parent state. Parents are sorted, and most have a single row."""
-    is_first = np.ones(len(parent), bool)
-    is_first[1:] = parent[1:] != parent[:-1]
-    [others] = (~is_first).nonzero()
-    sums = [own.compress(is_first, axis=0) for own in slopes]
-    for row, target in zip(others.tolist(), parent[others].tolist()):
-        for total, own in zip(sums, slopes):
-            total[target] += own[row]
-    return sums
+    [others], start = (parent[1:] == parent[:-1]).nonzero(), 0
+    for merged, row in enumerate((others + 1).tolist()):
+        sums[start - merged : row - merged] = slopes[start:row]
+        sums[row - merged - 1] += slopes[row]
+        start = row + 1
+    sums[start - len(others) :] = slopes[start:]
+
+
+def _by_gate(matrix: np.ndarray) -> np.ndarray:
+    """A view of the matrix with the columns of each gate, and of the candidate, as a block."""
+    return matrix.reshape(len(matrix), 4, -1).swapaxes(0, 1)
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An unfilled array that starts at a cache line, where vector instructions run fastest."""
+    size = math.prod(shape) * dtype.itemsize
+    raw = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE_BYTES)

@@ -1,6 +1,8 @@
 """The learners, against direct solutions and on rows held out from their training."""
 
 import cProfile
+import tracemalloc
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -42,6 +44,15 @@ def examples(table):
     return lambda rows: table(schema, [(number, *row) for number, row in enumerate(rows)])
 
 
+@contextmanager
+def traced_memory():
+    tracemalloc.start()
+    try:
+        yield
+    finally:
+        tracemalloc.stop()
+
+
 def predictions(model, df):
     return [row[1] for row in rows_of(predict(model, df, "guess"), "id", "guess")]
 
@@ -188,6 +199,30 @@ class TestMemoryLayer:
             lstm.loss_and_gradient(weights, self.units, series, series[:, -1], kept)
         assert sum(entry.callcount for entry in profile.getstats()) < 50 * 33
 
+    def test_longer_series_are_traced_in_no_more_buffers(self, weights, random):
+        def buffers(steps):
+            distinct, trace = np.unique(random.poisson(0.2, (512, steps)), axis=0).astype(float), []
+            with traced_memory():
+                lstm._run_layer(lstm.tensors(weights, self.units), distinct, trace)
+                held = tracemalloc.take_snapshot().traces
+            assert len(trace) == steps
+            return sum(entry.domain == np.lib.tracemalloc_domain for entry in held)
+
+        assert buffers(33) == buffers(3)
+
+    @pytest.mark.parametrize("shape", [(1, 5), (30, 1), (60, 33)])
+    @pytest.mark.parametrize("mean", [0, 0.2, 50], ids=["equal", "sparse", "distinct"])
+    def test_a_batch_has_the_mean_gradient_of_its_rows(self, weights, random, shape, mean):
+        series, labels = random.poisson(mean, shape) / 10, random.normal(size=shape[0])
+        kept = (random.random((len(series), self.units)) > 0.4) / 0.6
+
+        def gradient(rows):
+            batch = series[rows], labels[rows], kept[rows]
+            return lstm.loss_and_gradient(weights, self.units, *batch)[1]
+
+        alone = [gradient([row]) for row in range(len(series))]
+        assert gradient(slice(None)) == pytest.approx(np.mean(alone, axis=0), rel=1e-9)
+
 
 def test_recurrent_training_depends_on_neither_partitions_nor_cores(examples, random, monkeypatch):
     df = examples(random.poisson(2, (300, 3)).astype(float))
