@@ -16,6 +16,8 @@ from itertools import pairwise
 import numpy as np
 
 _CACHE_LINE_BYTES = 64
+# So many series are forecast at a time, which keeps a step's states in the processor's cache.
+_FORECAST_ROWS = 192
 
 
 def tensor_shapes(units: int) -> dict[str, tuple[int, int]]:
@@ -53,8 +55,9 @@ def forecast(weights: np.ndarray, units: int, series: np.ndarray) -> np.ndarray:
     """The network's output for each row of ``series``."""
     named = tensors(weights, units)
     distinct, row_of = _distinct_rows(series)
-    hidden = _run_layer(named, distinct)
-    return (hidden @ named["output_kernel"] + named["output_bias"])[row_of, 0]
+    parts = np.split(distinct, range(_FORECAST_ROWS, len(distinct), _FORECAST_ROWS))
+    outputs = [_run_layer(named, part) @ named["output_kernel"] for part in parts]
+    return (np.concatenate(outputs) + named["output_bias"])[row_of, 0]
 
 
 def loss_and_gradient(
@@ -127,7 +130,10 @@ def _run_layer(
             trace.append((values[start:end], parent, hidden[:, :-1], blocks))
         enter, forget, emit, candidate, old_cell, squashed = blocks
         sums, gates, fed = blocks[:4], blocks[:3], spare[: 4 * rows].reshape(4, rows, units)
-        np.matmul(hidden.take(parent, axis=0), kernel, out=sums)
+        if len(hidden) == 1:
+            sums[:] = hidden[:, :-1] @ kernel[:, :-1] + kernel[:, -1:]
+        else:
+            np.matmul(hidden.take(parent, axis=0), kernel, out=sums)
         sums += np.matmul(inputs[start:end], input_kernel, out=fed)
         np.tanh(sums, out=sums)
         gates *= 0.5

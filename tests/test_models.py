@@ -210,6 +210,16 @@ class TestMemoryLayer:
 
         assert buffers(33) == buffers(3)
 
+    def test_many_series_are_forecast_in_little_more_memory_than_they_take(self, random):
+        weights = lstm.initial_weights(64, 0).astype(float)
+        series = random.poisson(1, (3000, 33)).astype(float)
+        with traced_memory():
+            forecasts = lstm.forecast(weights, 64, series)
+            _, peak = tracemalloc.get_traced_memory()
+        assert peak < 10 * series.nbytes
+        apart = [lstm.forecast(weights, 64, part) for part in np.split(series, 60)]
+        assert forecasts == pytest.approx(np.concatenate(apart), rel=1e-12)
+
     @pytest.mark.parametrize("shape", [(1, 5), (30, 1), (60, 33)])
     @pytest.mark.parametrize("mean", [0, 0.2, 50], ids=["equal", "sparse", "distinct"])
     def test_a_batch_has_the_mean_gradient_of_its_rows(self, weights, random, shape, mean):
